@@ -111,7 +111,8 @@ def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
     moments = df.agg(*linear_fit_columns(x, y))
     dof = F.col("n") - 2
     r2 = F.col("r") * F.col("r")
-    perfect = F.abs(F.col("r")) >= 1.0
+    # |r| = 1 up to rounding: the fit is exact, so p and the standard error are 0
+    perfect = F.abs(F.col("r")) >= 1.0 - 1e-12
     t_stat = F.col("r") * F.sqrt(F.try_divide(dof.cast("double"), F.lit(1.0) - r2))
     enough = F.col("n") >= 3
     return moments.select(

@@ -2,8 +2,9 @@
 
 They trade a bounded error for a single pass with small, mergeable state:
 
-* distinct films per country and distinct persons use HyperLogLog++
-  sketches (``approx_count_distinct``), merged across tasks;
+* distinct films per country and distinct persons use HyperLogLog sketches
+  (``hll_sketch_agg``, a compact binary sketch merged across tasks; its
+  relative standard error is about 1.04 / sqrt(2^lg_k));
 * rating quartiles per genre use Spark's quantile summaries
   (``percentile_approx``), whose rank error is 1/accuracy of the group size;
 * Spearman's rho is computed on ranks of quantile buckets: values are
@@ -24,26 +25,29 @@ from filmlytics.operators.stats import pearson
 from filmlytics.plans.correlation import critics_audience_values
 from filmlytics.sources.tables import read_table
 
-DISTINCT_FILMS_RSD = 0.01
-DISTINCT_PERSONS_RSD = 0.004
+# lg_k 14 gives about 0.8% standard error (5% bound); 16 about 0.4% (2% bound).
+DISTINCT_FILMS_LG_K = 14
+DISTINCT_PERSONS_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 SPEARMAN_BUCKETS = 4_096
 
 
-def approx_distinct_films_by_country(films: DataFrame, rsd: float = DISTINCT_FILMS_RSD) -> DataFrame:
+def approx_distinct_films_by_country(films: DataFrame, lg_k: int = DISTINCT_FILMS_LG_K) -> DataFrame:
     """Per country, about how many distinct film ids list it (repeats count once)."""
     entries = films.select(
         F.col("data.filmId").alias("film_id"), F.explode(F.col("data.countries.country")).alias("country")
     ).filter(F.col("country").isNotNull())
     return entries.groupBy("country").agg(
-        F.approx_count_distinct("film_id", rsd).cast("double").alias("n_films_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("film_id", lg_k)).cast("double").alias("n_films_approx")
     )
 
 
-def approx_distinct_persons(films: DataFrame, rsd: float = DISTINCT_PERSONS_RSD) -> DataFrame:
+def approx_distinct_persons(films: DataFrame, lg_k: int = DISTINCT_PERSONS_LG_K) -> DataFrame:
     """About how many distinct persons are credited across all documents."""
     persons = films.select(F.explode(F.col("persons.personId")).alias("person_id"))
-    return persons.agg(F.approx_count_distinct("person_id", rsd).cast("double").alias("n_persons_approx"))
+    return persons.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_k)).cast("double").alias("n_persons_approx")
+    )
 
 
 def approx_rating_quantiles_by_genre(films: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -70,6 +70,7 @@ def export_counts_csv(counts: DataFrame, path: str, key: str, measure: str, wide
             .coalesce(1)
             .write.mode("errorifexists")
             .option("header", "true")
+            .option("escape", '"')
             .option("nullValue", _NO_NULL)
             .option("emptyValue", "")
             .csv(path)
@@ -80,6 +81,7 @@ def read_wide_counts(spark: SparkSession, path: str, key: str, measure: str) ->
     """Read a wide three-line count file back as ``(column_index, key, measure)``."""
     raw = (
         spark.read.option("multiLine", "true")
+        .option("escape", '"')
         .option("nullValue", _NO_NULL)
         .option("emptyValue", "")
         .csv(path)
