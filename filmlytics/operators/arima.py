@@ -91,27 +91,83 @@ def _residuals(w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.nd
     return e
 
 
+def _residuals_and_jacobian(
+    w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray, with_c: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Conditional residuals and their derivatives in one pass over time.
+
+    e[t] = v[t] - sum_j ma[j] e[t-1-j] with v[t] = u[t] - sum_i ar[i] u[t-1-i],
+    u = w - c.  Every derivative obeys the same moving-average recursion, so
+    all columns are filtered together, one row per time step.
+    """
+    n, p, q = len(w), len(ar), len(ma)
+    u = w - c
+    k = int(with_c) + p + q
+    inputs = np.zeros((n, 1 + k))
+    inputs[:, 0] = u
+    for i in range(p):
+        inputs[i + 1 :, 0] -= ar[i] * u[: n - i - 1]
+    col = 1
+    if with_c:
+        seen = np.array([ar[: min(p, t)].sum() for t in range(n)]) if p else np.zeros(n)
+        inputs[:, col] = -(1.0 - seen)
+        col += 1
+    for i in range(p):
+        inputs[i + 1 :, col + i] = -u[: n - i - 1]
+    col += p
+    out = np.zeros_like(inputs)
+    for t in range(n):
+        row = inputs[t].copy()
+        for j in range(q):
+            if t - 1 - j >= 0:
+                row[col + j] -= out[t - 1 - j, 0]
+                row -= ma[j] * out[t - 1 - j]
+        out[t] = row
+    return out[:, 0], out[:, 1:]
+
+
 def _fit_css(w: np.ndarray, p: int, q: int, with_c: bool) -> tuple[float, np.ndarray, np.ndarray, float] | None:
+    """Conditional-sum-of-squares fit of an ARMA(p, q), optionally with a mean."""
     n = len(w)
     start = max(p, q)
     if n - start <= p + q + int(with_c) + 1:
         return None
+    if q == 0:
+        # Pure AR: the conditional sum of squares is minimised by least squares.
+        cols = [w[p - i - 1 : n - i - 1] for i in range(p)]
+        if with_c:
+            cols.append(np.ones(n - p))
+        if not cols:
+            return 0.0, np.zeros(0), np.zeros(0), float(np.dot(w, w)) / n
+        beta, *_ = np.linalg.lstsq(np.column_stack(cols), w[p:], rcond=None)
+        ar = beta[:p]
+        c = 0.0
+        if with_c:
+            denom = 1.0 - ar.sum()
+            if abs(denom) < 1e-8:
+                return None
+            c = float(beta[p] / denom)
+        if not _roots_outside(ar, -1.0):
+            return None
+        e = _residuals(w, c, ar, np.zeros(0))[start:]
+        return c, ar, np.zeros(0), float(np.dot(e, e)) / len(e)
     c0 = float(w.mean()) if with_c else 0.0
     ar0, ma0 = np.zeros(p), np.zeros(q)
-    if p + q > 0:
-        # Hannan-Rissanen: a long AR gives residual estimates, then one regression.
-        m = min(max(p + q + 2, int(math.log(n) ** 2)), n // 2)
-        z = w - c0
-        if m >= 1 and n - m > m + 1:
-            xs = np.column_stack([z[m - k - 1 : n - k - 1] for k in range(m)])
-            coef, *_ = np.linalg.lstsq(xs, z[m:], rcond=None)
-            resid = np.zeros(n)
-            resid[m:] = z[m:] - xs @ coef
-            s = max(m + q, p)
-            if n - s > p + q + 1:
-                cols = [z[s - i - 1 : n - i - 1] for i in range(p)] + [resid[s - j - 1 : n - j - 1] for j in range(q)]
-                beta, *_ = np.linalg.lstsq(np.column_stack(cols), z[s:], rcond=None)
-                ar0, ma0 = beta[:p], beta[p:]
+    # Hannan-Rissanen: a long AR gives residual estimates, then one regression.
+    m = min(max(p + q + 2, int(math.log(n) ** 2)), n // 2)
+    z = w - c0
+    if m >= 1 and n - m > m + 1:
+        xs = np.column_stack([z[m - k - 1 : n - k - 1] for k in range(m)])
+        coef, *_ = np.linalg.lstsq(xs, z[m:], rcond=None)
+        resid = np.zeros(n)
+        resid[m:] = z[m:] - xs @ coef
+        s = max(m + q, p)
+        if n - s > p + q + 1:
+            cols = [z[s - i - 1 : n - i - 1] for i in range(p)] + [resid[s - j - 1 : n - j - 1] for j in range(q)]
+            beta, *_ = np.linalg.lstsq(np.column_stack(cols), z[s:], rcond=None)
+            ar0, ma0 = beta[:p], beta[p:]
+            if not _roots_outside(ma0, 1.0):
+                ma0 = np.zeros(q)
     theta = np.concatenate(([c0] if with_c else [], ar0, ma0))
 
     def unpack(th):
@@ -119,40 +175,37 @@ def _fit_css(w: np.ndarray, p: int, q: int, with_c: bool) -> tuple[float, np.nda
         c = th[0] if with_c else 0.0
         return c, th[off : off + p], th[off + p :]
 
-    def sse(th):
+    def sse(th) -> float:
         c, ar, ma = unpack(th)
         with np.errstate(all="ignore"):
             e = _residuals(w, c, ar, ma)[start:]
             v = float(np.dot(e, e))
         return v if math.isfinite(v) else math.inf
 
-    # Gauss-Newton with numerical Jacobian on the conditional residuals.
-    for _ in range(50):
+    # Gauss-Newton on the conditional residuals, with step halving.
+    base = sse(theta)
+    for _ in range(30):
         c, ar, ma = unpack(theta)
-        e = _residuals(w, c, ar, ma)[start:]
-        if not np.all(np.isfinite(e)):
+        with np.errstate(all="ignore"):
+            e, jac = _residuals_and_jacobian(w, c, ar, ma, with_c)
+        e, jac = e[start:], jac[start:]
+        if not (np.all(np.isfinite(e)) and np.all(np.isfinite(jac))):
             return None
-        jac = np.empty((len(e), len(theta)))
-        for k in range(len(theta)):
-            h = 1e-6 * max(1.0, abs(theta[k]))
-            t2 = theta.copy()
-            t2[k] += h
-            c2, ar2, ma2 = unpack(t2)
-            jac[:, k] = (_residuals(w, c2, ar2, ma2)[start:] - e) / h
-        if len(theta) == 0:
-            break
         step, *_ = np.linalg.lstsq(jac, -e, rcond=None)
-        base = float(np.dot(e, e))
         lam = 1.0
-        while lam > 1e-4:
+        improved = False
+        while lam > 1e-3:
             cand = theta + lam * step
-            if sse(cand) < base:
-                theta = cand
+            value = sse(cand)
+            if value < base:
+                improved = True
                 break
             lam /= 2
-        else:
+        if not improved:
             break
-        if np.max(np.abs(lam * step)) < 1e-8:
+        gain = base - value
+        theta, base = cand, value
+        if gain <= 1e-10 * max(base, 1e-12):
             break
     c, ar, ma = unpack(theta)
     if not (_roots_outside(ar, -1.0) and _roots_outside(ma, 1.0)):
@@ -172,7 +225,8 @@ def auto_arima(y: np.ndarray, max_order: int = 3, max_d: int = 2) -> ArimaFit |
     for p in range(max_order + 1):
         for q in range(max_order + 1):
             for with_c in ([True, False] if d < 2 else [False]):
-                fit = _fit_css(w, p, q, with_c)
+                with np.errstate(all="ignore"):
+                    fit = _fit_css(w, p, q, with_c)
                 if fit is None:
                     continue
                 c, ar, ma, sigma2 = fit

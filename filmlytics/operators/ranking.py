@@ -14,6 +14,11 @@ partition contents and their order are fully determined by the data, and a
 recomputed task numbers its rows exactly as the first attempt did.  A hot
 value cannot pile up in one task, because the unique tie-breaker splits it
 across range bounds.
+
+Both branches (the per-partition sizes and the numbered rows) must read the
+same range shuffle, whose bounds are sampled once.  Spark reuses an identical
+exchange within a query; where exchange reuse is switched off, the sorted
+rows are checkpointed to the shared folder first, so both read one copy.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlytics.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
@@ -44,6 +51,9 @@ def global_position(
     tagged = ranged.withColumn("_rowid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rowid", _LOCAL_BITS)
     )
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        ensure_checkpoint_dir(df.sparkSession)
+        tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -35,6 +35,17 @@ def test_global_position_is_the_sorted_order(spark, partitions):
     assert [result[r[0]] for r in expected] == list(range(1, len(rows) + 1))
 
 
+def test_positions_hold_without_exchange_reuse(spark):
+    rows = _rows(300, seed=13)
+    df = spark.createDataFrame(rows, "_id string, x double, y double").groupBy("x").agg(F.count("*").alias("n"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted(r["pos"] for r in global_position(df, [F.col("n").desc(), F.col("x").asc()], "pos", 4).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == list(range(1, len(got) + 1))
+
+
 def test_ordinal_and_average_ranks_match_pandas(spark):
     rows = _rows(500, seed=3)
     df = spark.createDataFrame(rows, "_id string, x double, y double")
