@@ -79,6 +79,11 @@ def money_amount(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), "[^0-9]", "").try_cast("double")
 
 
+def parse_money(c: Column | str) -> Column:
+    """A budget text as ``struct(token, amount)``: ``'$1.5'`` gives ``('$.', 15)``."""
+    return F.struct(money_token(c).alias("token"), money_amount(c).alias("amount"))
+
+
 def currency_code(token: Column | str) -> Column:
     """ISO code for a currency token: marks map to codes, other tokens are codes."""
     token = _col(token)

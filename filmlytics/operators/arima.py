@@ -242,6 +242,24 @@ def auto_arima(y: np.ndarray, max_order: int = 3, max_d: int = 2) -> ArimaFit |
     return best
 
 
+def fit_arima(y: np.ndarray, p: int, d: int, q: int, constant: bool | None = None) -> ArimaFit | None:
+    """Fit one given order; the constant defaults to "when d < 2"."""
+    y = np.asarray(y, dtype=float)
+    w = np.diff(y, n=d) if d else y
+    with_c = (d < 2) if constant is None else constant
+    with np.errstate(all="ignore"):
+        fit = _fit_css(w, p, q, with_c)
+    if fit is None:
+        return None
+    c, ar, ma, sigma2 = fit
+    sigma2 = max(sigma2, 1e-12)
+    n_used = len(w) - max(p, q)
+    k = p + q + int(with_c) + 1
+    aic = n_used * (math.log(2 * math.pi * sigma2) + 1.0) + 2 * k
+    aicc = aic + (2 * k * (k + 1)) / max(n_used - k - 1, 1)
+    return ArimaFit(p, d, q, float(c), np.array(ar), np.array(ma), sigma2, aicc, n_used)
+
+
 def forecast(y: np.ndarray, fit: ArimaFit, h: int, z: float = Z_975) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Point forecasts and (lower, upper) bounds for ``h`` steps ahead."""
     y = np.asarray(y, dtype=float)

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from filmlytics.functions.html import attribute, element_texts, first_element_text, has_element, li_first_bold, open_tags
 from filmlytics.operators.dedup import anti_join_loaded
+from filmlytics.operators.relational import filter_id_cap
 from filmlytics.schema import FILM_PAYLOAD, STAFF_ENTRY
 from filmlytics.sources.tables import read_table
 
@@ -225,13 +226,14 @@ def film_persons(responses: DataFrame) -> DataFrame:
 
 # --- ingestion ------------------------------------------------------------------------------
 
-def latest_film_payloads(responses: DataFrame) -> DataFrame:
+def film_payloads(responses: DataFrame, schema=FILM_PAYLOAD) -> DataFrame:
     """Per film id, its latest final API response: outcome and parsed payload.
 
-    The payload's free-text facts are dropped, as the loader does.
+    The payload's free-text facts are dropped, as the loader does; a 404
+    leaves the payload NULL, so the film is not loaded.
     """
     rows = _final_rows(responses, "film").filter(F.col("film_id").isNotNull())
-    payload = F.from_json(F.col("body"), FILM_PAYLOAD)
+    payload = F.from_json(F.col("body"), schema)
     parsed = rows.select(
         "film_id", "fetched_at", "response_id", "outcome",
         F.when(F.col("outcome") == "ok", payload.dropFields("data.facts")).alias("payload"),
@@ -245,31 +247,15 @@ def listed_films(entries: DataFrame) -> DataFrame:
     return first.select("film_id", "_at.page", "_at.position")
 
 
-def ingest_films(
-    responses: DataFrame,
-    existing: DataFrame | None = None,
-    max_id: int = MAX_FILM_ID,
-    **bounds,
-) -> DataFrame:
-    """New, unique film documents assembled from the crawl log.
+def assemble_films(ids: DataFrame, payloads: DataFrame, reviews: DataFrame, persons: DataFrame) -> DataFrame:
+    """Film documents: the payload is required, reviews and cast fall back to defaults.
 
-    Listed films (optionally inside a crawl window) that are not stored yet
-    and whose id is within ``max_id`` are loaded when their latest final
-    payload is ok.  Reviews and persons fall back to zero counts and an empty
-    cast when their pages are missing.
+    All four inputs are keyed by ``film_id``; one inner and two left
+    equi-joins on that key put a document together.
     """
-    entries = listing_film_ids(responses)
-    if bounds:
-        entries = listing_range(entries, **bounds)
-    listed = listed_films(entries).filter(F.col("film_id") <= max_id)
-    if existing is not None:
-        stored = existing.select(F.col("data.filmId").alias("film_id"))
-        listed = anti_join_loaded(listed, stored, "film_id")
-    payloads = latest_film_payloads(responses).filter(F.col("outcome") == "ok")
-    reviews = review_counts(responses)
-    persons = film_persons(responses)
     assembled = (
-        listed.join(payloads, "film_id")
+        ids.select("film_id")
+        .join(payloads.filter(F.col("payload").isNotNull()).select("film_id", "payload"), "film_id")
         .join(reviews, "film_id", "left")
         .join(persons, "film_id", "left")
     )
@@ -286,11 +272,33 @@ def ingest_films(
     )
 
 
+def ingest_films(
+    responses: DataFrame,
+    existing: DataFrame | None = None,
+    max_id: int = MAX_FILM_ID,
+    **bounds,
+) -> DataFrame:
+    """New, unique film documents assembled from the crawl log.
+
+    Listed films (optionally inside a crawl window) that are not stored yet
+    and whose id is within ``max_id`` are loaded when their latest final
+    payload is ok.  Ids are rejected before any detail is joined in.
+    """
+    entries = listing_film_ids(responses)
+    if bounds:
+        entries = listing_range(entries, **bounds)
+    listed = filter_id_cap(listed_films(entries), "film_id", max_id)
+    if existing is not None:
+        stored = existing.select(F.col("data.filmId").alias("film_id"))
+        listed = anti_join_loaded(listed, stored, "film_id")
+    return assemble_films(listed, film_payloads(responses), review_counts(responses), film_persons(responses))
+
+
 def ingest_audit(responses: DataFrame, films: DataFrame, max_id: int = MAX_FILM_ID) -> DataFrame:
     """What became of each listed film: already present, id too large, loaded, not found or failed."""
     listed = listed_films(listing_film_ids(responses))
     stored = films.select(F.col("data.filmId").alias("film_id")).distinct().withColumn("_stored", F.lit(True))
-    final = latest_film_payloads(responses).select("film_id", F.col("outcome").alias("_final"))
+    final = film_payloads(responses).select("film_id", F.col("outcome").alias("_final"))
     audited = listed.join(stored, "film_id", "left").join(final, "film_id", "left")
     outcome = (
         F.when(F.col("_stored"), "already_present")

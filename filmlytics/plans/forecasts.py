@@ -9,13 +9,15 @@ per year), so group size does not grow with the number of films.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlytics.functions.values import parse_year
-from filmlytics.operators.arima import Z_975, auto_arima, forecast
+from filmlytics.operators.arima import auto_arima, fit_arima, forecast
 from filmlytics.operators.dedup import effective_films
 from filmlytics.operators.relational import count_by_key, explode_dimension
 from filmlytics.session import ship_library
@@ -136,45 +138,84 @@ def genre_forecast_backtest(
     ).select(SERIES_KEY, F.col("n_train").cast("long").alias("n_train"), "n_test", "mae", "rmse", "coverage")
 
 
-# --- automatic ARIMA --------------------------------------------------------------
-
-MODEL_SCHEMA = "genre string, p int, d int, q int, with_constant boolean, aicc double, sigma2 double, ar array<double>, ma array<double>, constant double, n_points int"
-FORECAST_SCHEMA = "genre string, year int, kind string, value double, lower double, upper double"
-
-
-def _search_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("year")
-    y = pdf["n_films"].to_numpy(dtype=float)
-    fit = auto_arima(y)
-    g = pdf[SERIES_KEY].iloc[0]
-    if fit is None:
-        return pd.DataFrame([{
-            "genre": g, "p": None, "d": None, "q": None, "with_constant": None, "aicc": None,
-            "sigma2": None, "ar": [], "ma": [], "constant": None, "n_points": len(y),
-        }])
-    return pd.DataFrame([{
-        "genre": g, "p": fit.p, "d": fit.d, "q": fit.q, "with_constant": fit.constant != 0.0,
-        "aicc": fit.aicc, "sigma2": fit.sigma2, "ar": [float(a) for a in fit.ar],
-        "ma": [float(b) for b in fit.ma], "constant": fit.constant, "n_points": len(y),
-    }])
-
-
-def _forecast_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    periods = PERIODS
-    pdf = pdf.sort_values("year")
-    y = pdf["n_films"].to_numpy(dtype=float)
-    g = pdf[SERIES_KEY].iloc[0]
-    last_year = int(pdf["year"].iloc[-1])
-    fit = auto_arima(y)
-    if fit is None:
-        value = np.full(periods, y[-1])
-        lower = upper = value
-    else:
-        value, lower, upper = forecast(y, fit, periods, Z_975)
-    return pd.DataFrame({
-        "genre": g, "year": [last_year + h for h in range(1, periods + 1)], "kind": "forecast",
-        "value": value, "lower": lower, "upper": upper,
-    })
+# --- ARIMA per group -----------------------------------------------------------------
+
+MODEL_FIELDS = "p int, d int, q int, with_constant boolean, aicc double, sigma2 double, ar array<double>, ma array<double>, constant double, n_points int"
+
+
+def _z(level: float) -> float:
+    return NormalDist().inv_cdf(0.5 + level / 2.0)
+
+
+def _fit(y: np.ndarray, order: tuple[int, int, int] | None):
+    if order is None:
+        return auto_arima(y)
+    if len(y) < 4 or np.ptp(y) == 0:
+        return None
+    return fit_arima(y, *order)
+
+
+def forecast_by_group(
+    series: DataFrame,
+    key: str = SERIES_KEY,
+    year: str = "year",
+    value: str = "n_films",
+    periods: int = PERIODS,
+    level: float = 0.95,
+    order: tuple[int, int, int] | None = None,
+) -> DataFrame:
+    """Per key, ``periods`` steps of forecast with a ``level`` interval.
+
+    The model is found by the automatic search, or fitted at a given
+    ``order`` = (p, d, q).  Observed years are taken as consecutive; a
+    series too short or flat to model carries its last value forward.
+    Rows: key, year (last year + h), kind 'forecast', value, lower, upper.
+    """
+    ship_library(series.sparkSession)
+    z = _z(level)
+    key_type = series.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, year int, kind string, value double, lower double, upper double"
+
+    def one(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(year)
+        y = pdf[value].to_numpy(dtype=float)
+        last_year = int(pdf[year].iloc[-1])
+        fit = _fit(y, order)
+        if fit is None:
+            mid = np.full(periods, y[-1])
+            lower = upper = mid
+        else:
+            mid, lower, upper = forecast(y, fit, periods, z)
+        return pd.DataFrame({
+            key: pdf[key].iloc[0], "year": [last_year + h for h in range(1, periods + 1)], "kind": "forecast",
+            "value": mid, "lower": lower, "upper": upper,
+        })
+
+    return series.select(key, year, value).groupBy(key).applyInPandas(one, schema)
+
+
+def model_search_by_group(
+    series: DataFrame, key: str = SERIES_KEY, year: str = "year", value: str = "n_films"
+) -> DataFrame:
+    """Per key, the ARIMA order, AICc and coefficients the automatic search picks."""
+    ship_library(series.sparkSession)
+    key_type = series.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, {MODEL_FIELDS}"
+
+    def one(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values(year)[value].to_numpy(dtype=float)
+        fit = auto_arima(y)
+        row = {key: pdf[key].iloc[0], "n_points": len(y)}
+        if fit is None:
+            row.update(p=None, d=None, q=None, with_constant=None, aicc=None, sigma2=None, ar=[], ma=[], constant=None)
+        else:
+            row.update(
+                p=fit.p, d=fit.d, q=fit.q, with_constant=fit.constant != 0.0, aicc=fit.aicc, sigma2=fit.sigma2,
+                ar=[float(a) for a in fit.ar], ma=[float(b) for b in fit.ma], constant=fit.constant,
+            )
+        return pd.DataFrame([row])
+
+    return series.select(key, year, value).groupBy(key).applyInPandas(one, schema)
 
 
 def genre_forecast_model_search(films: DataFrame) -> DataFrame:
@@ -182,8 +223,7 @@ def genre_forecast_model_search(films: DataFrame) -> DataFrame:
 
     Short or constant series get no model (NULL order).
     """
-    ship_library(films.sparkSession)
-    return genre_year_history(films).groupBy(SERIES_KEY).applyInPandas(_search_one, MODEL_SCHEMA)
+    return model_search_by_group(genre_year_history(films))
 
 
 def genre_forecast(films: DataFrame) -> DataFrame:
@@ -192,10 +232,8 @@ def genre_forecast(films: DataFrame) -> DataFrame:
     Every genre is fitted in parallel; a series too short or flat to model
     carries its last value forward.
     """
-    ship_library(films.sparkSession)
     history = genre_year_history(films)
-    fc = history.groupBy(SERIES_KEY).applyInPandas(_forecast_one, FORECAST_SCHEMA)
-    return forecast_with_history(history, fc)
+    return forecast_with_history(history, forecast_by_group(history))
 
 
 def _films(spark: SparkSession, tables_dir: str) -> DataFrame:

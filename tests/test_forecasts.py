@@ -78,3 +78,30 @@ def test_model_search_reports_orders(spark, data_root):
     assert rows
     for r in rows:
         assert 0 <= r["d"] <= 2 and len(r["ar"]) == r["p"] and len(r["ma"]) == r["q"]
+
+
+def test_fixed_order_random_walk_equals_closed_form_drift(spark, data_root):
+    from filmlytics.operators.dedup import effective_films
+    from filmlytics.plans.forecasts import forecast_by_group, genre_forecast_fixed_order, genre_year_history
+    from filmlytics.sources.tables import read_table
+
+    films = effective_films(read_table(spark, os.path.join(data_root, "sf0.1"), "films"))
+    history = genre_year_history(films)
+    sizes = {r["genre"]: (r["n"], r["flat"]) for r in history.groupBy("genre").agg(
+        F.count("*").alias("n"), (F.min("n_films") == F.max("n_films")).alias("flat")).collect()}
+    arima = {(r["genre"], r["year"]): r for r in forecast_by_group(history, order=(0, 1, 0)).collect()}
+    drift = {
+        (r["genre"], r["year"]): r
+        for r in genre_forecast_fixed_order(films).filter(F.col("kind") == "forecast").collect()
+    }
+    checked = 0
+    for k, r in drift.items():
+        n, flat = sizes[k[0]]
+        if n < 4 or flat:
+            continue
+        a = arima[k]
+        assert a["value"] == pytest.approx(r["value"], rel=1e-9, abs=1e-9)
+        assert a["lower"] == pytest.approx(r["lower"], rel=1e-6, abs=1e-6)
+        assert a["upper"] == pytest.approx(r["upper"], rel=1e-6, abs=1e-6)
+        checked += 1
+    assert checked > 0
