@@ -143,6 +143,19 @@ def genre_forecast_backtest(
 MODEL_FIELDS = "p int, d int, q int, with_constant boolean, aicc double, sigma2 double, ar array<double>, ma array<double>, constant double, n_points int"
 
 
+def _spread_groups(series: DataFrame, key: str) -> DataFrame:
+    """Hash-partition the series by key into a fixed number of partitions.
+
+    The aggregated series is tiny in bytes but each group costs a model
+    search, so adaptive execution must not coalesce the groups into a few
+    tasks; an explicit partition count keeps every core busy, and the
+    grouped map reuses this partitioning without another shuffle.
+    """
+    spark = series.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return series.repartition(n, key)
+
+
 def _z(level: float) -> float:
     return NormalDist().inv_cdf(0.5 + level / 2.0)
 
@@ -191,7 +204,7 @@ def forecast_by_group(
             "value": mid, "lower": lower, "upper": upper,
         })
 
-    return series.select(key, year, value).groupBy(key).applyInPandas(one, schema)
+    return _spread_groups(series.select(key, year, value), key).groupBy(key).applyInPandas(one, schema)
 
 
 def model_search_by_group(
@@ -215,7 +228,7 @@ def model_search_by_group(
             )
         return pd.DataFrame([row])
 
-    return series.select(key, year, value).groupBy(key).applyInPandas(one, schema)
+    return _spread_groups(series.select(key, year, value), key).groupBy(key).applyInPandas(one, schema)
 
 
 def genre_forecast_model_search(films: DataFrame) -> DataFrame:
