@@ -8,12 +8,14 @@ dumps on disk are brought into the same shape by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filmlytics.operators.dedup import effective_films
 from filmlytics.plans.catalogue import films_by_country
 from filmlytics.session import new_run_dir
 from filmlytics.sources.csv_export import export_counts_csv, read_wide_counts
 from filmlytics.sources.dump import read_dump_lines, scan_films_with_overrides, validate_dump_files, write_film_dump
+from filmlytics.sources.store import read_store, restore_dump
 from filmlytics.sources.tables import read_table
 
 
@@ -29,6 +31,22 @@ def export_country_counts_csv(spark: SparkSession, films: DataFrame, out_dir: st
     return read_wide_counts(spark, out_dir, "country", "n_films")
 
 
+def restore_dump_films(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Restore the valid dump files into a new store; return the restored films."""
+    restore_dump(spark, lines, store_dir)
+    stored = read_store(spark, store_dir)
+    if stored is None:
+        return spark.createDataFrame([], "film_id bigint, name string, year string")
+    return stored.select(
+        F.col("data.filmId").alias("film_id"), F.col("data.nameRu").alias("name"), F.col("data.year").alias("year")
+    )
+
+
+def restore_dump_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_table(spark, tables_dir, "dump_lines")
+    return restore_dump_films(spark, lines, new_run_dir(spark, "restore_dump_films") + "/store")
+
+
 def validate_dump_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_dump_files(read_table(spark, tables_dir, "dump_lines"))
 

@@ -76,4 +76,6 @@ JOBS: dict[str, Job] = {
     "dump_films": dumps.dump_films_job,
     "export_country_counts_csv": dumps.export_country_counts_csv_job,
     "stream_film_counts_by_country": arrivals.stream_film_counts_by_country_job,
+    "restore_dump_films": dumps.restore_dump_films_job,
+    "ingest_arrivals": arrivals.ingest_arrivals_job,
 }

@@ -110,10 +110,10 @@ def validate_dump_files(lines: DataFrame) -> DataFrame:
 
 
 def dump_film_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """The film lines (trailing comma removed) of ``files``, or of all lines.
+    """The non-frame lines (trailing comma removed) of ``files``, or of all lines.
 
-    Frame lines (``[``, ``]``, a header object) and lines of empty dumps are
-    left out; ``files`` narrows the lines to, e.g., files that validate.
+    Frame lines (``[``, ``]``, a header object) are left out; ``files``
+    narrows the lines to a set of files.
     """
     if files is not None:
         lines = lines.join(files.select("file"), "file", "left_semi")
@@ -124,13 +124,15 @@ def dump_film_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFra
 
 
 def parse_dump_films(lines: DataFrame, schema: StructType = FILM_DOCUMENT) -> DataFrame:
-    """Film documents of the dump lines whose file validates as ``ok``.
+    """Film documents of the dump files that validate as ``ok``.
 
-    Lines that do not hold a film id are dropped with their file's status.
+    Only the lines between a file's header and its closing line are read, so
+    lines after an empty dump's header are ignored, as validation ignores them.
     """
-    ok = validate_dump_files(lines).filter(F.col("status") == "ok")
-    films = dump_film_lines(lines, ok)
-    return films.select("file", "line_no", F.from_json("text", schema).alias("doc")).select("file", "line_no", "doc.*")
+    ok = validate_dump_files(lines).filter(F.col("status") == "ok").select("file", "n_films")
+    body = strip_comma(F.col("line"))
+    films = lines.join(ok, "file").filter((F.col("line_no") > 2) & (F.col("line_no") <= F.col("n_films") + 2))
+    return films.select("file", "line_no", F.from_json(body, schema).alias("doc")).select("file", "line_no", "doc.*")
 
 
 def infer_document_schema(texts: DataFrame, column: str = "text") -> StructType:

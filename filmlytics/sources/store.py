@@ -45,19 +45,32 @@ def load_films(
     incoming: DataFrame,
     path: str,
     order: Sequence[Column],
+    also_stored: DataFrame | None = None,
 ) -> None:
     """Append the unseen films of ``incoming`` to the collection at ``path``.
 
     ``incoming`` holds documents without ``_id``; ``order`` says which copy
     of a repeated id arrived first (for example the arrival id).  Ids
-    already stored are skipped, so replaying a load adds nothing.
+    already stored (at ``path``, or in ``also_stored``, another collection
+    that counts as loaded) are skipped, so replaying a load adds nothing.
     """
     key = F.col("data.filmId")
     first = dedup_first_wins(incoming, key, order)
-    stored = read_store(spark, path)
-    if stored is not None:
-        first = anti_join_loaded(
-            first.withColumn("_key", key), stored.select(F.col("data.filmId").alias("_key")), "_key"
-        ).drop("_key")
+    known = [c.select(F.col("data.filmId").alias("_key")) for c in (read_store(spark, path), also_stored) if c is not None]
+    for ids in known:
+        first = anti_join_loaded(first.withColumn("_key", key), ids, "_key").drop("_key")
     docs = new_store_ids(first).select(*[f.name for f in FILMS.fields])
     docs.write.mode("append").parquet(path)
+
+
+def restore_dump(spark: SparkSession, lines: DataFrame, path: str) -> None:
+    """Restore the films of every valid dump file into the collection at ``path``.
+
+    Files are validated first and rejected whole; within the dump the first
+    copy of an id (by file, then line) wins, and ids already stored are
+    skipped, so restoring the same dump twice adds nothing.
+    """
+    from filmlytics.sources.dump import parse_dump_films
+
+    films = parse_dump_films(lines)
+    load_films(spark, films, path, [F.col("file").asc(), F.col("line_no").asc()])

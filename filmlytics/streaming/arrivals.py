@@ -21,8 +21,8 @@ from filmlytics.operators.dedup import dedup_first_wins
 from filmlytics.schema import FILM_ARRIVALS, FILM_DOCUMENT
 from filmlytics.session import is_file, new_run_dir
 from filmlytics.sources.dump import is_object
-from filmlytics.sources.store import load_films
-from filmlytics.sources.tables import table_path
+from filmlytics.sources.store import load_films, read_store
+from filmlytics.sources.tables import read_table, table_path
 
 
 def read_arrivals_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -90,16 +90,18 @@ def incremental_ingest(
     store_path: str,
     landing_path: str,
     checkpoint_path: str,
+    also_stored: DataFrame | None = None,
 ) -> None:
     """Land what arrived since the last run, then append unseen films to the store.
 
-    The store is the state: films already stored are skipped, so a replayed
-    or restarted run adds no duplicates.
+    The store is the state: films already stored (or in ``also_stored``)
+    are skipped, and each film enters by its first good arrival, so a
+    replayed or restarted run adds no duplicates.
     """
     land_arrivals(arrivals_stream, landing_path, checkpoint_path)
     landed = spark.read.parquet(landing_path)
     docs = landed.select("arrival_id", *[f.name for f in FILM_DOCUMENT.fields])
-    load_films(spark, docs, store_path, [F.col("arrival_id").asc()])
+    load_films(spark, docs, store_path, [F.col("arrival_id").asc()], also_stored)
 
 
 def stream_film_counts_by_country(spark: SparkSession, arrivals_path: str, work_dir: str) -> DataFrame:
@@ -114,3 +116,24 @@ def stream_film_counts_by_country_job(spark: SparkSession, tables_dir: str) -> D
         spark, table_path(tables_dir, "film_arrivals"), new_run_dir(spark, "stream_film_counts_by_country")
     )
 
+
+
+def ingest_arrivals(spark: SparkSession, arrivals_path: str, films: DataFrame, work_dir: str) -> DataFrame:
+    """Append arriving films not yet in ``films`` to a new store; return what was added."""
+    store = f"{work_dir}/store"
+    incremental_ingest(
+        spark, read_arrivals_stream(spark, arrivals_path), store, f"{work_dir}/landing", f"{work_dir}/checkpoint", films
+    )
+    stored = read_store(spark, store)
+    if stored is None:
+        return spark.createDataFrame([], "film_id bigint, name string, year string")
+    return stored.select(F.col("data.filmId").alias("film_id"), F.col("data.nameRu").alias("name"), F.col("data.year").alias("year"))
+
+
+def ingest_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_arrivals(
+        spark,
+        table_path(tables_dir, "film_arrivals"),
+        read_table(spark, tables_dir, "films"),
+        new_run_dir(spark, "ingest_arrivals"),
+    )

@@ -106,3 +106,35 @@ def test_load_films_skips_stored_ids_and_keeps_first(spark):
     load_films(spark, full, store, [F.col("arrival").asc()])
     stored = {r["filmId"]: r["nameRu"] for r in read_store(spark, store).select("data.*").collect()}
     assert stored == {5: "first", 6: "other"}
+
+
+def test_restore_dump_is_idempotent_and_first_wins(spark):
+    from filmlytics.schema import DUMP_LINES
+    from filmlytics.sources.store import restore_dump
+
+    # made-up dump files: one valid with a repeated id, one without its closing line
+    files = {
+        "a.json": ["[", '{"count": 2},', '{"data": {"filmId": 1, "nameRu": "первая"}},', '{"data": {"filmId": 1, "nameRu": "вторая"}}', "]"],
+        "b.json": ["[", '{"count": 1},', '{"data": {"filmId": 2, "nameRu": "x"}}'],
+        "c.json": ["[", '{"count": 1},', '{"data": {"filmId": 3, "nameRu": "y"}}', "]"],
+    }
+    rows = [(f, i + 1, line) for f, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, DUMP_LINES)
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    restore_dump(spark, lines, store)
+    restore_dump(spark, lines, store)
+    stored = {r["filmId"]: r["nameRu"] for r in read_store(spark, store).select("data.*").collect()}
+    assert stored == {1: "первая", 3: "y"}
+
+
+def test_ingest_arrivals_skips_stored_films(spark, data_root):
+    from filmlytics.streaming.arrivals import ingest_arrivals
+
+    tables = os.path.join(data_root, "sf0.01")
+    films = read_table(spark, tables, "films")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    added = {r["film_id"] for r in ingest_arrivals(spark, os.path.join(tables, "film_arrivals.parquet"), films, work).collect()}
+    stored = {r[0] for r in films.select("data.filmId").collect()}
+    assert added and not (added & stored)
+    good_ids = {r[0] for r in spark.read.parquet(os.path.join(work, "landing")).select("data.filmId").collect()}
+    assert added == good_ids - stored
