@@ -66,23 +66,24 @@ def missing_value_report(films: DataFrame) -> DataFrame:
 def duplicate_film_ids(films: DataFrame) -> DataFrame:
     """Film ids held by two or more documents, and whether the copies differ.
 
-    Ids are counted on a two-column projection first; only documents of
-    repeated ids are then compared, by a SHA-256 of their JSON without _id.
+    Each document is reduced where it lies to a SHA-256 digest of its JSON
+    without ``_id`` (NULLs written out, arrays in order), so one aggregate
+    over (id, _id, digest) answers everything: copies differ exactly when
+    their smallest and largest digests differ.  Whole documents never move.
     """
-    key = F.col("data.filmId")
-    repeated = (
-        films.groupBy(key.alias("film_id"))
-        .agg(F.count(F.lit(1)).alias("n_copies"), F.min("_id").alias("first_id"), F.max("_id").alias("last_id"))
-        .filter(F.col("n_copies") >= 2)
-    )
     doc = F.struct(*[F.col(f.name) for f in FILM_DOCUMENT.fields])
-    digests = (
-        films.select(key.alias("film_id"), F.sha2(F.to_json(doc, {"ignoreNullFields": "false"}), 256).alias("h"))
-        .join(repeated.select("film_id"), "film_id", "left_semi")
-        .groupBy("film_id")
-        .agg((F.min("h") != F.max("h")).alias("differs"))
+    digest = F.unhex(F.sha2(F.to_json(doc, {"ignoreNullFields": "false"}), 256))
+    keyed = films.select(F.col("data.filmId").alias("film_id"), "_id", digest.alias("h"))
+    return (
+        keyed.groupBy("film_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_copies"),
+            F.min("_id").alias("first_id"),
+            F.max("_id").alias("last_id"),
+            (F.min("h") != F.max("h")).alias("differs"),
+        )
+        .filter(F.col("n_copies") >= 2)
     )
-    return repeated.join(digests, "film_id").select("film_id", "n_copies", "first_id", "last_id", "differs")
 
 
 def dedup_stored_films(spark: SparkSession, films: DataFrame, out_dir: str) -> DataFrame:
