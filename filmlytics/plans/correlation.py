@@ -60,14 +60,13 @@ PAIR_VALUES = {CRITICS_AUDIENCE: critics_audience_values, IMDB_SITE: imdb_site_v
 
 
 def ranked_pairs(values: DataFrame) -> DataFrame:
-    """Each film's values with ordinal ranks (x_rank, y_rank) and mean ranks (x_avg, y_avg)."""
-    rx = average_rank(ordinal_rank(values.select("_id", "x"), "x", "_id", "x_rank"), "x", "x_rank", "x_avg")
-    ry = average_rank(ordinal_rank(values.select("_id", "y"), "y", "_id", "y_rank"), "y", "y_rank", "y_avg")
-    return (
-        values.select("_id", "film_id")
-        .join(rx, "_id")
-        .join(ry, "_id")
-    )
+    """Each film's values with ordinal ranks (x_rank, y_rank) and mean ranks (x_avg, y_avg).
+
+    The rows are ranked by x, then the same rows by y: every column rides
+    along through both range shuffles, so no join on the film is needed.
+    """
+    by_x = average_rank(ordinal_rank(values, "x", "_id", "x_rank"), "x", "x_rank", "x_avg")
+    return average_rank(ordinal_rank(by_x, "y", "_id", "y_rank"), "y", "y_rank", "y_avg")
 
 
 def rank_correlation(values: DataFrame) -> DataFrame:
@@ -81,9 +80,14 @@ def rank_correlation(values: DataFrame) -> DataFrame:
     return r.select("n", "rho", round_coefficient("rho").alias("rho_2"), "slope", "intercept")
 
 
+def ordinal_points(values: DataFrame) -> DataFrame:
+    """Each film's values with its ordinal ranks (x_rank, y_rank)."""
+    return ordinal_rank(ordinal_rank(values, "x", "_id", "x_rank"), "y", "_id", "y_rank")
+
+
 def rank_points(values: DataFrame) -> DataFrame:
     """Per film: values, ordinal ranks and the fitted rank-line value."""
-    ranked = ranked_pairs(values).select(
+    ranked = ordinal_points(values).select(
         "film_id", F.col("x").alias("x_value"), F.col("y").alias("y_value"), "x_rank", "y_rank"
     )
     fit = ranked.agg(
@@ -92,13 +96,6 @@ def rank_points(values: DataFrame) -> DataFrame:
     return fitted_values(ranked, fit, "x_rank")
 
 
-def ordinal_points(values: DataFrame) -> DataFrame:
-    """(x_rank, y_rank) per film, without the mean ranks."""
-    rx = ordinal_rank(values.select("_id", "x"), "x", "_id", "x_rank")
-    ry = ordinal_rank(values.select("_id", "y"), "y", "_id", "y_rank")
-    return rx.select("_id", "x_rank").join(ry.select("_id", "y_rank"), "_id")
-
-
 def rank_ellipse(values: DataFrame, n_std: float = N_STD, size: int = ELLIPSE_SIZE) -> DataFrame:
     """The ``n_std`` covariance ellipse of the ordinal-rank scatter, ``size`` points."""
     return confidence_ellipse(covariance_moments(ordinal_points(values), "x_rank", "y_rank"), n_std, size)

@@ -272,6 +272,51 @@ def assemble_films(ids: DataFrame, payloads: DataFrame, reviews: DataFrame, pers
     )
 
 
+def film_details(responses: DataFrame) -> DataFrame:
+    """Per film id, the latest final payload, reviews page and staff list, in one scan.
+
+    Every non-listing row is classified and parsed where it lies; one keyed
+    aggregate then takes, per kind, the values of the latest final response
+    (rows of other kinds order as NULL and are skipped).  Bodies are read
+    once instead of once per kind.
+    """
+    rows = classify_rows(responses.filter((F.col("kind") != "listing") & F.col("film_id").isNotNull()))
+    final = F.col("outcome").isin("ok", "not_found")
+    ok = F.col("outcome") == "ok"
+    latest = _latest()
+    names = list(REVIEW_CLASSES.values()) + ["reviewAllPositiveRatio"]
+    review_values = F.struct(*[
+        F.when(ok, c).otherwise(F.lit(0) if n != "reviewAllPositiveRatio" else F.lit("")).alias(n)
+        for c, n in zip(parse_reviews(F.col("body")), names)
+    ])
+    persons = F.when(ok, staff_to_persons(F.col("body"), F.col("film_id"))).otherwise(F.array().cast(EMPTY_PERSONS))
+    payload = F.from_json(F.col("body"), FILM_PAYLOAD).dropFields("data.facts")
+    kind = F.col("kind")
+    parsed = rows.select(
+        "film_id",
+        F.when((kind == "film") & final, latest).alias("_film_at"),
+        F.struct(F.col("outcome"), F.when(ok, payload).alias("payload")).alias("_film"),
+        F.when((kind == "reviews") & final, latest).alias("_reviews_at"),
+        F.when(kind == "reviews", review_values).alias("_reviews"),
+        F.when((kind == "staff") & final, latest).alias("_staff_at"),
+        F.when(kind == "staff", persons).alias("_persons"),
+    )
+    agg = parsed.groupBy("film_id").agg(
+        F.max_by("_film", "_film_at").alias("film"),
+        F.max_by("_reviews", "_reviews_at").alias("reviews"),
+        F.max_by("_persons", "_staff_at").alias("persons"),
+        F.max("_reviews_at").isNotNull().alias("_has_reviews"),
+        F.max("_staff_at").isNotNull().alias("_has_staff"),
+    )
+    return agg.select(
+        "film_id",
+        F.col("film.outcome").alias("outcome"),
+        F.col("film.payload").alias("payload"),
+        *[F.when(F.col("_has_reviews"), F.col(f"reviews.{n}")).alias(n) for n in names],
+        F.when(F.col("_has_staff"), F.col("persons")).alias("persons"),
+    )
+
+
 def ingest_films(
     responses: DataFrame,
     existing: DataFrame | None = None,
@@ -291,7 +336,11 @@ def ingest_films(
     if existing is not None:
         stored = existing.select(F.col("data.filmId").alias("film_id"))
         listed = anti_join_loaded(listed, stored, "film_id")
-    return assemble_films(listed, film_payloads(responses), review_counts(responses), film_persons(responses))
+    details = film_details(responses)
+    names = list(REVIEW_CLASSES.values()) + ["reviewAllPositiveRatio"]
+    return assemble_films(
+        listed, details.select("film_id", "payload"), details.select("film_id", *names), details.select("film_id", "persons")
+    )
 
 
 def ingest_audit(responses: DataFrame, films: DataFrame, max_id: int = MAX_FILM_ID) -> DataFrame:
