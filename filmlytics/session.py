@@ -20,14 +20,18 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; an error if unset."""
-    value = spark.conf.get(CHECKPOINT_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job output.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a folder under the session's warehouse, which a cluster keeps
+    on shared storage as well.
+    """
+    value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set: jobs that write need a folder that every executor shares"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set: jobs that write need a folder every executor shares")
+        value = f"{warehouse.rstrip('/')}/_filmlytics"
     return value.rstrip("/")
 
 
