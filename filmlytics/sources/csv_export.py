@@ -72,7 +72,6 @@ def export_counts_csv(counts: DataFrame, path: str, key: str, measure: str, wide
             .option("header", "true")
             .option("escape", '"')
             .option("nullValue", _NO_NULL)
-            .option("emptyValue", "")
             .csv(path)
         )
 
