@@ -46,7 +46,7 @@ def test_parse_percent(spark):
 
 
 def test_parse_money_and_currency(spark):
-    nbsp = " "
+    nbsp = "\u00a0"
     rows = [("$1.5",), ("€2 000",), (f"1{nbsp}000 руб.",), ("300",), ("9 000 000 руб.",), ("100 XXX",), ("abc",)]
     df = spark.createDataFrame(rows, "b string").select(parse_money("b").alias("m"))
     got = [(r["m"]["token"], r["m"]["amount"]) for r in df.collect()]
