@@ -142,3 +142,34 @@ def test_long_csv_export_round_trip(spark):
     export_counts_csv(counts, out, "country", "n_films")
     back = spark.read.option("header", "true").option("escape", '"').option("nullValue", "\u0000").csv(out)
     assert sorted((r["country"], int(r["n_films"])) for r in back.collect()) == [("", 3), ("a,b", 5)]
+
+
+def test_projection_counting_and_sorting_steps(spark):
+    from filmlytics.operators.relational import (
+        collect_series,
+        count_by_key_year,
+        distinct_values,
+        mean_and_count,
+        project_array_field,
+        project_nested,
+        sort_by_measure,
+        sort_by_year,
+    )
+
+    df = spark.createDataFrame(
+        [((1, "1999", [("драма",), ("комедия",)]), 7.0), ((2, "1999", [("драма",)]), 5.0), ((3, "2001", []), 6.0)],
+        "data struct<filmId: long, year: string, genres: array<struct<genre: string>>>, r double",
+    )
+    flat = project_nested(df, "data.filmId", "data.year", "r")
+    assert flat.columns == ["filmId", "year", "r"]
+    genres = df.select(project_array_field("data.genres.genre").alias("g")).collect()
+    assert [r.g for r in genres] == [["драма", "комедия"], ["драма"], []]
+    entries = explode_dimension(df.select("data.year", "data.genres.genre"), "genre", "g")
+    assert sorted(tuple(r) for r in count_by_key_year(entries, "g").collect()) == [("драма", "1999", 2), ("комедия", "1999", 1)]
+    assert sorted(r.year for r in distinct_values(flat, "year").collect()) == ["1999", "2001"]
+    means = {r.year: (r.avg_r, r.n_films) for r in mean_and_count(flat, ["year"], "r", "avg_r").collect()}
+    assert means == {"1999": (6.0, 2), "2001": (6.0, 1)}
+    series = collect_series(flat, "year", "filmId", ["r"]).collect()
+    assert {r.year: [(x["_order"], x["r"]) for x in r.series] for r in series} == {"1999": [(1, 7.0), (2, 5.0)], "2001": [(3, 6.0)]}
+    assert [r.filmId for r in sort_by_measure(flat, "r", "filmId").collect()] == [1, 3, 2]
+    assert [r.year for r in sort_by_year(flat).collect()] == ["1999", "1999", "2001"]
