@@ -4,7 +4,8 @@
 
 TABLES_DIR holds the Parquet tables (films.parquet, responses.parquet, ...).
 Without --output the first N rows are printed; with it the whole result is
-written.  Jobs that write files need ``spark.checkpoint.dir`` set to a folder
+written.  Shuffle partitions and file splits are sized to the input (about
+128 MB each) unless --keep-settings is given.  Jobs that write files need ``spark.checkpoint.dir`` set to a folder
 every executor can reach (``--conf spark.checkpoint.dir=...`` with
 spark-submit).
 """
@@ -17,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from filmlytics.plans.registry import JOBS
+from filmlytics.session import apply_scale_settings
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,8 +28,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument(
+        "--keep-settings", action="store_true", help="do not size shuffle partitions and file splits to the input"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"filmlytics-{args.job}").getOrCreate()
+    if not args.keep_settings:
+        apply_scale_settings(spark, args.tables_dir)
     df = JOBS[args.job](spark, args.tables_dir)
     if args.output:
         df.write.format(args.format).mode("errorifexists").save(args.output)

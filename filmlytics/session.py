@@ -100,3 +100,19 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 1
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.session.timeZone": "UTC",
     }
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def apply_scale_settings(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Size the session's shuffle and scan settings for the tables in ``tables_dir``."""
+    settings = scale_settings(folder_bytes(spark, tables_dir), spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
