@@ -86,18 +86,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``cores`` task slots.
 
-    Shuffle partitions start at about one per 128 MB of input (at least two
-    waves of tasks) and adaptive execution merges small ones, splits skewed
-    join partitions and turns small joins into broadcasts at run time.
+    Scans split files into ``target_partition_bytes`` pieces (twice that above
+    a terabyte, to keep the task count manageable).  Jobs read a few nested
+    leaves and shuffle aggregated or pruned rows, so shuffle partitions are
+    sized for about a tenth of the input at the target size, kept between
+    two and sixteen waves of the available cores; adaptive execution then
+    merges small partitions, splits skewed join partitions and turns small
+    joins into broadcasts at run time.
     """
-    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    split = target_partition_bytes * (2 if input_bytes > 1024**4 else 1)
+    shuffled = input_bytes // 10
+    partitions = min(max(2 * cores, -(-shuffled // target_partition_bytes)), 16 * cores)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.session.timeZone": "UTC",
     }
 
