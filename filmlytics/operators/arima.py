@@ -8,10 +8,10 @@ Method, from the published literature:
 * d (0..2) by repeated KPSS level-stationarity tests at the 5% level
   (Kwiatkowski, Phillips, Schmidt and Shin, 1992), as in Hyndman and
   Khandakar (2008);
-* for every p, q in 0..max_order, a constant when d < 2, fitted by
+* for every p, q in 0..5, with a constant exactly when d < 2, fitted by
   conditional least squares started from the Hannan-Rissanen (1982)
   regression, keeping stationary and invertible fits only;
-* the model with the smallest AICc wins;
+* the model with the smallest AIC wins (AICc is reported as well);
 * forecasts by the ARMA recursion on the differenced series, integrated back,
   with intervals from the psi weights of the integrated model.
 
@@ -39,6 +39,7 @@ class ArimaFit:
     ar: np.ndarray
     ma: np.ndarray
     sigma2: float
+    aic: float
     aicc: float
     n_used: int
 
@@ -77,18 +78,28 @@ def _roots_outside(coefs: np.ndarray, sign: float) -> bool:
 
 
 def _residuals(w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    p, q = len(ar), len(ma)
-    e = np.zeros(len(w))
-    for t in range(len(w)):
-        pred = c
-        for i in range(p):
-            if t - 1 - i >= 0:
-                pred += ar[i] * (w[t - 1 - i] - c)
-        for j in range(q):
-            if t - 1 - j >= 0:
-                pred += ma[j] * e[t - 1 - j]
-        e[t] = w[t] - pred
-    return e
+    """Conditional residuals of an ARMA with mean ``c`` (pre-sample values are 0).
+
+    The AR part is a vectorised filter; only the short MA recursion steps
+    through time, on plain floats.
+    """
+    n = len(w)
+    u = w - c
+    v = u.copy()
+    for i, a in enumerate(ar):
+        v[i + 1 :] -= a * u[: n - i - 1]
+    if len(ma) == 0:
+        return v
+    thetas = [float(b) for b in ma]
+    q = len(thetas)
+    vs = v.tolist()
+    e = [0.0] * n
+    for t in range(n):
+        acc = vs[t]
+        for j in range(min(q, t)):
+            acc -= thetas[j] * e[t - 1 - j]
+        e[t] = acc
+    return np.array(e)
 
 
 def _residuals_and_jacobian(
@@ -184,7 +195,7 @@ def _fit_css(w: np.ndarray, p: int, q: int, with_c: bool) -> tuple[float, np.nda
 
     # Gauss-Newton on the conditional residuals, with step halving.
     base = sse(theta)
-    for _ in range(30):
+    for _ in range(20):
         c, ar, ma = unpack(theta)
         with np.errstate(all="ignore"):
             e, jac = _residuals_and_jacobian(w, c, ar, ma, with_c)
@@ -205,7 +216,7 @@ def _fit_css(w: np.ndarray, p: int, q: int, with_c: bool) -> tuple[float, np.nda
             break
         gain = base - value
         theta, base = cand, value
-        if gain <= 1e-10 * max(base, 1e-12):
+        if gain <= 1e-8 * max(base, 1e-12):
             break
     c, ar, ma = unpack(theta)
     if not (_roots_outside(ar, -1.0) and _roots_outside(ma, 1.0)):
@@ -214,31 +225,36 @@ def _fit_css(w: np.ndarray, p: int, q: int, with_c: bool) -> tuple[float, np.nda
     return c, ar, ma, float(np.dot(e, e)) / len(e)
 
 
-def auto_arima(y: np.ndarray, max_order: int = 3, max_d: int = 2) -> ArimaFit | None:
-    """Exhaustive search over p, q <= ``max_order`` at the KPSS-chosen d, by AICc."""
+def _information(sigma2: float, n_used: int, k: int) -> tuple[float, float]:
+    """AIC and AICc of a Gaussian fit with ``k`` parameters (variance included)."""
+    aic = n_used * (math.log(2 * math.pi * sigma2) + 1.0) + 2 * k
+    return aic, aic + (2 * k * (k + 1)) / max(n_used - k - 1, 1)
+
+
+def auto_arima(y: np.ndarray, max_p: int = 5, max_q: int = 5, max_d: int = 2) -> ArimaFit | None:
+    """Exhaustive search over p <= max_p, q <= max_q at the KPSS-chosen d, by AIC.
+
+    A constant is fitted exactly when d < 2.
+    """
     y = np.asarray(y, dtype=float)
     if len(y) < 4 or np.ptp(y) == 0:
         return None
     d = choose_d(y, max_d)
     w = np.diff(y, n=d) if d else y
+    with_c = d < 2
     best: ArimaFit | None = None
-    for p in range(max_order + 1):
-        for q in range(max_order + 1):
-            for with_c in ([True, False] if d < 2 else [False]):
-                with np.errstate(all="ignore"):
-                    fit = _fit_css(w, p, q, with_c)
-                if fit is None:
-                    continue
-                c, ar, ma, sigma2 = fit
-                if sigma2 <= 0:
-                    sigma2 = 1e-12
-                n_used = len(w) - max(p, q)
-                k = p + q + int(with_c) + 1
-                loglik = -0.5 * n_used * (math.log(2 * math.pi * sigma2) + 1.0)
-                aic = -2 * loglik + 2 * k
-                aicc = aic + (2 * k * (k + 1)) / max(n_used - k - 1, 1)
-                if best is None or aicc < best.aicc:
-                    best = ArimaFit(p, d, q, float(c), np.array(ar), np.array(ma), sigma2, aicc, n_used)
+    for p in range(max_p + 1):
+        for q in range(max_q + 1):
+            with np.errstate(all="ignore"):
+                fit = _fit_css(w, p, q, with_c)
+            if fit is None:
+                continue
+            c, ar, ma, sigma2 = fit
+            sigma2 = max(sigma2, 1e-12)
+            n_used = len(w) - max(p, q)
+            aic, aicc = _information(sigma2, n_used, p + q + int(with_c) + 1)
+            if best is None or aic < best.aic:
+                best = ArimaFit(p, d, q, float(c), np.array(ar), np.array(ma), sigma2, aic, aicc, n_used)
     return best
 
 
@@ -254,10 +270,8 @@ def fit_arima(y: np.ndarray, p: int, d: int, q: int, constant: bool | None = Non
     c, ar, ma, sigma2 = fit
     sigma2 = max(sigma2, 1e-12)
     n_used = len(w) - max(p, q)
-    k = p + q + int(with_c) + 1
-    aic = n_used * (math.log(2 * math.pi * sigma2) + 1.0) + 2 * k
-    aicc = aic + (2 * k * (k + 1)) / max(n_used - k - 1, 1)
-    return ArimaFit(p, d, q, float(c), np.array(ar), np.array(ma), sigma2, aicc, n_used)
+    aic, aicc = _information(sigma2, n_used, p + q + int(with_c) + 1)
+    return ArimaFit(p, d, q, float(c), np.array(ar), np.array(ma), sigma2, aic, aicc, n_used)
 
 
 def forecast(y: np.ndarray, fit: ArimaFit, h: int, z: float = Z_975) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

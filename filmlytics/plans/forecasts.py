@@ -140,7 +140,7 @@ def genre_forecast_backtest(
 
 # --- ARIMA per group -----------------------------------------------------------------
 
-MODEL_FIELDS = "p int, d int, q int, with_constant boolean, aicc double, sigma2 double, ar array<double>, ma array<double>, constant double, n_points int"
+MODEL_FIELDS = "p int, d int, q int, with_constant boolean, aic double, aicc double, sigma2 double, ar array<double>, ma array<double>, constant double, n_points int"
 
 
 def _spread_groups(series: DataFrame, key: str) -> DataFrame:
@@ -210,7 +210,7 @@ def forecast_by_group(
 def model_search_by_group(
     series: DataFrame, key: str = SERIES_KEY, year: str = "year", value: str = "n_films"
 ) -> DataFrame:
-    """Per key, the ARIMA order, AICc and coefficients the automatic search picks."""
+    """Per key, the ARIMA order, AIC, AICc and coefficients the automatic search picks."""
     ship_library(series.sparkSession)
     key_type = series.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, {MODEL_FIELDS}"
@@ -220,10 +220,10 @@ def model_search_by_group(
         fit = auto_arima(y)
         row = {key: pdf[key].iloc[0], "n_points": len(y)}
         if fit is None:
-            row.update(p=None, d=None, q=None, with_constant=None, aicc=None, sigma2=None, ar=[], ma=[], constant=None)
+            row.update(p=None, d=None, q=None, with_constant=None, aic=None, aicc=None, sigma2=None, ar=[], ma=[], constant=None)
         else:
             row.update(
-                p=fit.p, d=fit.d, q=fit.q, with_constant=fit.constant != 0.0, aicc=fit.aicc, sigma2=fit.sigma2,
+                p=fit.p, d=fit.d, q=fit.q, with_constant=fit.d < 2, aic=fit.aic, aicc=fit.aicc, sigma2=fit.sigma2,
                 ar=[float(a) for a in fit.ar], ma=[float(b) for b in fit.ma], constant=fit.constant,
             )
         return pd.DataFrame([row])
@@ -232,7 +232,7 @@ def model_search_by_group(
 
 
 def genre_forecast_model_search(films: DataFrame) -> DataFrame:
-    """Per genre, the ARIMA order, AICc and coefficients picked by the search.
+    """Per genre, the ARIMA order, AIC and coefficients picked by the search.
 
     Short or constant series get no model (NULL order).
     """
