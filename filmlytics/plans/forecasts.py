@@ -45,29 +45,28 @@ def drift_model(series: DataFrame, key: str = SERIES_KEY, year: str = "year", va
 
     drift = (c_n - c_1)/(n - 1) and sigma^2 = mean((c_{k+1} - c_k - drift)^2)
     over the n - 1 consecutive differences; the series' own order is used
-    and missing years are not filled.
+    and missing years are not filled.  The windows run per key over its
+    yearly series, so each holds at most one row per year.
     """
-    w = Window.partitionBy(key).orderBy(year)
-    diffs = series.withColumn("_diff", F.col(value) - F.lag(value).over(w))
-    stats = diffs.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min_by(value, year).cast("double").alias("first_value"),
-        F.max_by(value, year).cast("double").alias("last_value"),
-        F.max(year).alias("last_year"),
-        F.sum("_diff").alias("_sum_d"),
-        F.sum(F.col("_diff") * F.col("_diff")).alias("_sum_d2"),
+    ordered = Window.partitionBy(key).orderBy(year)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n = F.count(F.lit(1)).over(whole)
+    first = F.first(value).over(whole).cast("double")
+    last = F.last(value).over(whole).cast("double")
+    rows = series.select(
+        key,
+        year,
+        n.alias("n"),
+        first.alias("first_value"),
+        last.alias("last_value"),
+        F.max(year).over(whole).alias("last_year"),
+        F.when(n >= 2, (last - first) / (n - 1)).alias("drift"),
+        (F.col(value) - F.lag(value).over(ordered)).alias("_diff"),
     )
-    drift = F.when(F.col("n") >= 2, (F.col("last_value") - F.col("first_value")) / (F.col("n") - 1))
-    # mean of squared deviations from the drift: E[d^2] - 2*drift*E[d] + drift^2
-    m = F.col("n") - 1
-    sigma2 = F.when(
-        F.col("n") >= 2,
-        F.greatest(
-            F.lit(0.0),
-            F.col("_sum_d2") / m - F.lit(2.0) * F.col("drift") * F.col("_sum_d") / m + F.col("drift") * F.col("drift"),
-        ),
+    deviation = F.col("_diff") - F.col("drift")
+    return rows.groupBy(key, "n", "first_value", "last_value", "last_year", "drift").agg(
+        F.sqrt(F.avg(deviation * deviation)).alias("sigma")
     )
-    return stats.withColumn("drift", drift).withColumn("sigma", F.sqrt(sigma2)).drop("_sum_d", "_sum_d2")
 
 
 def _drift_forecast_rows(model: DataFrame, key: str, periods: int, z: float) -> DataFrame:
