@@ -174,10 +174,15 @@ def parse_reviews(body: Column) -> list[Column]:
 
 
 def _final_rows(responses: DataFrame, kind: str) -> DataFrame:
-    """Rows of one kind whose outcome is final: ok or not_found."""
-    return classify_rows(responses.filter(F.col("kind") == kind)).filter(
-        F.col("outcome").isin("ok", "not_found")
-    )
+    """Rows of one kind whose outcome is final: ok or not_found.
+
+    The classification (a scan of the whole body for site kinds) runs once,
+    in the filter; among final rows "ok" is simply status 200, so the
+    outcome column is re-derived from the status instead of re-scanning.
+    """
+    outcome, _ = outcome_of(F.col("kind"), F.col("status"), F.col("body"))
+    final = responses.filter((F.col("kind") == kind) & outcome.isin("ok", "not_found"))
+    return final.withColumn("outcome", F.when(F.col("status") == 200, "ok").otherwise("not_found"))
 
 
 def review_counts(responses: DataFrame) -> DataFrame:
