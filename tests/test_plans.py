@@ -16,6 +16,27 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _window_specs(plan: str) -> list[list[str]]:
+    """Top-level bracket groups of every Window operator line in a plan."""
+    specs = []
+    for line in plan.splitlines():
+        at = line.find("Window [")
+        if at < 0:
+            continue
+        groups, depth, start = [], 0, None
+        for i, ch in enumerate(line[at + len("Window "):]):
+            if ch == "[":
+                if depth == 0:
+                    start = i + 1
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups.append(line[at + len("Window ") + start: at + len("Window ") + i])
+        specs.append(groups)
+    return specs
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - WRITING_JOBS))
 def test_no_row_at_a_time_python(spark, data_root, name):
     plan = _plan(JOBS[name](spark, os.path.join(data_root, "sf0.001")))
@@ -49,7 +70,25 @@ def test_first_wins_runs_before_film_filters(spark, data_root):
 def test_rank_windows_are_partitioned(spark, data_root):
     """Windows over film rows are keyed; only the per-partition offset table is unkeyed."""
     plan = _plan(JOBS["critics_vs_audience_points"](spark, os.path.join(data_root, "sf0.01")))
-    for m in re.finditer(r"Window \[(.*?)\], \[(.*?)\], \[(.*?)\]", plan):
-        partition_spec = m.group(2)
-        if not partition_spec:
-            assert "_size" in m.group(1), m.group(0)
+    specs = _window_specs(plan)
+    assert specs
+    for groups in specs:
+        if len(groups) < 3:
+            assert "_size" in groups[0], groups
+
+
+def test_age_limit_counts_scan_films_once(spark, data_root):
+    plan = _plan(JOBS["films_by_age_limit"](spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["films_by_country", "films_by_genre", "film_profit", "critics_vs_audience", "imdb_vs_site_rating_points"]
+)
+def test_unkeyed_windows_only_over_partition_sizes(spark, data_root, name):
+    """The only windows without a partition key run over the per-partition size table."""
+    plan = _plan(JOBS[name](spark, os.path.join(data_root, "sf0.01")))
+    unkeyed = [groups for groups in _window_specs(plan) if len(groups) < 3]
+    assert unkeyed, "the ranking's offset window should be present"
+    for groups in unkeyed:
+        assert "_size" in groups[0], groups
