@@ -43,3 +43,19 @@ def test_missing_value_report_rows(spark):
     assert got["persons"] == (2, 2) and got["genres"] == (2, 2) and got["countries"] == (0, 2)
     assert got["rating"] == (2, 2) and got["budget"] == (2, 2) and got["gross"] == (2, 2)
     assert got["year"] == (0, 2) and got["ratingAgeLimits"] == (2, 2)
+
+
+def test_first_wins_with_one_id_holding_a_third_of_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    from filmlytics.operators.dedup import effective_films
+
+    rows = []
+    for i in range(900):
+        film_id = 7 if i % 3 == 0 else 1000 + i
+        rows.append(_doc(f"id{900 - i:05d}", film_id, f"copy {i}"))
+    df = spark.createDataFrame(rows, FILMS).repartition(6)
+    kept = effective_films(df)
+    assert kept.count() == 1 + 600
+    hot = kept.filter(F.col("data.filmId") == 7).first()
+    assert hot["_id"] == min(r["_id"] for r in rows if r["data"]["filmId"] == 7)

@@ -23,8 +23,8 @@ def _split_arrivals(spark, tables: str, folder: str) -> tuple[str, str]:
     arrivals = read_table(spark, tables, "film_arrivals")
     first = os.path.join(folder, "part-a")
     second = os.path.join(folder, "part-b")
-    arrivals.filter(F.col("batch_id") % 2 == 0).coalesce(1).write.parquet(first)
-    arrivals.filter(F.col("batch_id") % 2 == 1).coalesce(1).write.parquet(second)
+    arrivals.filter(F.col("arrival_id") % 2 == 0).coalesce(1).write.parquet(first)
+    arrivals.filter(F.col("arrival_id") % 2 == 1).coalesce(1).write.parquet(second)
     return first, second
 
 
@@ -37,18 +37,19 @@ def test_counts_survive_restarts_and_replays(spark, data_root):
     os.makedirs(incoming)
     landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
 
-    # first run sees only the even batches
+    # first run sees only the arrivals with even ids
     for f in os.listdir(first):
         if f.endswith(".parquet"):
             os.link(os.path.join(first, f), os.path.join(incoming, "a-" + f))
     land_arrivals(read_arrivals_stream(spark, incoming), landing, checkpoint)
     after_first = spark.read.parquet(landing).count()
+    assert after_first > 0
 
     # a restart with nothing new adds nothing
     land_arrivals(read_arrivals_stream(spark, incoming), landing, checkpoint)
     assert spark.read.parquet(landing).count() == after_first
 
-    # the odd batches arrive later; the restarted query picks up only them
+    # the odd ids arrive later; the restarted query picks up only them
     for f in os.listdir(second):
         if f.endswith(".parquet"):
             os.link(os.path.join(second, f), os.path.join(incoming, "b-" + f))
@@ -138,3 +139,24 @@ def test_ingest_arrivals_skips_stored_films(spark, data_root):
     assert added and not (added & stored)
     good_ids = {r[0] for r in spark.read.parquet(os.path.join(work, "landing")).select("data.filmId").collect()}
     assert added == good_ids - stored
+
+
+def test_counts_over_many_micro_batches(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = _split_arrivals(spark, tables, os.path.join(work, "staged"))
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    for tag, folder in (("a-", first), ("b-", second)):
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(incoming, tag + f))
+    landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
+    query = land_arrivals(read_arrivals_stream(spark, incoming, max_files_per_trigger=1), landing, checkpoint)
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 2
+    got = rows_of_spark(film_counts_by_country(spark.read.parquet(landing)))
+    expected = sorted(
+        (tuple(float(x) if isinstance(x, int) else x for x in r) for r in duck(tables).sql(reference_sql("stream_film_counts_by_country")).fetchall()),
+        key=repr,
+    )
+    assert got == expected
