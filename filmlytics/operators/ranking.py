@@ -16,9 +16,11 @@ value cannot pile up in one task, because the unique tie-breaker splits it
 across range bounds.
 
 Both branches (the per-partition sizes and the numbered rows) must read the
-same range shuffle, whose bounds are sampled once.  Spark reuses an identical
-exchange within a query; where exchange reuse is switched off, the sorted
-rows are checkpointed to the shared folder first, so both read one copy.
+same range shuffle: every range exchange samples its own bounds.  Spark
+reuses an identical exchange within a query, but only when its input is
+deterministic and exchange reuse is on; otherwise (for example when the
+input carries ``monotonically_increasing_id``) the sorted rows are
+checkpointed to the shared folder first, so both branches read one copy.
 """
 
 from __future__ import annotations
@@ -39,6 +41,13 @@ def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _exchange_is_shared(df: DataFrame) -> bool:
+    """True when Spark will read one range exchange from both branches."""
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        return False
+    return bool(df._jdf.queryExecution().analyzed().deterministic())
+
+
 def global_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -51,7 +60,7 @@ def global_position(
     tagged = ranged.withColumn("_rowid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rowid", _LOCAL_BITS)
     )
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+    if not _exchange_is_shared(df):
         ensure_checkpoint_dir(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

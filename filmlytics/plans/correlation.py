@@ -62,11 +62,13 @@ PAIR_VALUES = {CRITICS_AUDIENCE: critics_audience_values, IMDB_SITE: imdb_site_v
 def ranked_pairs(values: DataFrame) -> DataFrame:
     """Each film's values with ordinal ranks (x_rank, y_rank) and mean ranks (x_avg, y_avg).
 
-    The rows are ranked by x, then the same rows by y: every column rides
-    along through both range shuffles, so no join on the film is needed.
+    x and y are ranked independently from the same deterministic rows, so
+    each ranking's two branches share one range shuffle, and the ranks meet
+    again by a join on ``_id``.
     """
-    by_x = average_rank(ordinal_rank(values, "x", "_id", "x_rank"), "x", "x_rank", "x_avg")
-    return average_rank(ordinal_rank(by_x, "y", "_id", "y_rank"), "y", "y_rank", "y_avg")
+    rx = average_rank(ordinal_rank(values.select("_id", "x"), "x", "_id", "x_rank"), "x", "x_rank", "x_avg")
+    ry = average_rank(ordinal_rank(values.select("_id", "y"), "y", "_id", "y_rank"), "y", "y_rank", "y_avg")
+    return values.join(rx.drop("x"), "_id").join(ry.drop("y"), "_id")
 
 
 def rank_correlation(values: DataFrame) -> DataFrame:
@@ -81,8 +83,10 @@ def rank_correlation(values: DataFrame) -> DataFrame:
 
 
 def ordinal_points(values: DataFrame) -> DataFrame:
-    """Each film's values with its ordinal ranks (x_rank, y_rank)."""
-    return ordinal_rank(ordinal_rank(values, "x", "_id", "x_rank"), "y", "_id", "y_rank")
+    """Each film's values with its ordinal ranks (x_rank, y_rank), ranked independently."""
+    rx = ordinal_rank(values.select("_id", "x"), "x", "_id", "x_rank")
+    ry = ordinal_rank(values.select("_id", "y"), "y", "_id", "y_rank")
+    return values.join(rx.drop("x"), "_id").join(ry.drop("y"), "_id")
 
 
 def rank_points(values: DataFrame) -> DataFrame:

@@ -123,3 +123,29 @@ def test_wide_csv_round_trip(spark):
     assert back == [(0, "США", 9), (1, "a,b", 5), (2, 'say "hi"', 4), (3, "", 3), (4, "two\nlines", 1)]
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in os.listdir(out) if f.startswith("part-"))
     assert text.splitlines()[0] == "0,1,2,3,4"
+
+
+def test_line_numbers_survive_split_files(spark):
+    # a made-up dump file large enough to be read in several splits
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "big.json")
+    n = 3000
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("[\n" + json.dumps({"count": n}) + ",\n")
+        for i in range(n):
+            doc = {"data": {"filmId": i, "nameRu": "Фильм " + "ж" * (i % 50)}}
+            fh.write(json.dumps(doc, ensure_ascii=False) + ("," if i < n - 1 else "") + "\n")
+        fh.write("]")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        lines = read_dump_lines(spark, path)
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        got = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with open(path, encoding="utf-8") as fh:
+        expected = {i + 1: line.rstrip("\n") for i, line in enumerate(fh)}
+    assert got == expected
+    status = validate_dump_files(lines).first()
+    assert status["status"] == "ok" and status["n_films"] == n and status["count_matches"]

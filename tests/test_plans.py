@@ -92,3 +92,12 @@ def test_unkeyed_windows_only_over_partition_sizes(spark, data_root, name):
     assert unkeyed, "the ranking's offset window should be present"
     for groups in unkeyed:
         assert "_size" in groups[0], groups
+
+
+@pytest.mark.parametrize("name", ["critics_vs_audience", "imdb_vs_site_rating_points", "genre_rating_correlation", "films_by_country"])
+def test_rankings_share_their_range_shuffle_without_checkpoints(spark, data_root, name):
+    df = JOBS[name](spark, os.path.join(data_root, "sf0.01"))
+    df.collect()
+    plan = _plan(df)
+    assert "ExistingRDD" not in plan
+    assert "ReusedExchange" in plan

@@ -112,3 +112,18 @@ def test_covariance_moments_constant_side(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 1.0)], "x double, y double")
     row = covariance_moments(df, "x", "y").first()
     assert row["var_y"] == 0.0 and row["r"] is None
+
+
+def test_paired_ranks_on_enough_rows_that_bounds_are_sampled(spark):
+    from filmlytics.plans.correlation import ranked_pairs
+
+    rng = random.Random(17)
+    rows = [(f"f{i:06d}", i, float(rng.randint(0, 60)) / 2, float(rng.randint(0, 100))) for i in range(20000)]
+    values = spark.createDataFrame(rows, "_id string, film_id long, x double, y double").repartition(7)
+    got = ranked_pairs(values).toPandas().set_index("_id")
+    pdf = pd.DataFrame(rows, columns=["_id", "film_id", "x", "y"]).set_index("_id")
+    for col in ("x", "y"):
+        ordered = pdf.reset_index().sort_values([col, "_id"])
+        ordinal = pd.Series(range(1, len(ordered) + 1), index=ordered["_id"])
+        assert (got[f"{col}_rank"] == ordinal.loc[got.index]).all()
+        assert (got[f"{col}_avg"] - pdf[col].rank(method="average").loc[got.index]).abs().max() < 1e-9
