@@ -233,12 +233,15 @@ def dump_lines_of(films: DataFrame, num_files: int) -> DataFrame:
 def write_film_dump(films: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write the collection as framed UTF-8 dump files, one per shard, under ``path``.
 
+    ``num_files`` defaults to the session's shuffle partition count, so the
+    files grow with the collection only as far as the cluster is sized for it.
+
     Each shard's lines go to one task, in line order, and into the shard's
     own folder; NULL fields are written as ``null`` and non-ASCII text is
     written as is.
     """
     if num_files is None:
-        num_files = max(1, films.rdd.getNumPartitions())
+        num_files = max(1, int(films.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     lines = dump_lines_of(films, num_files)
     (
         lines.repartition(num_files, "shard")
