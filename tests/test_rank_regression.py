@@ -53,3 +53,24 @@ def test_rank_regression(spark, data_root, tables_name):
         t = r * math.sqrt((n - 2) / (1 - r * r))
         assert row["p_value"] == pytest.approx(student_t_two_sided(t, n - 2), rel=1e-6, abs=1e-300)
         assert row["stderr"] == pytest.approx(math.sqrt((1 - r * r) * syy / sxx / (n - 2)), rel=1e-9)
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "sf0.1"])
+def test_slope_equals_r_on_ordinal_ranks(spark, data_root, tables_name):
+    for row in JOBS["rating_rank_regression"](spark, os.path.join(data_root, tables_name)).collect():
+        if row["n"] >= 3:
+            assert row["slope"] == pytest.approx(row["r"], rel=1e-9)
+
+
+@pytest.mark.parametrize("pair, job", [("critics_audience", "critics_vs_audience_ellipse"), ("imdb_site", "imdb_vs_site_rating_ellipse")])
+def test_ellipse_points_lie_at_the_stated_mahalanobis_distance(spark, data_root, pair, job):
+    tables = os.path.join(data_root, "sf0.1")
+    m = {r["pair"]: r for r in JOBS["rating_covariance_moments"](spark, tables).collect()}[pair]
+    det = m["var_x"] * m["var_y"] - m["cov_xy"] ** 2
+    points = JOBS[job](spark, tables).orderBy("i").collect()
+    assert len(points) == 100
+    assert points[0]["x"] == pytest.approx(points[-1]["x"]) and points[0]["y"] == pytest.approx(points[-1]["y"])
+    for p in points:
+        dx, dy = p["x"] - m["mean_x"], p["y"] - m["mean_y"]
+        d2 = (m["var_y"] * dx * dx - 2 * m["cov_xy"] * dx * dy + m["var_x"] * dy * dy) / det
+        assert math.sqrt(d2) == pytest.approx(1.96, rel=1e-6)
