@@ -161,9 +161,7 @@ def listing_range(
 
 def parse_reviews(body: Column) -> list[Column]:
     """The four review counts and the positive share of one reviews page."""
-    ul = F.regexp_extract(
-        body, r"""(?s)<(?i:ul)\b[^>]*?\sclass\s*=\s*(?:"resp_type"|'resp_type')[^>]*>(.*?)</(?i:ul)\s*>""", 1
-    )
+    ul = F.coalesce(first_element_text(body, "ul", REVIEW_LIST_CLASS), F.lit(""))
     cols = []
     for cls, name in REVIEW_CLASSES.items():
         text = F.try_element_at(li_first_bold(ul, cls), F.lit(-1))
@@ -173,6 +171,17 @@ def parse_reviews(body: Column) -> list[Column]:
     return cols
 
 
+REVIEW_FIELDS = list(REVIEW_CLASSES.values()) + ["reviewAllPositiveRatio"]
+
+
+def review_values(body: Column, ok: Column) -> list[Column]:
+    """The review fields of a final reviews page: parsed when ok, zeros and '' when not found."""
+    return [
+        F.when(ok, c).otherwise(F.lit("") if name == "reviewAllPositiveRatio" else F.lit(0)).alias(name)
+        for c, name in zip(parse_reviews(body), REVIEW_FIELDS)
+    ]
+
+
 def _final_rows(responses: DataFrame, kind: str) -> DataFrame:
     """Rows of one kind whose outcome is final: ok or not_found.
 
@@ -188,14 +197,11 @@ def _final_rows(responses: DataFrame, kind: str) -> DataFrame:
 def review_counts(responses: DataFrame) -> DataFrame:
     """Per film, the counts and share read from its latest final reviews page."""
     rows = _final_rows(responses, "reviews")
-    ok = F.col("outcome") == "ok"
-    values = [
-        F.when(ok, c).otherwise(F.lit(0) if name != "reviewAllPositiveRatio" else F.lit("")).alias(name)
-        for c, name in zip(parse_reviews(F.col("body")), list(REVIEW_CLASSES.values()) + ["reviewAllPositiveRatio"])
-    ]
+    values = review_values(F.col("body"), F.col("outcome") == "ok")
     parsed = rows.select("film_id", "fetched_at", "response_id", *values)
-    names = list(REVIEW_CLASSES.values()) + ["reviewAllPositiveRatio"]
-    return latest_per(parsed.filter(F.col("film_id").isNotNull()), "film_id", names).select("film_id", *names)
+    return latest_per(parsed.filter(F.col("film_id").isNotNull()), "film_id", REVIEW_FIELDS).select(
+        "film_id", *REVIEW_FIELDS
+    )
 
 
 def staff_to_persons(body: Column, film_id: Column) -> Column:
@@ -289,11 +295,7 @@ def film_details(responses: DataFrame) -> DataFrame:
     final = F.col("outcome").isin("ok", "not_found")
     ok = F.col("outcome") == "ok"
     latest = _latest()
-    names = list(REVIEW_CLASSES.values()) + ["reviewAllPositiveRatio"]
-    review_values = F.struct(*[
-        F.when(ok, c).otherwise(F.lit(0) if n != "reviewAllPositiveRatio" else F.lit("")).alias(n)
-        for c, n in zip(parse_reviews(F.col("body")), names)
-    ])
+    reviews = F.struct(*review_values(F.col("body"), ok))
     persons = F.when(ok, staff_to_persons(F.col("body"), F.col("film_id"))).otherwise(F.array().cast(EMPTY_PERSONS))
     payload = F.from_json(F.col("body"), FILM_PAYLOAD).dropFields("data.facts")
     kind = F.col("kind")
@@ -302,7 +304,7 @@ def film_details(responses: DataFrame) -> DataFrame:
         F.when((kind == "film") & final, latest).alias("_film_at"),
         F.struct(F.col("outcome"), F.when(ok, payload).alias("payload")).alias("_film"),
         F.when((kind == "reviews") & final, latest).alias("_reviews_at"),
-        F.when(kind == "reviews", review_values).alias("_reviews"),
+        F.when(kind == "reviews", reviews).alias("_reviews"),
         F.when((kind == "staff") & final, latest).alias("_staff_at"),
         F.when(kind == "staff", persons).alias("_persons"),
     )
@@ -317,7 +319,7 @@ def film_details(responses: DataFrame) -> DataFrame:
         "film_id",
         F.col("film.outcome").alias("outcome"),
         F.col("film.payload").alias("payload"),
-        *[F.when(F.col("_has_reviews"), F.col(f"reviews.{n}")).alias(n) for n in names],
+        *[F.when(F.col("_has_reviews"), F.col(f"reviews.{n}")).alias(n) for n in REVIEW_FIELDS],
         F.when(F.col("_has_staff"), F.col("persons")).alias("persons"),
     )
 
@@ -342,9 +344,11 @@ def ingest_films(
         stored = existing.select(F.col("data.filmId").alias("film_id"))
         listed = anti_join_loaded(listed, stored, "film_id")
     details = film_details(responses)
-    names = list(REVIEW_CLASSES.values()) + ["reviewAllPositiveRatio"]
     return assemble_films(
-        listed, details.select("film_id", "payload"), details.select("film_id", *names), details.select("film_id", "persons")
+        listed,
+        details.select("film_id", "payload"),
+        details.select("film_id", *REVIEW_FIELDS),
+        details.select("film_id", "persons"),
     )
 
 
