@@ -16,7 +16,7 @@ text files are turned into that shape by ``read_dump_lines``.
 
 Files are never read whole into one task: per-file checks are one
 aggregate over the lines (partial results merge across tasks), and line
-numbers of text files come from a distributed global position.
+numbers of text files come from per-split offsets.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType
 
-from filmlytics.operators.ranking import global_position
 from filmlytics.schema import FILM_DOCUMENT
 from filmlytics.sources.tables import override_types
 
@@ -174,9 +173,12 @@ def scan_films_with_overrides(
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text dump files under ``path`` as ``(file, line_no, line)``.
 
-    Text splits are read in parallel; each line's number is its global
-    position in (file, split start, order inside the split) minus the
-    position of its file's first line.
+    Files are read in parallel splits.  A line's number is the number of
+    lines in the earlier splits of its file plus its index inside its own
+    split: one small aggregate per split (line count and first sequence id)
+    and a running sum per file give every split its offset.  The scan's
+    split layout is fixed for a query, so each recomputation of a task
+    numbers its lines the same way.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
@@ -184,10 +186,13 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    pos = global_position(raw, [F.col("file").asc(), F.col("_block").asc(), F.col("_seq").asc()], "_pos")
-    first = pos.groupBy("file").agg(F.min("_pos").alias("_first"))
-    return pos.join(first, "file").select(
-        "file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"
+    splits = raw.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first_seq"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file", "_block", "_first_seq", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return raw.join(offsets, ["file", "_block"]).select(
+        "file", (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).alias("line_no"), "line"
     )
 
 
