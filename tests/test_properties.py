@@ -56,3 +56,54 @@ def test_year_parsing_matches_the_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "y string")
     got = [r[0] for r in df.select(parse_year("y")).collect()]
     assert got == [expected_year(v) for v in values]
+
+
+names = st.one_of(st.none(), st.text(alphabet='абвгдежз ,"\\\n\tXYZ{}[]:', max_size=12))
+documents = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=10**9),
+        names,
+        st.lists(st.one_of(st.none(), st.sampled_from(["США", "", "Россия ", "A,B"])), max_size=3),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=2**40)),
+    ),
+    min_size=0,
+    max_size=25,
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(documents)
+def test_dump_round_trip_of_generated_documents(spark, docs):
+    import os
+    import tempfile
+
+    from pyspark.sql import Row
+    from pyspark.sql import functions as F
+
+    from filmlytics.schema import FILM_DOCUMENT, FILMS
+    from filmlytics.sources.dump import read_dump_lines, read_film_dump, validate_dump_files, write_film_dump
+
+    rows = [
+        Row(
+            _id=f"{i:024x}",
+            data=Row(filmId=fid, nameRu=name, nameEn=None, year=None, filmLength=None, type=None, description=name,
+                     countries=[None if c is None else Row(country=c) for c in countries], genres=None,
+                     ratingAgeLimits=None),
+            rating=None,
+            budget=Row(budget=None, grossRu=None, grossUsa=None, grossWorld=gross),
+            review=None,
+            persons=[],
+        )
+        for i, (fid, name, countries, gross) in enumerate(docs)
+    ]
+    films = spark.createDataFrame(rows, FILMS)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "dump")
+    write_film_dump(films, out, num_files=2)
+    checks = validate_dump_files(read_dump_lines(spark, out)).collect()
+    assert len(checks) == 2 and all(c["status"] == "ok" and c["count_matches"] for c in checks)
+    doc = F.struct(*[F.col(f.name) for f in FILM_DOCUMENT.fields])
+
+    def as_json(df):
+        return sorted(r[0] for r in df.select(F.to_json(doc, {"ignoreNullFields": "false"})).collect())
+
+    assert as_json(read_film_dump(spark, out)) == as_json(films)
