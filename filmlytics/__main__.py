@@ -32,7 +32,11 @@ def main(argv: list[str] | None = None) -> int:
         "--keep-settings", action="store_true", help="do not size shuffle partitions and file splits to the input"
     )
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"filmlytics-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"filmlytics-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if not args.keep_settings:
         apply_scale_settings(spark, args.tables_dir)
     df = JOBS[args.job](spark, args.tables_dir)
