@@ -77,64 +77,67 @@ def _roots_outside(coefs: np.ndarray, sign: float) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
-def _residuals(w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Conditional residuals of an ARMA with mean ``c`` (pre-sample values are 0).
+def _ma_filter(values: list[float], thetas: list[float]) -> list[float]:
+    """out[t] = values[t] - sum_j thetas[j] * out[t-1-j] (pre-sample out = 0)."""
+    q = len(thetas)
+    out = [0.0] * len(values)
+    for t, acc in enumerate(values):
+        for j in range(min(q, t)):
+            acc -= thetas[j] * out[t - 1 - j]
+        out[t] = acc
+    return out
 
-    The AR part is a vectorised filter; only the short MA recursion steps
-    through time, on plain floats.
-    """
+
+def _ar_filtered(w: np.ndarray, c: float, ar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(u, v): u = w - c and v[t] = u[t] - sum_i ar[i] u[t-1-i]."""
     n = len(w)
     u = w - c
     v = u.copy()
     for i, a in enumerate(ar):
         v[i + 1 :] -= a * u[: n - i - 1]
+    return u, v
+
+
+def _residuals(w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Conditional residuals of an ARMA with mean ``c`` (pre-sample values are 0).
+
+    The AR part is a vectorised filter; only the short MA recursion steps
+    through time, on plain floats.
+    """
+    _, v = _ar_filtered(w, c, ar)
     if len(ma) == 0:
         return v
-    thetas = [float(b) for b in ma]
-    q = len(thetas)
-    vs = v.tolist()
-    e = [0.0] * n
-    for t in range(n):
-        acc = vs[t]
-        for j in range(min(q, t)):
-            acc -= thetas[j] * e[t - 1 - j]
-        e[t] = acc
-    return np.array(e)
+    return np.array(_ma_filter(v.tolist(), [float(b) for b in ma]))
 
 
 def _residuals_and_jacobian(
     w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray, with_c: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Conditional residuals and their derivatives in one pass over time.
+    """Conditional residuals and their derivatives (columns: c, ar..., ma...).
 
-    e[t] = v[t] - sum_j ma[j] e[t-1-j] with v[t] = u[t] - sum_i ar[i] u[t-1-i],
-    u = w - c.  Every derivative obeys the same moving-average recursion, so
-    all columns are filtered together, one row per time step.
+    Every derivative obeys the residuals' own moving-average recursion, so
+    each column is the MA filter applied to a simple input: -(1 - sum of the
+    AR terms in range) for the mean, -u[t-1-i] for ar[i], -e[t-1-j] for ma[j].
     """
     n, p, q = len(w), len(ar), len(ma)
-    u = w - c
-    k = int(with_c) + p + q
-    inputs = np.zeros((n, 1 + k))
-    inputs[:, 0] = u
-    for i in range(p):
-        inputs[i + 1 :, 0] -= ar[i] * u[: n - i - 1]
-    col = 1
+    u, v = _ar_filtered(w, c, ar)
+    thetas = [float(b) for b in ma]
+    e = _ma_filter(v.tolist(), thetas) if q else v.tolist()
+    columns = []
     if with_c:
-        seen = np.array([ar[: min(p, t)].sum() for t in range(n)]) if p else np.zeros(n)
-        inputs[:, col] = -(1.0 - seen)
-        col += 1
+        in_range = np.concatenate(([0.0], np.cumsum(ar)))[np.minimum(np.arange(n), p)] if p else np.zeros(n)
+        columns.append(-(1.0 - in_range))
     for i in range(p):
-        inputs[i + 1 :, col + i] = -u[: n - i - 1]
-    col += p
-    out = np.zeros_like(inputs)
-    for t in range(n):
-        row = inputs[t].copy()
-        for j in range(q):
-            if t - 1 - j >= 0:
-                row[col + j] -= out[t - 1 - j, 0]
-                row -= ma[j] * out[t - 1 - j]
-        out[t] = row
-    return out[:, 0], out[:, 1:]
+        shifted = np.zeros(n)
+        shifted[i + 1 :] = -u[: n - i - 1]
+        columns.append(shifted)
+    for j in range(q):
+        shifted = [0.0] * (j + 1) + [-x for x in e[: n - j - 1]]
+        columns.append(np.array(shifted[:n]))
+    if q:
+        columns = [np.array(_ma_filter(col.tolist(), thetas)) for col in columns]
+    jac = np.column_stack(columns) if columns else np.zeros((n, 0))
+    return np.array(e), jac
 
 
 def _fit_css(w: np.ndarray, p: int, q: int, with_c: bool) -> tuple[float, np.ndarray, np.ndarray, float] | None:
