@@ -107,3 +107,45 @@ def test_dump_round_trip_of_generated_documents(spark, docs):
         return sorted(r[0] for r in df.select(F.to_json(doc, {"ignoreNullFields": "false"})).collect())
 
     assert as_json(read_film_dump(spark, out)) == as_json(films)
+
+
+entries = st.lists(
+    st.tuples(st.integers(1, 6), st.integers(1, 55), st.one_of(st.none(), st.integers(1, 7))),
+    min_size=1,
+    max_size=40,
+    unique_by=lambda e: (e[0], e[1]),
+)
+windows = st.tuples(
+    st.integers(-2, 7), st.one_of(st.none(), st.integers(-1, 7)), st.integers(-3, 60), st.integers(-3, 60)
+)
+
+
+def expected_window(rows, start_page, end_page, start_film, end_film):
+    start_page, start_film = max(1, start_page), max(1, start_film)
+    end_film = min(max(1, end_film), 50)
+    if end_page is not None and start_page > end_page:
+        return []
+    kept = []
+    for page, position, pages_count in rows:
+        if (page, position) < (start_page, start_film):
+            continue
+        if pages_count is None or page > pages_count:
+            continue
+        if end_page is not None and not (page < end_page or (page == end_page and position <= end_film)):
+            continue
+        kept.append((page, position))
+    return sorted(kept)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(entries, windows)
+def test_listing_window_matches_the_rule(spark, rows, window):
+    from filmlytics.plans.crawl import listing_range
+
+    df = spark.createDataFrame(
+        [(p, pos, 1000 + i, pc) for i, (p, pos, pc) in enumerate(rows)],
+        "page int, position int, film_id long, pages_count int",
+    )
+    start_page, end_page, start_film, end_film = window
+    got = sorted((r["page"], r["position"]) for r in listing_range(df, start_page, end_page, start_film, end_film).collect())
+    assert got == expected_window(rows, start_page, end_page, start_film, end_film)
