@@ -149,3 +149,30 @@ def test_listing_window_matches_the_rule(spark, rows, window):
     start_page, end_page, start_film, end_film = window
     got = sorted((r["page"], r["position"]) for r in listing_range(df, start_page, end_page, start_film, end_film).collect())
     assert got == expected_window(rows, start_page, end_page, start_film, end_film)
+
+
+counts = st.lists(
+    st.tuples(st.integers(1990, 1993), st.text(alphabet="abcdefghijklmnop", min_size=1, max_size=2), st.integers(1, 9)),
+    min_size=1,
+    max_size=80,
+    unique_by=lambda c: (c[0], c[1]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(counts, st.integers(1, 12))
+def test_top_n_with_other_keeps_totals_and_order(spark, rows, top):
+    from filmlytics.operators.relational import top_n_with_other
+
+    df = spark.createDataFrame(rows, "year int, country string, n_films long")
+    out = top_n_with_other(df, "year", "country", "n_films", top, "other").collect()
+    for year in {r[0] for r in rows}:
+        mine = sorted((r["rank"], r["country"], r["n_films"]) for r in out if r["year"] == year)
+        theirs = sorted(((-n, c) for y, c, n in rows if y == year))
+        assert sum(r[2] for r in mine) == sum(-n for n, _ in theirs)
+        kept = [(c, -n) for n, c in theirs[:top]]
+        assert [(c, n) for rank, c, n in mine if rank <= top] == kept
+        if len(theirs) > top:
+            assert mine[-1][:2] == (top + 1, "other")
+        else:
+            assert all(rank <= top for rank, _, _ in mine)
