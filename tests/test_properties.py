@@ -176,3 +176,25 @@ def test_top_n_with_other_keeps_totals_and_order(spark, rows, top):
             assert mine[-1][:2] == (top + 1, "other")
         else:
             assert all(rank <= top for rank, _, _ in mine)
+
+
+percents = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789.-%", max_size=7)), min_size=20, max_size=60)
+
+
+def expected_percent(text):
+    if text is None or text == "":
+        return None
+    try:
+        return float(text[:-1])
+    except ValueError:
+        return None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(percents)
+def test_percent_parsing_matches_the_rule(spark, values):
+    from filmlytics.functions.values import parse_percent
+
+    df = spark.createDataFrame([(v,) for v in values], "p string")
+    got = [r[0] for r in df.select(parse_percent("p")).collect()]
+    assert got == [expected_percent(v) for v in values]
