@@ -15,7 +15,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +33,17 @@ HELD_WORDS, HELD_CHARS = 300_000, 64
 UNKNOWN_PENALTY = 10.0
 
 
+LETTER = "[A-Za-z\u00C0-\u024F]"
+
+
+def word_pattern(pieces: list[str]) -> str:
+    """Matches the parts of a text that no piece crosses, in order and without gaps."""
+    if any(re.search(r"[^ ] |[^\n]\n|\n[^\n]", p) for p in pieces):
+        return r"(?s:.+)"
+    stop = r"" if any(re.search(rf"{LETTER}[.,]", p) for p in pieces) else rf"[^ \n]*?{LETTER}+(?=[.,])|"
+    return rf"\n+| *(?:{stop}[^ \n]+)| +"
+
+
 class Vocabulary:
     """The pieces of a model file with their scores, and the search over them.
 
@@ -57,49 +68,65 @@ class Vocabulary:
             size = math.log(len(plain)) + float(np.euler_gamma)
             plain = [(piece, i, -math.log(rank * size)) for rank, (piece, i, _) in enumerate(plain, 1)]
         self.unknown = min((s for _, _, s in plain), default=0.0) - UNKNOWN_PENALTY
-        self.pieces: dict[str, tuple[int, float] | None] = {p[:n]: None for p, _, _ in plain for n in range(1, len(p))}
-        self.pieces.update({p: (i, s) for p, i, s in plain})
-        cut_at_space = not any(" " in p.lstrip(" ") for p, _, _ in plain)
-        cut_at_line = not any("\n" in p for p, _, _ in plain)
-        self.word = re.compile((r"\n| *[^ \n]+| +" if cut_at_line else r" *[^ ]+| +") if cut_at_space else r"(?s:.+)")
+        #: The pieces as a tree: after each character the rest of the tree, and the id and score of the piece that ends there.
+        self.tree: dict[str, list] = {}
+        for piece, i, score in plain:
+            node = self.tree
+            for c in piece[:-1]:
+                node = node.setdefault(c, [{}, None, 0.0])[0]
+            node.setdefault(piece[-1], [{}, None, 0.0])[1:] = i, score
+        self.word = re.compile(word_pattern([p for p, _, _ in plain]))
         self.prefix = " " if model.encode("a", out_type=str)[0].startswith("▁") else ""
 
     def segmentations(self, text: str, most: int) -> Iterator[tuple[tuple[int, ...], float]]:
         """The ``most`` best segmentations of ``text`` with their scores, best first."""
-        n, pieces = len(text), self.pieces
+        n = len(text)
         best = [0.0] + [-math.inf] * n
-        edges: list[list[tuple[int, tuple[int, ...], float]]] = [[] for _ in range(n + 1)]
+        edges: list[list[tuple[int, int | tuple[int, ...], float]]] = [[] for _ in range(n + 1)]
         for i in range(n):
-            here, single = best[i], False
-            for j in range(i + 1, n + 1):
-                sub = text[i:j]
-                if sub not in pieces:
+            here, node = best[i], self.tree
+            for j in range(i, n):
+                found = node.get(text[j])
+                if found is None:
                     break
-                found = pieces[sub]
-                if found:
-                    single |= j == i + 1
-                    edges[j].append((i, (found[0],), found[1]))
-                    if here + found[1] > best[j]:
-                        best[j] = here + found[1]
-            if not single:
+                node, piece, score = found
+                if piece is not None:
+                    edges[j + 1].append((i, piece, score))
+                    if here + score > best[j + 1]:
+                        best[j + 1] = here + score
+            if text[i] not in self.tree or self.tree[text[i]][1] is None:
                 edges[i + 1].append((i, tuple(self.byte_ids[b] for b in text[i].encode()), self.unknown))
                 best[i + 1] = max(best[i + 1], here + self.unknown)
-        order, visits = count(0, -1), [0] * (n + 1)  # among equal scores the latest goes on, straight to the start
-        heap = [(-best[n], next(order), n, 0.0, None)]
+        push, pop = heapq.heappush, heapq.heappop
+        visits, order = [0] * (n + 1), 0
+        heap = [(-best[n], 0, n, 0.0, None)]
         while heap and visits[0] < most:
-            cost, _, at, done, path = heapq.heappop(heap)
+            cost, _, at, done, path = pop(heap)
             visits[at] += 1
             if visits[at] > most:  # as many better ways lead through here
                 continue
-            if not at:
-                ids: list[int] = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                yield tuple(ids), -cost
+            if at:
+                for i, piece, score in edges[at]:
+                    if visits[i] < most:
+                        order -= 1  # among equal scores the latest goes on, straight to the start
+                        push(heap, (-(done + score + best[i]), order, i, done + score, (piece, path)))
                 continue
-            for i, piece, score in edges[at]:
-                heapq.heappush(heap, (-(done + score + best[i]), next(order), i, done + score, (piece, path)))
+            ids: list[int] = []
+            while path:
+                piece, path = path
+                if type(piece) is int:
+                    ids.append(piece)
+                else:
+                    ids += piece
+            yield tuple(ids), -cost
+
+    def piece(self, text: str) -> tuple[int, float] | None:
+        """The id and score of a piece."""
+        node, found = self.tree, [None, None, 0.0]
+        for c in text:
+            found = node.get(c, [{}, None, 0.0])
+            node = found[0]
+        return None if found[1] is None else (found[1], found[2])
 
     def n_best(self, text: str, n: int) -> list[tuple[list[int], float]]:
         """The ``n`` best segmentations of a whole text; equal scores come in no set order."""

@@ -28,12 +28,12 @@ def test_segmentations_equal_those_of_the_library(vocabulary):
         model.ParseFromString(f.read())
     model.trainer_spec.model_type = 1
     for i, piece in enumerate(model.pieces):
-        found = vocabulary.pieces.get(piece.piece.replace("▁", " "))
+        found = vocabulary.piece(piece.piece.replace("▁", " "))
         if found and found[0] == i:
             piece.score = found[1]
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     score = lambda ids: sum(model.pieces[i].score for i in ids)
-    for text in ("hello world", "segmentation of internationalisation", "the cat sat", "unbelievable"):
+    for text in ("hello world", "e.g. this, (that).", "segmentation of internationalisation", "the cat sat", "unbelievable"):
         ours, theirs = vocabulary.n_best(text, 6), library.nbest_encode_as_ids(text, 6)
         assert [s for _, s in ours] == pytest.approx([score(ids) for ids in theirs], abs=1e-3)
         assert ours[0][0] == theirs[0]
@@ -46,8 +46,8 @@ def test_every_segmentation_comes_once_and_in_order(vocabulary):
             return {(): 0.0}
         out = {}
         for n in range(1, len(text) + 1):
-            if vocabulary.pieces.get(text[:n]):
-                i, s = vocabulary.pieces[text[:n]]
+            if vocabulary.piece(text[:n]):
+                i, s = vocabulary.piece(text[:n])
                 out |= {(i, *rest): s + t for rest, t in all_of(text[n:]).items()}
         return out
 
