@@ -18,8 +18,9 @@ across range bounds.
 Both branches (the per-partition sizes and the numbered rows) must read the
 same range shuffle: every range exchange samples its own bounds.  Spark
 reuses an identical exchange within a query, but only when its input is
-deterministic and exchange reuse is on; otherwise (for example when the
-input carries ``monotonically_increasing_id``) the sorted rows are
+deterministic, exchange reuse is on and the rows hold nothing but the sort
+key (any other column is pruned from the branch that only counts, which
+makes it another exchange).  In all other cases the sorted rows are
 checkpointed to the shared folder first, so both branches read one copy.
 """
 
@@ -41,8 +42,20 @@ def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _exchange_is_shared(df: DataFrame) -> bool:
+def _sort_columns(df: DataFrame, order: Sequence[Column]) -> set[str]:
+    """The names of the columns that ``order`` reads."""
+    keys, names = df.sortWithinPartitions(*order)._jdf.queryExecution().analyzed().order(), set()
+    for i in range(keys.size()):
+        read = keys.apply(i).references().iterator()
+        while read.hasNext():
+            names.add(read.next().name())
+    return names
+
+
+def _exchange_is_shared(df: DataFrame, order: Sequence[Column]) -> bool:
     """True when Spark will read one range exchange from both branches."""
+    if not set(df.columns) <= _sort_columns(df, order):
+        return False
     if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         return False
     return bool(df._jdf.queryExecution().analyzed().deterministic())
@@ -60,7 +73,7 @@ def global_position(
     tagged = ranged.withColumn("_rowid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rowid", _LOCAL_BITS)
     )
-    if not _exchange_is_shared(df):
+    if not _exchange_is_shared(df, order):
         ensure_checkpoint_dir(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

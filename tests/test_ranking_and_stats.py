@@ -127,3 +127,13 @@ def test_paired_ranks_on_enough_rows_that_bounds_are_sampled(spark):
         ordinal = pd.Series(range(1, len(ordered) + 1), index=ordered["_id"])
         assert (got[f"{col}_rank"] == ordinal.loc[got.index]).all()
         assert (got[f"{col}_avg"] - pdf[col].rank(method="average").loc[got.index]).abs().max() < 1e-9
+
+
+def test_positions_with_columns_besides_the_key(spark):
+    """Enough rows for range bounds to come from a sample, and more columns than the sort key."""
+    df = spark.range(40_000).select(
+        F.col("id"), F.pmod(F.xxhash64("id"), F.lit(97)).alias("v"), F.concat(F.lit("film "), F.col("id")).alias("label")
+    )
+    got = global_position(df, [F.col("v").desc(), F.col("id").asc()], "pos", 8).toPandas()
+    expected = got.sort_values(["v", "id"], ascending=[False, True])
+    assert expected["pos"].tolist() == list(range(1, 40_001))
