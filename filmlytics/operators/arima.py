@@ -43,6 +43,11 @@ class ArimaFit:
     aicc: float
     n_used: int
 
+    @property
+    def bic(self) -> float:
+        """The AIC with a penalty that grows with the series, so that noise keeps the lowest order."""
+        return self.aic + (self.p + self.q + int(self.d < 2) + 1) * (math.log(self.n_used) - 2)
+
 
 def kpss_statistic(x: np.ndarray) -> float:
     """KPSS level-stationarity statistic with a Bartlett long-run variance."""
@@ -140,20 +145,26 @@ def _residuals_and_jacobian(
     return np.array(e), jac
 
 
-def _fit_css(w: np.ndarray, p: int, q: int, with_c: bool) -> tuple[float, np.ndarray, np.ndarray, float] | None:
-    """Conditional-sum-of-squares fit of an ARMA(p, q), optionally with a mean."""
+def _fit_css(
+    w: np.ndarray, p: int, q: int, with_c: bool, start: int = 0
+) -> tuple[float, np.ndarray, np.ndarray, float] | None:
+    """Conditional-sum-of-squares fit of an ARMA(p, q), optionally with a mean.
+
+    The squares are summed from observation ``start``, or from the first one
+    with a full history where that is later.
+    """
     n = len(w)
-    start = max(p, q)
+    start = max(p, q, start)
     if n - start <= p + q + int(with_c) + 1:
         return None
     if q == 0:
         # Pure AR: the conditional sum of squares is minimised by least squares.
-        cols = [w[p - i - 1 : n - i - 1] for i in range(p)]
+        cols = [w[start - i - 1 : n - i - 1] for i in range(p)]
         if with_c:
-            cols.append(np.ones(n - p))
+            cols.append(np.ones(n - start))
         if not cols:
-            return 0.0, np.zeros(0), np.zeros(0), float(np.dot(w, w)) / n
-        beta, *_ = np.linalg.lstsq(np.column_stack(cols), w[p:], rcond=None)
+            return 0.0, np.zeros(0), np.zeros(0), float(np.dot(w[start:], w[start:])) / (n - start)
+        beta, *_ = np.linalg.lstsq(np.column_stack(cols), w[start:], rcond=None)
         ar = beta[:p]
         c = 0.0
         if with_c:
@@ -235,9 +246,11 @@ def _information(sigma2: float, n_used: int, k: int) -> tuple[float, float]:
 
 
 def auto_arima(y: np.ndarray, max_p: int = 5, max_q: int = 5, max_d: int = 2) -> ArimaFit | None:
-    """Exhaustive search over p <= max_p, q <= max_q at the KPSS-chosen d, by AIC.
+    """Exhaustive search over p <= max_p, q <= max_q at the KPSS-chosen d, by BIC.
 
-    A constant is fitted exactly when d < 2.
+    A constant is fitted exactly when d < 2.  All orders are scored on the same
+    observations, those after the longest history that any of them needs (at
+    most a third of the series); otherwise their criteria could not be compared.
     """
     y = np.asarray(y, dtype=float)
     if len(y) < 4 or np.ptp(y) == 0:
@@ -246,18 +259,20 @@ def auto_arima(y: np.ndarray, max_p: int = 5, max_q: int = 5, max_d: int = 2) ->
     w = np.diff(y, n=d) if d else y
     with_c = d < 2
     best: ArimaFit | None = None
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
+    start = min(max(max_p, max_q), len(w) // 3)
+    n_used = len(w) - start
+    for p in range(min(max_p, start) + 1):
+        for q in range(min(max_q, start) + 1):
             with np.errstate(all="ignore"):
-                fit = _fit_css(w, p, q, with_c)
+                fit = _fit_css(w, p, q, with_c, start)
             if fit is None:
                 continue
             c, ar, ma, sigma2 = fit
             sigma2 = max(sigma2, 1e-12)
-            n_used = len(w) - max(p, q)
             aic, aicc = _information(sigma2, n_used, p + q + int(with_c) + 1)
-            if best is None or aic < best.aic:
-                best = ArimaFit(p, d, q, float(c), np.array(ar), np.array(ma), sigma2, aic, aicc, n_used)
+            found = ArimaFit(p, d, q, float(c), np.array(ar), np.array(ma), sigma2, aic, aicc, n_used)
+            if best is None or found.bic < best.bic:
+                best = found
     return best
 
 

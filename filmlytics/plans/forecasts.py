@@ -139,7 +139,7 @@ def genre_forecast_backtest(
 
 # --- ARIMA per group -----------------------------------------------------------------
 
-MODEL_FIELDS = "p int, d int, q int, with_constant boolean, aic double, aicc double, sigma2 double, ar array<double>, ma array<double>, constant double, n_points int"
+MODEL_FIELDS = "p int, d int, q int, with_constant boolean, aic double, aicc double, bic double, sigma2 double, ar array<double>, ma array<double>, constant double, n_points int"
 
 
 def _spread_groups(series: DataFrame, key: str) -> DataFrame:
@@ -219,10 +219,10 @@ def model_search_by_group(
         fit = auto_arima(y)
         row = {key: pdf[key].iloc[0], "n_points": len(y)}
         if fit is None:
-            row.update(p=None, d=None, q=None, with_constant=None, aic=None, aicc=None, sigma2=None, ar=[], ma=[], constant=None)
+            row.update(p=None, d=None, q=None, with_constant=None, aic=None, aicc=None, bic=None, sigma2=None, ar=[], ma=[], constant=None)
         else:
             row.update(
-                p=fit.p, d=fit.d, q=fit.q, with_constant=fit.d < 2, aic=fit.aic, aicc=fit.aicc, sigma2=fit.sigma2,
+                p=fit.p, d=fit.d, q=fit.q, with_constant=fit.d < 2, aic=fit.aic, aicc=fit.aicc, bic=fit.bic, sigma2=fit.sigma2,
                 ar=[float(a) for a in fit.ar], ma=[float(b) for b in fit.ma], constant=fit.constant,
             )
         return pd.DataFrame([row])

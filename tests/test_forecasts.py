@@ -28,8 +28,8 @@ def test_ar1_is_recovered():
         y[t] = 0.7 * y[t - 1] + rng.normal()
     fit = auto_arima(y + 10.0)
     assert fit is not None and fit.d == 0
-    if fit.p == 1 and fit.q == 0:
-        assert fit.ar[0] == pytest.approx(0.7, abs=0.1)
+    assert (fit.p, fit.q) == (1, 0)
+    assert fit.ar[0] == pytest.approx(0.7, abs=0.1)
     value, lower, upper = forecast(y + 10.0, fit, 10)
     assert np.all(lower <= value) and np.all(value <= upper)
     assert abs(value[-1] - 10.0) < 1.5
@@ -105,3 +105,17 @@ def test_fixed_order_random_walk_equals_closed_form_drift(spark, data_root):
         assert a["upper"] == pytest.approx(r["upper"], rel=1e-6, abs=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_order_does_not_depend_on_the_unit():
+    rng = np.random.default_rng(5)
+    for _ in range(5):
+        y = 50 + rng.normal(0, 1, 100)
+        orders = {(f.p, f.d, f.q) for f in (auto_arima(y * unit) for unit in (0.01, 1.0, 100.0))}
+        assert len(orders) == 1
+
+
+def test_white_noise_mostly_has_order_zero():
+    rng = np.random.default_rng(6)
+    fits = [auto_arima(rng.normal(0, 10, 120)) for _ in range(24)]
+    assert sum(f.p + f.q == 0 for f in fits) > 12
