@@ -53,7 +53,7 @@ def parse_year(c: Column | str) -> Column:
     Ranges such as ``2008-2013`` or ``1996-...`` and ``''`` are not years.
     """
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))
 
 
 def parse_percent(c: Column | str) -> Column:

@@ -81,7 +81,9 @@ def bucket_mean_ranks(values: DataFrame, column: str, num_buckets: int, name: st
 
 
 def approx_spearman(values: DataFrame, num_buckets: int = SPEARMAN_BUCKETS) -> DataFrame:
-    """One row: the exact n and rho estimated from bucket mean ranks."""
+    """One row: the exact n and rho estimated from bucket mean ranks; without values n is 0 and rho NULL."""
+    if values.isEmpty():
+        return values.agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("rho"))
     xs = bucket_mean_ranks(values, "x", num_buckets, "x_avg")
     both = bucket_mean_ranks(xs, "y", num_buckets, "y_avg")
     return both.agg(F.count(F.lit(1)).alias("n"), pearson("x_avg", "y_avg").alias("rho"))

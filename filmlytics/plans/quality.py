@@ -32,7 +32,7 @@ def _empty(c) -> Column:
 
 
 MISSING_RULES = {
-    "year": lambda: F.col("data.year").isNull() | ~F.col("data.year").rlike("^[0-9]+$"),
+    "year": lambda: F.col("data.year").isNull() | ~F.col("data.year").rlike(r"\A[0-9]+\z"),
     "countries": lambda: _empty(F.col("data.countries")),
     "genres": lambda: _empty(F.col("data.genres")),
     "persons": lambda: _empty(F.col("persons")),
@@ -125,7 +125,7 @@ def film_facts(films: DataFrame) -> DataFrame:
         F.when(b.isNotNull(), currency_code(money_token(b))).alias("currency"),
         money_amount(b).alias("amount"),
         F.when(gross_any, gross).cast("long").alias("gross_total"),
-        F.coalesce(F.size("persons"), F.lit(0)).cast("int").alias("n_persons"),
+        F.coalesce(F.array_size("persons"), F.lit(0)).cast("int").alias("n_persons"),
     )
 
 

@@ -89,14 +89,14 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 1
     Scans split files into ``target_partition_bytes`` pieces (twice that above
     a terabyte, to keep the task count manageable).  Jobs read a few nested
     leaves and shuffle aggregated or pruned rows, so shuffle partitions are
-    sized for about a tenth of the input at the target size, kept between
-    two and sixteen waves of the available cores; adaptive execution then
+    sized for about a tenth of the input at the target size, and at least two
+    waves of the available cores; adaptive execution then
     merges small partitions, splits skewed join partitions and turns small
     joins into broadcasts at run time.
     """
     split = target_partition_bytes * (2 if input_bytes > 1024**4 else 1)
     shuffled = input_bytes // 10
-    partitions = min(max(2 * cores, -(-shuffled // target_partition_bytes)), 16 * cores)
+    partitions = max(2 * cores, -(-shuffled // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

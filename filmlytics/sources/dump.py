@@ -42,8 +42,17 @@ def strip_comma(line: Column) -> Column:
 
 
 def is_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one well-formed JSON object and nothing else.
+
+    Spark's JSON functions stop at the end of the first value.  Wrapped in an
+    array and in an object, the text must end where the value does: what could
+    close one of the two early is an error in the other.
+    """
+    return (
+        F.json_object_keys(text).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    )
 
 
 def header_count(text: Column) -> Column:
@@ -144,7 +153,9 @@ def infer_document_schema(texts: DataFrame, column: str = "text") -> StructType:
     across all tasks; only the resulting schema string reaches the driver.
     """
     inferred = texts.select(F.schema_of_variant_agg(F.try_parse_json(column)).alias("s")).first()
-    ddl = (inferred.s if inferred is not None and inferred.s else "OBJECT<>").replace("OBJECT<", "STRUCT<")
+    if inferred is None or inferred.s in (None, "VOID"):
+        return StructType()
+    ddl = inferred.s.replace("OBJECT<", "STRUCT<")
     dtype = DataType.fromDDL(ddl)
     if not isinstance(dtype, StructType):
         raise ValueError(f"documents are not JSON objects: {inferred.s}")
@@ -157,9 +168,9 @@ def scan_films_with_overrides(
     """Film lines read with an inferred schema whose grosses are widened to 64-bit.
 
     Files are not validated here; every line that holds an integer
-    ``data.filmId`` is read.
+    ``data.filmId`` is read.  A gross that no line has is NULL.
     """
-    overrides = overrides or {path: LongType() for path in GROSS_FIELDS}
+    overrides = {path: LongType() for path in ("data.filmId", *GROSS_FIELDS)} | (overrides or {})
     texts = dump_film_lines(lines).filter(film_id_of(F.col("text")).isNotNull())
     schema = override_types(infer_document_schema(texts), overrides)
     doc = F.from_json("text", schema)

@@ -25,7 +25,9 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored collection at ``path``, or None when nothing was stored yet."""
     try:
         return spark.read.schema(FILMS).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -11,7 +11,7 @@ later cast cannot bring back a value the parser already turned into NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType
 
 from filmlytics.schema import TABLE_SCHEMAS
 
@@ -44,7 +44,9 @@ def scan_films(
 
 
 def override_types(schema: StructType, overrides: dict[str, DataType]) -> StructType:
-    """Replace the types at dotted paths; an unknown path is an error.
+    """Replace the types at dotted paths; fields that the schema lacks are added.
+
+    A field that was null wherever it was seen counts as lacking.
 
     A path walks through structs and through arrays of structs, so
     ``persons.personId`` names the field inside the array's elements.
@@ -53,12 +55,11 @@ def override_types(schema: StructType, overrides: dict[str, DataType]) -> Struct
     def replace(dtype: DataType, parts: list[str], full: str, leaf: DataType) -> DataType:
         if isinstance(dtype, ArrayType):
             return ArrayType(replace(dtype.elementType, parts, full, leaf), dtype.containsNull)
+        if isinstance(dtype, NullType):
+            dtype = StructType()
         if not isinstance(dtype, StructType):
             raise KeyError(f"schema path {full!r} goes through a {dtype.simpleString()}")
         head, rest = parts[0], parts[1:]
-        names = [f.name for f in dtype.fields]
-        if head not in names:
-            raise KeyError(f"schema path {full!r}: no field {head!r}")
         fields = []
         for f in dtype.fields:
             if f.name == head:
@@ -66,6 +67,8 @@ def override_types(schema: StructType, overrides: dict[str, DataType]) -> Struct
                 fields.append(StructField(f.name, new_type, f.nullable, f.metadata))
             else:
                 fields.append(f)
+        if head not in dtype.names:
+            fields.append(StructField(head, replace(StructType(), rest, full, leaf) if rest else leaf))
         return StructType(fields)
 
     result = schema

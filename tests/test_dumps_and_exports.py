@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from filmlytics.schema import DUMP_LINES, FILM_DOCUMENT, FILMS
@@ -149,3 +150,23 @@ def test_line_numbers_survive_split_files(spark):
     assert got == expected
     status = validate_dump_files(lines).first()
     assert status["status"] == "ok" and status["n_films"] == n and status["count_matches"]
+
+
+def test_text_around_an_object_is_rejected(spark):
+    from filmlytics.sources.dump import is_object
+
+    good = ['{"a": 1}', "{}", ' {"a": [1, {"b": "}"}]} ']
+    bad = ['{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},', '{"a": 1}, {"b": 2}', '{"a": 1}] x', '{"a": 1}} x', "[1]", '{"a": 1', "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_object(F.col("t")).alias("ok")).collect()
+    assert [r.t for r in rows if r.ok] == good
+
+
+@pytest.mark.parametrize("budget", ["", ', "budget": null', ', "budget": {"grossRu": 5}'])
+def test_overridden_fields_may_be_absent(spark, budget):
+    from filmlytics.sources.dump import scan_films_with_overrides
+
+    line = '{"data": {"filmId": 7}' + budget + "}"
+    lines = spark.createDataFrame([("f", 3, line)], "file string, line_no long, line string")
+    row = scan_films_with_overrides(lines).first()
+    assert (row.film_id, row.grossWorld, row.grossRu) == (7, None, 5 if "grossRu" in budget else None)
+    assert scan_films_with_overrides(lines.limit(0)).count() == 0
