@@ -7,7 +7,10 @@ import re
 
 import pytest
 
+from filmlytics.operators.dedup import effective_films
+from filmlytics.plans.money import profits
 from filmlytics.plans.registry import JOBS
+from filmlytics.sources.tables import read_table
 
 WRITING_JOBS = {"dump_films", "export_country_counts_csv", "film_facts", "dedup_stored_films", "stream_film_counts_by_country"}
 
@@ -62,7 +65,8 @@ def test_first_wins_runs_before_film_filters(spark, data_root):
     Filtering first could let a later copy stand in for a first copy that
     fails the filter; the de-duplication window comes first.
     """
-    plan = _plan(JOBS["film_profit"](spark, os.path.join(data_root, "sf0.01")))
+    films, rates = (read_table(spark, os.path.join(data_root, "sf0.01"), t) for t in ("films", "rates"))
+    plan = _plan(profits(effective_films(films), rates))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "films" in line]
     assert scan and all("budget.budget" not in line.split("PushedFilters")[1].split("]")[0] for line in scan)
 
