@@ -11,7 +11,7 @@ and returns the analysis as a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.functions.values import (
@@ -40,6 +40,9 @@ COUNTRY_YEAR_MAX = 2020
 HISTORY_MAX_YEAR = 2019
 TOP_COUNTRIES_K = 15
 TITLE_PROBE = "ка"
+SERIES_TYPES = ("TV_SERIES", "MINI_SERIES", "TV_SHOW")
+# One year, a range of years, or a first year of a title that still runs.
+YEARS_ON_AIR = r"\A([0-9]{4})(?:-([0-9]{4}|\.\.\.))?\z"
 
 
 def _films(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +181,35 @@ def rating_by_genre_year(films: DataFrame) -> DataFrame:
     )
 
 
+def series_by_year(films: DataFrame, max_year: int = COUNTRY_YEAR_MAX) -> DataFrame:
+    """Per type and year: series and shows on air, those that began, and their mean rating.
+
+    ``2008`` is one year on air, ``2008-2013`` a range, and ``1996-...`` runs
+    through ``max_year``; a title with any other text is left out.  Titles
+    with the same span are added up before the span is spread over its years.
+    """
+    text, rating = F.col("data.year"), F.nullif(F.col("rating.rating"), F.lit(0.0))
+    end = F.regexp_extract(text, YEARS_ON_AIR, 2)
+    titles = films.filter(F.col("data.type").isin(*SERIES_TYPES) & text.rlike(YEARS_ON_AIR)).select(
+        F.col("data.type").alias("type"),
+        F.regexp_extract(text, YEARS_ON_AIR, 1).try_cast("int").alias("first"),
+        F.when(end == "...", F.lit(max_year)).otherwise(end.try_cast("int")).alias("last"),
+        rating.alias("rating"),
+    )
+    spans = (
+        titles.withColumn("last", F.least(F.coalesce("last", "first"), F.lit(max_year)))
+        .filter("first <= last")
+        .groupBy("type", "first", "last")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.count("rating").alias("n_rated"))
+    )
+    years = spans.withColumn("year", F.explode(F.sequence("first", "last")))
+    return years.groupBy("type", "year").agg(
+        F.sum("n").alias("n_on_air"),
+        F.sum(F.when(F.col("year") == F.col("first"), F.col("n")).otherwise(0)).alias("n_started"),
+        F.try_divide(F.sum("total"), F.sum("n_rated")).alias("avg_rating"),
+    )
+
+
 # --- titles, co-productions, persons -----------------------------------------------
 
 def films_by_title_substring(films: DataFrame, text: str = TITLE_PROBE) -> DataFrame:
@@ -210,14 +242,42 @@ def country_coproduction_pairs(films: DataFrame) -> DataFrame:
     return count_by_key(exploded.select("p.country_a", "p.country_b"), "country_a", "country_b")
 
 
+def credited() -> Column:
+    """A film's credits as ``(person_id, profession)``; names and texts stay unread."""
+    return F.arrays_zip(F.col("persons.personId").alias("person_id"), F.col("persons.professionKey").alias("profession"))
+
+
+def director_actor_teams(films: DataFrame) -> DataFrame:
+    """Joint films and their mean rating for every director and actor who worked together.
+
+    Pairs are formed inside each film's own credits; a person credited twice
+    counts once per film, and nobody is paired with themselves.
+    """
+
+    def people(profession: str) -> Column:
+        chosen = F.filter(credited(), lambda p: (p["profession"] == profession) & p["person_id"].isNotNull())
+        return F.array_distinct(F.transform(chosen, lambda p: p["person_id"]))
+
+    rating = F.nullif(F.col("rating.rating"), F.lit(0.0)).alias("rating")
+    crews = films.select(people("DIRECTOR").alias("directors"), people("ACTOR").alias("actors"), rating)
+    pairs = (
+        crews.select(F.explode("directors").alias("director_id"), "actors", "rating")
+        .select("director_id", F.explode("actors").alias("actor_id"), "rating")
+        .filter("director_id <> actor_id")
+    )
+    return pairs.groupBy("director_id", "actor_id").agg(
+        F.count(F.lit(1)).alias("n_films"), F.avg("rating").alias("avg_rating")
+    )
+
+
 def person_credit_counts(films: DataFrame) -> DataFrame:
     """Per person: distinct films, credits and the sorted distinct professions.
 
     Credits are first reduced per (person, film), so a prolific person's
     rows are combined map-side before anything is grouped by person alone.
     """
-    credits = films.select(F.col("data.filmId").alias("film_id"), F.explode("persons").alias("p")).select(
-        "film_id", F.col("p.personId").alias("person_id"), F.col("p.professionKey").alias("profession")
+    credits = films.select(F.col("data.filmId").alias("film_id"), F.explode(credited()).alias("p")).select(
+        "film_id", F.col("p.person_id"), F.col("p.profession")
     ).filter(F.col("person_id").isNotNull())
     per_film = credits.groupBy("person_id", "film_id").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("profession").alias("profs")
@@ -282,3 +342,10 @@ def country_coproduction_pairs_job(spark: SparkSession, tables_dir: str) -> Data
 def person_credit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return person_credit_counts(_films(spark, tables_dir))
 
+
+def director_actor_teams_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return director_actor_teams(_films(spark, tables_dir))
+
+
+def series_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_by_year(_films(spark, tables_dir))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlytics.plans import approx, catalogue, correlation, crawl, dumps, forecasts, money, quality
+from filmlytics.plans import approx, catalogue, correlation, crawl, dumps, forecasts, money, predictions, quality
 from filmlytics.streaming import arrivals
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,7 +23,10 @@ JOBS: dict[str, Job] = {
     "films_by_title_substring": catalogue.films_by_title_substring_job,
     "country_coproduction_pairs": catalogue.country_coproduction_pairs_job,
     "person_credit_counts": catalogue.person_credit_counts_job,
+    "director_actor_teams": catalogue.director_actor_teams_job,
     # ratings
+    "series_by_year": catalogue.series_by_year_job,
+    "predict_film_ratings": predictions.predict_film_ratings_job,
     "rating_by_era_year": catalogue.rating_by_era_year_job,
     "rating_by_country_year": catalogue.rating_by_country_year_job,
     "rating_by_genre_year": catalogue.rating_by_genre_year_job,
@@ -76,6 +79,8 @@ JOBS: dict[str, Job] = {
     "dump_films": dumps.dump_films_job,
     "export_country_counts_csv": dumps.export_country_counts_csv_job,
     "stream_film_counts_by_country": arrivals.stream_film_counts_by_country_job,
+    "compare_dump_with_store": dumps.compare_dump_with_store_job,
+    "refresh_stored_films": arrivals.refresh_stored_films_job,
     "restore_dump_films": dumps.restore_dump_films_job,
     "ingest_arrivals": arrivals.ingest_arrivals_job,
 }

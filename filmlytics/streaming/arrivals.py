@@ -14,10 +14,10 @@ count each ``arrival_id`` once and each film by its first arrival.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlytics.operators.dedup import dedup_first_wins
+from filmlytics.operators.dedup import dedup_first_wins, effective_films
 from filmlytics.schema import FILM_ARRIVALS, FILM_DOCUMENT
 from filmlytics.session import is_file, new_run_dir
 from filmlytics.sources.dump import is_object
@@ -130,6 +130,36 @@ def ingest_arrivals(spark: SparkSession, arrivals_path: str, films: DataFrame, w
     return stored.select(F.col("data.filmId").alias("film_id"), F.col("data.nameRu").alias("name"), F.col("data.year").alias("year"))
 
 
+def refresh_stored_films(films: DataFrame, arrivals: DataFrame, out_dir: str) -> DataFrame:
+    """Replace stored films by their newest good arrival; return how rating and votes moved.
+
+    The refreshed collection is written to ``out_dir`` with the arrival each
+    document came from.  Films without an arrival keep their document, and
+    arriving films that are not stored are not added.
+    """
+    spark, names = films.sparkSession, FILM_DOCUMENT.names
+    newest = dedup_first_wins(parse_arrivals(arrivals), F.col("data.filmId"), [F.col("arrival_id").desc()]).select(
+        F.col("data.filmId").alias("_film"), "arrival_id", F.struct(*names).alias("_new")
+    )
+    stored = effective_films(films)
+    merged = stored.join(newest, F.col("data.filmId") == F.col("_film"), "left")
+    document = [F.when(F.col("_film").isNotNull(), F.col(f"_new.{n}")).otherwise(F.col(n)).alias(n) for n in names]
+    merged.select("_id", *document, "arrival_id").write.parquet(out_dir)
+
+    def figures(prefix: str) -> list[Column]:
+        return [F.col("rating.rating").alias(f"{prefix}rating"), F.col("rating.ratingVoteCount").alias(f"{prefix}votes")]
+
+    after = spark.read.parquet(out_dir).select("_id", F.col("data.filmId").alias("film_id"), "arrival_id", *figures(""))
+    return after.join(stored.select("_id", *figures("old_")), "_id").select(
+        "film_id", "arrival_id", "old_rating", "rating", "old_votes", "votes"
+    )
+
+
+def refresh_stored_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    films, arrivals = (read_table(spark, tables_dir, t) for t in ("films", "film_arrivals"))
+    return refresh_stored_films(films, arrivals, new_run_dir(spark, "refresh_stored_films") + "/films")
+
+
 def ingest_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_arrivals(
         spark,
