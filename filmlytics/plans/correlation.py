@@ -11,12 +11,12 @@ Ranks are global positions computed by range partitioning (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlytics.functions.values import parse_percent, round_coefficient
 from filmlytics.operators.dedup import effective_films
-from filmlytics.operators.ranking import average_rank, global_position, ordinal_rank
+from filmlytics.operators.ranking import average_rank, ordinal_rank
 from filmlytics.operators.stats import (
     confidence_ellipse,
     covariance_moments,
@@ -125,47 +125,42 @@ def rating_covariance_moments(films: DataFrame) -> DataFrame:
     return out.select("pair", "n", "mean_x", "mean_y", "var_x", "var_y", "cov_xy", "sd_x", "sd_y", "r")
 
 
-def grouped_average_rank(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Mean rank of ``value`` within each ``group`` (ties share their mean rank).
+def grouped_spearman(rows: DataFrame, group: str) -> DataFrame:
+    """Per ``group``: n and Spearman's rho between ``x`` and ``y`` (ties share their mean rank).
 
-    One global position over (group, value, _id) numbers every group's rows
-    consecutively; a group's first position is its offset, and a tied run's
-    (first + last) / 2 its mean rank.  A large group is spread over many
-    range partitions like any other run of rows.
+    Rows are first counted per pair of values, so ranking needs no sort of the
+    rows: a value's mean rank follows from the counts up to it.  A group is as
+    large as its number of different pairs, however many rows it has.
     """
-    pos = global_position(rows, [F.col(group).asc(), F.col(value).asc(), F.col("_id").asc()], "_pos")
-    start = pos.groupBy(group).agg(F.min("_pos").alias("_start"))
-    ties = pos.groupBy(group, value).agg(((F.min("_pos") + F.max("_pos")) / F.lit(2.0)).alias("_mid"))
-    return (
-        pos.join(ties, [group, value])
-        .join(start, group)
-        .withColumn(name, F.col("_mid") - F.col("_start") + F.lit(1.0))
-        .drop("_pos", "_mid", "_start")
+    cells = rows.groupBy(group, "x", "y").agg(F.count(F.lit(1)).alias("_n"))
+
+    def centred_rank(value: str) -> Column:
+        up_to, tied, all_rows = (
+            F.sum("_n").over(w)
+            for w in (Window.partitionBy(group).orderBy(value), Window.partitionBy(group, value), Window.partitionBy(group))
+        )
+        return (up_to - (tied - 1) / 2.0) - (all_rows + 1) / 2.0
+
+    n, x, y = F.col("_n"), F.col("_x"), F.col("_y")
+    ranked = cells.select(group, "_n", centred_rank("x").alias("_x"), centred_rank("y").alias("_y"))
+    return ranked.groupBy(group).agg(
+        F.sum(n).alias("n"), F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x)) * F.sqrt(F.sum(n * y * y))).alias("rho")
     )
 
 
 def genre_rating_correlation(films: DataFrame) -> DataFrame:
     """Per genre, Spearman's rho between IMDb rating and site rating.
 
-    A film enters each distinct genre it lists once; (genre, _id) is unique,
-    so it completes the total order the ranking needs.
+    A film enters each distinct genre it lists once.
     """
     x = F.col("rating.ratingImdb")
     y = F.col("rating.rating")
     rows = (
         films.filter(x.isNotNull() & (x != 0) & y.isNotNull() & (y != 0))
-        .select(
-            F.explode(F.array_distinct(F.col("data.genres.genre"))).alias("genre"),
-            "_id",
-            x.alias("x"),
-            y.alias("y"),
-        )
+        .select(F.explode(F.array_distinct(F.col("data.genres.genre"))).alias("genre"), x.alias("x"), y.alias("y"))
         .filter(F.col("genre").isNotNull())
     )
-    ax = grouped_average_rank(rows.select("_id", "genre", "x"), "genre", "x", "x_avg")
-    ay = grouped_average_rank(rows.select("_id", "genre", "y"), "genre", "y", "y_avg")
-    joined = ax.select("_id", "genre", "x_avg").join(ay.select("_id", "genre", "y_avg"), ["genre", "_id"])
-    return joined.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), pearson("x_avg", "y_avg").alias("rho"))
+    return grouped_spearman(rows, "genre")
 
 
 def _films(spark: SparkSession, tables_dir: str) -> DataFrame:

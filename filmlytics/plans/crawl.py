@@ -23,6 +23,7 @@ from filmlytics.functions.html import attribute, element_texts, first_element_te
 from filmlytics.operators.dedup import anti_join_loaded
 from filmlytics.operators.relational import filter_id_cap
 from filmlytics.schema import FILM_PAYLOAD, STAFF_ENTRY
+from filmlytics.session import ensure_checkpoint_dir
 from filmlytics.sources.tables import read_table
 
 API_KINDS = ("film", "staff")
@@ -258,18 +259,12 @@ def listed_films(entries: DataFrame) -> DataFrame:
     return first.select("film_id", "_at.page", "_at.position")
 
 
-def assemble_films(ids: DataFrame, payloads: DataFrame, reviews: DataFrame, persons: DataFrame) -> DataFrame:
+def assemble_films(ids: DataFrame, details: DataFrame) -> DataFrame:
     """Film documents: the payload is required, reviews and cast fall back to defaults.
 
-    All four inputs are keyed by ``film_id``; one inner and two left
-    equi-joins on that key put a document together.
+    ``details`` has one row per ``film_id``, as :func:`film_details` returns it.
     """
-    assembled = (
-        ids.select("film_id")
-        .join(payloads.filter(F.col("payload").isNotNull()).select("film_id", "payload"), "film_id")
-        .join(reviews, "film_id", "left")
-        .join(persons, "film_id", "left")
-    )
+    assembled = ids.select("film_id").join(details.filter(F.col("payload").isNotNull()), "film_id")
     review = F.struct(
         *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in REVIEW_CLASSES.values()],
         F.coalesce(F.col("reviewAllPositiveRatio"), F.lit("")).alias("reviewAllPositiveRatio"),
@@ -297,12 +292,12 @@ def film_details(responses: DataFrame) -> DataFrame:
     latest = _latest()
     reviews = F.struct(*review_values(F.col("body"), ok))
     persons = F.when(ok, staff_to_persons(F.col("body"), F.col("film_id"))).otherwise(F.array().cast(EMPTY_PERSONS))
-    payload = F.from_json(F.col("body"), FILM_PAYLOAD).dropFields("data.facts")
     kind = F.col("kind")
+    payload = F.from_json(F.when(ok & (kind == "film"), F.col("body")), FILM_PAYLOAD).dropFields("data.facts")
     parsed = rows.select(
         "film_id",
         F.when((kind == "film") & final, latest).alias("_film_at"),
-        F.struct(F.col("outcome"), F.when(ok, payload).alias("payload")).alias("_film"),
+        F.struct(F.col("outcome"), payload.alias("payload")).alias("_film"),
         F.when((kind == "reviews") & final, latest).alias("_reviews_at"),
         F.when(kind == "reviews", reviews).alias("_reviews"),
         F.when((kind == "staff") & final, latest).alias("_staff_at"),
@@ -343,20 +338,15 @@ def ingest_films(
     if existing is not None:
         stored = existing.select(F.col("data.filmId").alias("film_id"))
         listed = anti_join_loaded(listed, stored, "film_id")
-    details = film_details(responses)
-    return assemble_films(
-        listed,
-        details.select("film_id", "payload"),
-        details.select("film_id", *REVIEW_FIELDS),
-        details.select("film_id", "persons"),
-    )
+    return assemble_films(listed, film_details(responses))
 
 
 def ingest_audit(responses: DataFrame, films: DataFrame, max_id: int = MAX_FILM_ID) -> DataFrame:
     """What became of each listed film: already present, id too large, loaded, not found or failed."""
     listed = listed_films(listing_film_ids(responses))
     stored = films.select(F.col("data.filmId").alias("film_id")).distinct().withColumn("_stored", F.lit(True))
-    final = film_payloads(responses).select("film_id", F.col("outcome").alias("_final"))
+    finals = _final_rows(responses, "film").filter(F.col("film_id").isNotNull())
+    final = latest_per(finals, "film_id", ["outcome"]).withColumnRenamed("outcome", "_final")
     audited = listed.join(stored, "film_id", "left").join(final, "film_id", "left")
     outcome = (
         F.when(F.col("_stored"), "already_present")
@@ -373,11 +363,13 @@ def ingest_resume_point(responses: DataFrame, films: DataFrame) -> DataFrame:
 
     The first entry (in page, position order) whose film failed bounds the
     prefix; counts and the last done entry before it are plain aggregates,
-    so no global ordering of the entries is needed.
+    so no global ordering of the entries is needed.  The audited entries are
+    stored once in the shared folder, as both the stop and the counts read them.
     """
+    ensure_checkpoint_dir(responses.sparkSession)
     entries = listing_film_ids(responses).select("page", "position", "film_id")
     audit = ingest_audit(responses, films).select("film_id", "outcome")
-    marked = entries.join(audit, "film_id").withColumn("_at", F.struct("page", "position"))
+    marked = entries.join(audit, "film_id").select(F.struct("page", "position").alias("_at"), "outcome").checkpoint()
     stop = marked.filter(F.col("outcome") == "failed").agg(F.min("_at").alias("_stop")).scalar()
     before = F.col("_at") < stop
     done_prefix = F.when(stop.isNull(), F.lit(True)).otherwise(before)

@@ -78,7 +78,8 @@ def validate_dump_files(lines: DataFrame) -> DataFrame:
     ``bad_header`` (line 2 without one trailing comma is not an object with
     an integer count), ``missing_close`` (the last line is not ``]`` or an
     earlier line is), ``bad_line`` (a film line is not an object with an
-    integer ``data.filmId``), else ``ok``.  A header without a trailing comma
+    integer ``data.filmId``), else ``ok``.  Only flags and counts of the
+    lines are aggregated, never their text.  A header without a trailing comma
     is an empty dump: ok, no films, later lines ignored.
     """
     no = F.col("line_no")
@@ -86,28 +87,27 @@ def validate_dump_files(lines: DataFrame) -> DataFrame:
     body = strip_comma(line)
     per_file = lines.groupBy("file").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.when(no == 1, line)).alias("_l1"),
-        F.max(F.when(no == 2, line)).alias("_l2"),
-        F.max_by(line, no).alias("_last"),
+        F.max(F.when(no == 1, line == OPEN)).alias("_opened"),
+        F.max(F.when(no == 2, header_count(body))).alias("_count"),
+        F.max(F.when(no == 2, ~line.endswith(","))).alias("_empty"),
+        F.max_by(line == CLOSE, no).alias("_closed"),
         F.count(F.when(line == CLOSE, 1)).alias("_n_close"),
         F.count(F.when(no > 2, 1)).alias("_n_after_header"),
         F.count(F.when((no > 2) & film_id_of(body).isNull(), 1)).alias("_n_bad_after_header"),
     )
-    l2 = F.col("_l2")
-    count = header_count(strip_comma(l2))
-    empty = ~l2.endswith(",")
-    closed = (F.col("_last") == CLOSE) & (F.col("_n_close") == 1)
+    count, empty = F.col("_count"), F.col("_empty")
+    closed = F.col("_closed") & (F.col("_n_close") == 1)
     # When the dump is closed, the last line is "]" and counts as one bad film line.
     bad_films = F.col("_n_bad_after_header") - 1
     status = (
-        F.when(F.col("_l1").isNull() | (F.col("_l1") != OPEN), "bad_open")
-        .when(l2.isNull() | count.isNull(), "bad_header")
+        F.when(~F.coalesce("_opened", F.lit(False)), "bad_open")
+        .when(count.isNull(), "bad_header")
         .when(empty, "ok")
         .when(~closed, "missing_close")
         .when(bad_films > 0, "bad_line")
         .otherwise("ok")
     )
-    n_films = F.when(l2.isNotNull() & empty, F.lit(0)).otherwise(
+    n_films = F.when(empty, F.lit(0)).otherwise(
         F.greatest(F.col("_n_after_header") - 1, F.lit(0))
     ).cast("long")
     return per_file.select(

@@ -98,10 +98,25 @@ def test_unkeyed_windows_only_over_partition_sizes(spark, data_root, name):
         assert "_size" in groups[0], groups
 
 
-@pytest.mark.parametrize("name", ["critics_vs_audience", "imdb_vs_site_rating_points", "genre_rating_correlation", "films_by_country"])
+@pytest.mark.parametrize("name", ["critics_vs_audience", "imdb_vs_site_rating_points", "films_by_country"])
 def test_rankings_share_their_range_shuffle_without_checkpoints(spark, data_root, name):
     df = JOBS[name](spark, os.path.join(data_root, "sf0.01"))
     df.collect()
     plan = _plan(df)
     assert "ExistingRDD" not in plan
     assert "ReusedExchange" in plan
+
+
+def test_genre_correlation_sorts_no_films_globally(spark, data_root):
+    plan = _plan(JOBS["genre_rating_correlation"](spark, os.path.join(data_root, "sf0.01")))
+    assert "rangepartitioning" not in plan and "Join" not in plan
+
+
+def test_dump_validation_aggregates_no_text(spark, data_root):
+    plan = _plan(JOBS["validate_dump_files"](spark, os.path.join(data_root, "sf0.01")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_ingestion_reads_the_log_once_for_listings_and_once_for_details(spark, data_root):
+    plan = _plan(JOBS["ingest_films"](spark, os.path.join(data_root, "sf0.01")))
+    assert sum("FileScan parquet" in line and "body" in line for line in plan.splitlines()) == 2

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmlytics.operators.ranking import average_rank, global_position, ordinal_rank
 from filmlytics.operators.stats import covariance_moments, linear_fit, student_t_two_sided
-from filmlytics.plans.correlation import grouped_average_rank
+from filmlytics.plans.correlation import grouped_spearman
 
 
 def _rows(n: int, seed: int = 7):
@@ -58,15 +58,18 @@ def test_ordinal_and_average_ranks_match_pandas(spark):
     assert (merged["x_avg"] - merged["average"]).abs().max() < 1e-9
 
 
-def test_grouped_average_rank_matches_pandas(spark):
+def test_grouped_spearman_matches_pandas(spark):
     rng = random.Random(11)
-    rows = [(f"f{i}", rng.choice(["a", "a", "a", "b", "c"]), float(rng.randint(0, 9))) for i in range(400)]
-    df = spark.createDataFrame(rows, "_id string, genre string, x double")
-    got = grouped_average_rank(df, "genre", "x", "r").toPandas()
-    pdf = pd.DataFrame(rows, columns=["_id", "genre", "x"])
-    pdf["expected"] = pdf.groupby("genre")["x"].rank(method="average")
-    merged = got.merge(pdf, on="_id")
-    assert (merged["r"] - merged["expected"]).abs().max() < 1e-9
+    rows = [(rng.choice("aaabc"), float(rng.randint(0, 9)), float(rng.randint(0, 5))) for _ in range(400)]
+    rows += [("one", 1.0, 2.0), ("flat", 1.0, 2.0), ("flat", 1.0, 3.0)]
+    got = {r.genre: r for r in grouped_spearman(spark.createDataFrame(rows, "genre string, x double, y double"), "genre").collect()}
+    pdf = pd.DataFrame(rows, columns=["genre", "x", "y"])
+    for genre, group in pdf.groupby("genre"):
+        assert got[genre].n == len(group)
+        if genre in "abc":
+            assert got[genre].rho == pytest.approx(group["x"].rank().corr(group["y"].rank()), abs=1e-12)
+        else:
+            assert got[genre].rho is None
 
 
 def test_student_t_p_values():
