@@ -26,8 +26,11 @@ from filmlytics.operators.relational import (
     count_by_key,
     explode_dimension,
     filter_any_member,
+    filter_present,
     filter_title_contains,
+    filter_year_cutoff,
     mean_and_count,
+    project_nested,
     top_n_per_group,
     top_k,
     top_n_with_other,
@@ -56,7 +59,7 @@ def _with_year(films: DataFrame) -> DataFrame:
 def _rated(films: DataFrame) -> DataFrame:
     """Films with a site rating (0 means none) and a digit-only year."""
     return _with_year(
-        films.filter(F.col("rating.rating").isNotNull() & (F.col("rating.rating") != 0))
+        filter_present(films, "rating.rating", 0)
     ).filter(F.col("year").isNotNull())
 
 
@@ -64,7 +67,7 @@ def _rated(films: DataFrame) -> DataFrame:
 
 def country_counts(films: DataFrame) -> DataFrame:
     """(country, n_films): one count per listed country element, '' kept."""
-    countries = explode_dimension(films.select("data.countries.country"), "country", "country_name")
+    countries = explode_dimension(project_nested(films, "data.countries.country"), "country", "country_name")
     return count_by_key(countries.select(F.col("country_name").alias("country")), "country")
 
 
@@ -87,7 +90,7 @@ def top_countries(films: DataFrame, k: int = TOP_COUNTRIES_K) -> DataFrame:
 
 
 def _country_year_counts(films: DataFrame, max_year: int) -> DataFrame:
-    dated = _with_year(films).filter(F.col("year").isNotNull() & (F.col("year") <= max_year))
+    dated = filter_year_cutoff(_with_year(films), "year", max_year)
     entries = explode_dimension(
         dated.select("year", F.col("data.countries.country").alias("countries")),
         "countries",
@@ -120,14 +123,12 @@ def films_by_year(films: DataFrame) -> DataFrame:
 
 def films_by_age_limit(films: DataFrame, max_year: int = HISTORY_MAX_YEAR) -> DataFrame:
     """Yearly counts per age limit (0 is a real limit) for years up to ``max_year``."""
-    dated = _with_year(films.filter(F.col("data.ratingAgeLimits").isNotNull())).filter(
-        F.col("year").isNotNull() & (F.col("year") <= max_year)
-    )
+    dated = filter_year_cutoff(_with_year(filter_present(films, "data.ratingAgeLimits")), "year", max_year)
     return count_by_key(dated.select(F.col("data.ratingAgeLimits").alias("age_limit"), "year"), "age_limit", "year")
 
 
 def genre_counts(films: DataFrame) -> DataFrame:
-    genres = explode_dimension(films.select("data.genres.genre"), "genre", "genre_name")
+    genres = explode_dimension(project_nested(films, "data.genres.genre"), "genre", "genre_name")
     return count_by_key(genres.select(F.col("genre_name").alias("genre")), "genre")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from filmlytics.functions.values import parse_percent, round_coefficient
 from filmlytics.operators.dedup import effective_films
 from filmlytics.operators.ranking import average_rank, ordinal_rank
+from filmlytics.operators.relational import filter_present
 from filmlytics.operators.stats import (
     confidence_ellipse,
     covariance_moments,
@@ -51,7 +52,7 @@ def imdb_site_values(films: DataFrame) -> DataFrame:
     """(_id, film_id, x, y): IMDb rating and site rating, both present and non-zero."""
     x = F.col("rating.ratingImdb")
     y = F.col("rating.rating")
-    return films.filter(x.isNotNull() & (x != 0) & y.isNotNull() & (y != 0)).select(
+    return filter_present(filter_present(films, x, 0), y, 0).select(
         "_id", F.col("data.filmId").alias("film_id"), x.alias("x"), y.alias("y")
     )
 
@@ -156,7 +157,7 @@ def genre_rating_correlation(films: DataFrame) -> DataFrame:
     x = F.col("rating.ratingImdb")
     y = F.col("rating.rating")
     rows = (
-        films.filter(x.isNotNull() & (x != 0) & y.isNotNull() & (y != 0))
+        filter_present(filter_present(films, x, 0), y, 0)
         .select(F.explode(F.array_distinct(F.col("data.genres.genre"))).alias("genre"), x.alias("x"), y.alias("y"))
         .filter(F.col("genre").isNotNull())
     )

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from filmlytics.functions.html import attribute, element_texts, first_element_text, has_element, li_first_bold, open_tags
 from filmlytics.operators.dedup import anti_join_loaded
-from filmlytics.operators.relational import filter_id_cap
+from filmlytics.operators.relational import distinct_values, filter_id_cap
 from filmlytics.schema import FILM_PAYLOAD, STAFF_ENTRY
 from filmlytics.session import ensure_checkpoint_dir
 from filmlytics.sources.tables import read_table
@@ -344,7 +344,7 @@ def ingest_films(
 def ingest_audit(responses: DataFrame, films: DataFrame, max_id: int = MAX_FILM_ID) -> DataFrame:
     """What became of each listed film: already present, id too large, loaded, not found or failed."""
     listed = listed_films(listing_film_ids(responses))
-    stored = films.select(F.col("data.filmId").alias("film_id")).distinct().withColumn("_stored", F.lit(True))
+    stored = distinct_values(films.select(F.col("data.filmId").alias("film_id")), "film_id").withColumn("_stored", F.lit(True))
     finals = _final_rows(responses, "film").filter(F.col("film_id").isNotNull())
     final = latest_per(finals, "film_id", ["outcome"]).withColumnRenamed("outcome", "_final")
     audited = listed.join(stored, "film_id", "left").join(final, "film_id", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from filmlytics.functions.values import parse_year
 from filmlytics.operators.arima import auto_arima, fit_arima, forecast
 from filmlytics.operators.dedup import effective_films
-from filmlytics.operators.relational import count_by_key, explode_dimension
+from filmlytics.operators.relational import count_by_key, explode_dimension, filter_year_cutoff
 from filmlytics.session import ship_library
 from filmlytics.sources.tables import read_table
 
@@ -34,9 +34,8 @@ SERIES_KEY = "genre"
 
 def genre_year_history(films: DataFrame, max_year: int = HISTORY_MAX_YEAR) -> DataFrame:
     """(genre, year, n_films) for digit-only years up to ``max_year``."""
-    dated = films.select(parse_year("data.year").alias("year"), F.col("data.genres.genre").alias("gs")).filter(
-        F.col("year").isNotNull() & (F.col("year") <= max_year)
-    )
+    years = films.select(parse_year("data.year").alias("year"), F.col("data.genres.genre").alias("gs"))
+    dated = filter_year_cutoff(years, "year", max_year)
     return count_by_key(explode_dimension(dated, "gs", "genre").select("genre", "year"), "genre", "year")
 
 

@@ -28,8 +28,8 @@ from pyspark.sql.types import DataType, LongType, StructType
 from filmlytics.schema import FILM_DOCUMENT
 from filmlytics.sources.tables import override_types
 
-# Input bytes (as stored) per written dump file when the file count is not given.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Films per written dump file, on average: some 100 to 200 MB of JSON.
+FILMS_PER_FILE = 50_000
 
 OPEN = "["
 CLOSE = "]"
@@ -210,12 +210,6 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (from file sizes for scans)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
 def dump_lines_of(films: DataFrame, num_files: int) -> DataFrame:
     """The lines ``(shard, line_no, line)`` of ``num_files`` framed dump files.
 
@@ -258,15 +252,15 @@ def dump_lines_of(films: DataFrame, num_files: int) -> DataFrame:
 def write_film_dump(films: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write the collection as framed UTF-8 dump files, one per shard, under ``path``.
 
-    ``num_files`` defaults to one file per ``TARGET_FILE_BYTES`` of input, by
-    the optimizer's size estimate of ``films`` (no extra job).
+    ``num_files`` defaults to one file per ``FILMS_PER_FILE`` films, which are
+    counted first.
 
     Each shard's lines go to one task, in line order, and into the shard's
     own folder; NULL fields are written as ``null`` and non-ASCII text is
     written as is.
     """
     if num_files is None:
-        num_files = max(1, -(-estimated_bytes(films) // TARGET_FILE_BYTES))
+        num_files = max(1, -(-films.count() // FILMS_PER_FILE))
     lines = dump_lines_of(films, num_files)
     (
         lines.repartition(num_files, "shard")
