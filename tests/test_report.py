@@ -32,6 +32,6 @@ def test_report_filters_reach_the_scan(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "effective")
     films = write_effective_films(spark, read_table(spark, tables, "films"), out)
-    plan = money.film_profit(films, read_table(spark, tables, "rates"))._jdf.queryExecution().executedPlan().toString()
+    plan = money.profits(films, read_table(spark, tables, "rates"))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "effective" in line]
     assert scans and all("IsNotNull(budget.budget)" in line for line in scans)
