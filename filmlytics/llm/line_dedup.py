@@ -1,4 +1,4 @@
-"""Lines that repeat across documents, exactly or with one edit, keeping the first.
+"""Lines that repeat across documents, exactly or with a few edits, keeping the first.
 
 Two lines at most one edit apart, cut in two at the same place, agree in one
 part.  So every line is indexed by its head and its tail, once as the longer
@@ -8,6 +8,13 @@ has two lines, by a banded bit-parallel edit distance; where it has more, by
 cutting the part that may differ into eighths, again and again, until two
 lines are left or only one place for the edit.  Lines that agree in all but
 one place are one edit apart, so they link to one of them and never in pairs.
+
+Long lines are also close if few of their words differ, one in every
+``WORDS_PER_EDIT``.  An edit of a word changes at most ``RUN`` runs of ``RUN``
+words, so of the runs of a line in a fixed order, the first
+``RUN * edits + 1`` always hold one that a close line has among its own.
+Lines that share one are compared: first with a single line of their length,
+then in pairs, unless they are linked by then.
 """
 
 from __future__ import annotations
@@ -24,6 +31,10 @@ LEAST_CHARS = 20
 #: Values that the filter on candidate lines can take; it is sent to every task.
 FILTER_VALUES = 1 << 18
 PARTS = 8
+#: Words of a line for each word in which a close line may differ; shorter lines may differ in one character only.
+WORDS_PER_EDIT = 16
+#: Neighbouring words that are looked up together.
+RUN = 3
 
 
 def within_edits(x: Column, y: Column, most: int = 1) -> Column:
@@ -108,13 +119,65 @@ def close_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, links).union(compared.where(within_edits(F.col("x"), F.col("y"))).select("a", "b"))
 
 
+def word_edits(n_words: Column) -> Column:
+    """The words in which lines may differ, by the length of the shorter one."""
+    return F.floor(n_words / WORDS_PER_EDIT).cast("int")
+
+
+def with_runs(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``n_words`` and ``runs``, the runs of words by which a long line is found; null for other lines."""
+    split = lines.withColumn("_words", F.split("line", " ")).withColumn("n_words", F.size("_words"))
+    run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(RUN)])
+    runs = F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("n_words") - RUN), run)))
+    first = F.slice(runs, F.lit(1), RUN * word_edits(F.col("n_words")) + 1)
+    return split.withColumn("runs", F.when(F.col("n_words") >= WORDS_PER_EDIT, first)).drop("_words")
+
+
+def word_code(line: Column) -> Column:
+    """A character for every word, one of a million by its hash, so that edits of characters are edits of words."""
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
+
+
+def close_long_lines(docs: DataFrame, lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Links ``a, b`` that, with those ``known``, connect all long lines with few different words; ``lines`` has ``name, n_words, runs``."""
+    index = lines.select("name", "n_words", F.explode("runs").alias("run"))
+    ends = [f("name").alias(a) for f, a in ((F.min, "a"), (F.max, "b"))] + [f("n_words").alias(a) for f, a in ((F.min, "low"), (F.max, "high"))]
+    shared = stored(index.groupBy("run").agg(F.count("*").alias("n"), *ends).where("n > 1"))
+    two = shared.where((F.col("n") == 2) & (F.col("high") - F.col("low") <= word_edits(F.col("low")))).select("a", "b")
+    crowded, slot = shared.where("n > 2").select("run"), F.pmod("run", F.lit(FILTER_VALUES)).alias("slot")
+    index = index.withColumn("slot", slot).join(F.broadcast(crowded.select(slot).distinct()), "slot", "left_semi").drop("slot")
+    index = stored(index.join(crowded, "run", "left_semi"))
+    names = index.select("name").union(two.select("a")).union(two.select("b")).distinct()
+    found = occurrences(docs).join(names, "name", "left_semi")
+    codes = stored(found.select("name", word_code(F.col("line")).alias("code")).distinct())
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(codes.select(F.col("name").alias("a"), F.col("code").alias("x")), "a")
+        both = both.join(codes.select(F.col("name").alias("b"), F.col("code").alias("y")), "b")
+        most = word_edits(F.least(F.length("x"), F.length("y")))
+        return stored(both.where(F.call_function("levenshtein", "x", "y", most) >= 0).select("a", "b"))
+
+    one = index.groupBy("run", "n_words").agg(F.min("name").alias("a"))
+    near = verified(two.union(index.join(one, ["run", "n_words"]).where("a <> name").select("a", F.col("name").alias("b"))))
+    roots = connected_components(known.union(near)).withColumnRenamed("node", "name")
+    rooted = index.join(roots, "name", "left").select("run", "name", "n_words", F.coalesce("root", "name").alias("root"))
+    several = rooted.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("run")
+    left = stored(rooted.join(several, "run", "left_semi"))
+    x, y = (left.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "n_words", "root")]) for side in "xy")
+    apart = (F.col("root_x") != F.col("root_y")) & (F.col("n_words_y") - F.col("n_words_x") <= word_edits(F.col("n_words_x")))
+    ordered = F.struct("n_words_x", "name_x") < F.struct("n_words_y", "name_y")
+    pairs = x.join(y, "run").where(apart & ordered).select(F.col("name_x").alias("a"), F.col("name_y").alias("b"))
+    return near.union(verified(pairs))
+
+
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, removed, n_close`` of every document with a line that is no first occurrence, or has a close one.
 
     ``removed`` holds the numbers of its lines (from 0) that repeat an earlier
-    one, exactly or over a chain of single edits; earlier means in a smaller
+    one, exactly or over a chain of close lines; earlier means in a smaller
     ``doc_id`` or further up.  ``n_close`` counts its lines that some other
-    text is one edit away from.  Lines under ``LEAST_CHARS`` characters always
+    line is close to: one edit away or, if long, with few different words.  Lines under ``LEAST_CHARS`` characters always
     stay.  Rows without an id are left alone, and rows that share one count as
     one document.
     """
@@ -128,8 +191,10 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
             for low, high in ((F.lit(0), F.floor(n / 2).cast("int")), (F.floor(n / 2).cast("int") + 1, n))
         )
     }
-    lines = stored(found.withColumns(keys).groupBy("name", *keys).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
-    roots = connected_components(close_lines(docs, lines.select("name", F.array(*keys).alias("keys"))))
+    keyed = with_runs(found).withColumns(keys)
+    lines = stored(keyed.groupBy("name", *keys, "n_words", "runs").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+    links = stored(close_lines(docs, lines.select("name", F.array(*keys).alias("keys"))))
+    roots = connected_components(links.union(close_long_lines(docs, lines, links)))
     grouped = stored(
         lines.join(roots, lines["name"] == roots["node"], "left")
         .where("n > 1 or root is not null")

@@ -332,6 +332,29 @@ def test_reputation_shrinks_to_the_level_above(spark):
     assert 0 < found["new.bad.net"].share and found["new.bad.net"].bound < found["h1.bad.net"].bound
 
 
+def test_long_lines_with_few_changed_words_match_all_pairs(spark):
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(60)]
+    base = [[rng.choice(vocabulary) for _ in range(n)] for n in (16, 20, 33, 50, 70, 120)]
+    common = [rng.choice(vocabulary) for _ in range(30)]
+
+    def edited(words, times):
+        words = list(words)
+        for _ in range(times):
+            i = rng.randrange(len(words))
+            words[i : i + 1] = rng.choice([[], [rng.choice(vocabulary)], [words[i], "new"]])
+        return " ".join(words)
+
+    lines = [edited(words, rng.randint(0, len(words) // 10)) for words in base for _ in range(12)]
+    # Different lines around one common passage crowd its runs of words and are no copies.
+    lines += [" ".join([*rng.choices(vocabulary, k=20), *common, *rng.choices(vocabulary, k=20)]) for _ in range(20)]
+    close = lambda a, b: (abs(len(a) - len(b)) <= 1 and edits(a, b) <= 1) or edits(a.split(), b.split()) <= min(len(a.split()), len(b.split())) // 16
+    root = components(sorted(set(lines)), close)
+    removed = {r.doc_id for r in line_dedup.find_repeated_lines(frame(spark, lines)).collect() if r.removed}
+    left = [root[line] for i, line in enumerate(lines) if i not in removed]
+    assert sorted(left) == sorted(set(root.values())) and len(left) < len(set(lines))
+
+
 def test_languages_of_pages(spark):
     speech = {"en": "the cat and the dog went with this to that", "de": "der hund und die katze ist nicht mit dem weg", "fr": "le chien est dans la rue avec une femme qui"}
     rng = random.Random(11)
