@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from filmlytics.llm.common import connected_components, stored, table, texts
 
-#: Shorter lines may repeat without being copies of each other.
+#: Shorter lines are copies only if they are equal: one edit can turn them into something else.
 LEAST_CHARS = 20
 #: Values that the filter on candidate lines can take; it is sent to every task.
 FILTER_VALUES = 1 << 18
@@ -70,9 +70,9 @@ def line_key(line: Column, size: Column, low: Column, high: Column) -> Column:
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, line, name``: every line that is long enough, with its number and a hash that names it."""
+    """``doc_id, at, line, name``: every line that is not blank, with its number and a hash that names it."""
     lines = texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= LEAST_CHARS).withColumn("name", F.xxhash64("line"))
+    return lines.where(F.trim("line", F.lit(" \t\r\v\f")) != "").withColumn("name", F.xxhash64("line"))
 
 
 def close_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -128,9 +128,10 @@ def with_runs(lines: DataFrame) -> DataFrame:
     """``lines`` with ``n_words`` and ``runs``, the runs of words by which a long line is found; null for other lines."""
     split = lines.withColumn("_words", F.split("line", " ")).withColumn("n_words", F.size("_words"))
     run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(RUN)])
+    long = (F.col("n_words") >= WORDS_PER_EDIT) & (F.length("line") >= LEAST_CHARS)
     runs = F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("n_words") - RUN), run)))
     first = F.slice(runs, F.lit(1), RUN * word_edits(F.col("n_words")) + 1)
-    return split.withColumn("runs", F.when(F.col("n_words") >= WORDS_PER_EDIT, first)).drop("_words")
+    return split.withColumn("runs", F.when(long, first)).drop("_words")
 
 
 def word_code(line: Column) -> Column:
@@ -177,14 +178,14 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     ``removed`` holds the numbers of its lines (from 0) that repeat an earlier
     one, exactly or over a chain of close lines; earlier means in a smaller
     ``doc_id`` or further up.  ``n_close`` counts its lines that some other
-    line is close to: one edit away or, if long, with few different words.  Lines under ``LEAST_CHARS`` characters always
-    stay.  Rows without an id are left alone, and rows that share one count as
+    line is close to: one edit away or, if long, with few different words.  Lines under ``LEAST_CHARS`` characters repeat
+    only exactly, and blank lines, which set paragraphs apart, always stay.  Rows without an id are left alone, and rows that share one count as
     one document.
     """
     found = occurrences(docs.where("doc_id is not null"))
     size = F.length("line")
     keys = {
-        f"k{i}": line_key(F.col("line"), n, low, high)
+        f"k{i}": F.when(size >= LEAST_CHARS, line_key(F.col("line"), n, low, high))
         for i, (n, low, high) in enumerate(
             (n, low, high)
             for n in (size, size - 1)
@@ -193,7 +194,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     }
     keyed = with_runs(found).withColumns(keys)
     lines = stored(keyed.groupBy("name", *keys, "n_words", "runs").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
-    links = stored(close_lines(docs, lines.select("name", F.array(*keys).alias("keys"))))
+    links = stored(close_lines(docs, lines.where("k0 is not null").select("name", F.array(*keys).alias("keys"))))
     roots = connected_components(links.union(close_long_lines(docs, lines, links)))
     grouped = stored(
         lines.join(roots, lines["name"] == roots["node"], "left")

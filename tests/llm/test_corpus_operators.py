@@ -255,9 +255,10 @@ def test_repeated_lines_match_all_pairs(spark):
         return line
 
     texts = ["\n".join(edited(rng.choice(base), rng.choice((0, 0, 1, 1, 2))) for _ in range(rng.randint(1, 8))) for _ in range(60)] + ODD[:5]
-    lines = [(i, at, line) for i, t in enumerate(texts) for at, line in enumerate((t or "").split("\n")) if len(line) >= 20]
+    texts += ["short one\n\nshort one", "short one\n\nshort two"]
+    lines = [(i, at, line) for i, t in enumerate(texts) for at, line in enumerate((t or "").split("\n")) if line.strip()]
     names = sorted({line for _, _, line in lines})
-    root = components(names, lambda a, b: edits(a, b) <= 1)
+    root = components(names, lambda a, b: min(len(a), len(b)) >= 20 and edits(a, b) <= 1)
     seen, expected = set(), {}
     kept = {}
     for i, _, line in lines:
