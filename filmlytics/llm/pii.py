@@ -4,7 +4,8 @@ Addresses, card and phone numbers are found by pattern.  Words near them can
 reveal them just as well once the pattern itself is masked.  How strongly is
 estimated from the corpus: the pointwise mutual information of a word and a
 protected value, as a share of all the information in the value.  Words above
-one threshold are generalised to a placeholder, above a higher one removed.
+one threshold are generalised to a placeholder, above a higher one removed,
+wherever they stand in a text that holds the value.
 """
 
 from __future__ import annotations
@@ -76,32 +77,38 @@ def protected(text: str) -> list[tuple[str, int, int]]:
 
 
 def surroundings(text: str, spans: list[tuple[str, int, int]], reach: int = REACH) -> list[dict]:
-    """The words near each protected value: the value, the word, its place, and a digest of the words beside the value."""
+    """The words near each protected value: the value, the word, and a digest of the words beside the value."""
     out, taken = [], [(s, e) for _, s, e in spans]
     for _, start, end in spans:
         before = [*_TERM.finditer(text, max(0, start - 40 * reach), start)][-reach:]
         after = [m for m, _ in zip(_TERM.finditer(text, end), range(reach)) if m.start() < end + 40 * reach]
         near = [m for m in before + after if not any(s < m.end() and m.start() < e for s, e in taken)]
         beside = " ".join(m[0] for m in near)
-        out += [{"value": text[start:end], "term": m[0].lower(), "beside": hash_of(beside), "start": m.start(), "end": m.end()} for m in near]
+        out += [{"value": text[start:end], "term": m[0].lower(), "beside": hash_of(beside)} for m in near]
     return out
 
 
+def places(text: str, spans: list[dict], kinds: dict[str, str]) -> list[dict]:
+    """Every place of the words in ``kinds``, outside the protected values in ``spans``."""
+    words = [m for m in _TERM.finditer(text) if m[0].lower() in kinds]
+    free = [m for m in words if not any(s["start"] < m.end() and m.start() < s["end"] for s in spans)]
+    return [{"kind": kinds[m[0].lower()], "start": m.start(), "end": m.end()} for m in free]
+
+
 def hash_of(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
 
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
-NEAR = "array<struct<value:string,term:string,beside:long,start:int,end:int>>"
+SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
+NEAR = "array<struct<value:string,term:string,beside:long>>"
 
 
 def find_protected(docs: DataFrame) -> DataFrame:
-    """``doc_id, row, spans, near`` of every row; ``row`` tells repeated ids apart."""
+    """``doc_id, row, spans, near, text`` of every row, the text only if it has spans; ``row`` tells repeated ids apart."""
     ship_library(docs.sparkSession)
-    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(
-        pa.struct([("value", pa.string()), ("term", pa.string()), ("beside", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-    )
+    span = pa.list_(pa.struct(SPAN_FIELDS))
+    near = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string()), ("beside", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,10 +116,11 @@ def find_protected(docs: DataFrame) -> DataFrame:
             columns = [
                 pa.array([[{"kind": k, "start": s, "end": e} for k, s, e in spans] for _, spans in found], span),
                 pa.array([surroundings(text, spans) if spans else [] for text, spans in found], near),
+                pa.array([text if spans else None for text, spans in found], pa.string()),
             ]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "spans", "near"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "spans", "near", "text"])
 
-    return texts(docs).mapInArrow(run, f"doc_id long, spans {SPAN}, near {NEAR}").withColumn("row", F.monotonically_increasing_id())
+    return texts(docs).mapInArrow(run, f"doc_id long, spans {SPAN}, near {NEAR}, text string").withColumn("row", F.monotonically_increasing_id())
 
 
 def term_documents(docs: DataFrame) -> DataFrame:
@@ -154,15 +162,24 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, found`` for every row: ``kind, start, end`` (characters, end exclusive) of all that should go.
 
     Kinds are those found by pattern, and ``generalise`` and ``remove`` for
-    words that reveal a protected value beside them.  Missing texts count as
+    words that reveal a protected value in the same text.  Missing texts count as
     empty, repeated rows stay repeated, and other columns are ignored.
     """
     found = stored(find_protected(docs))
     terms = revealing_terms(docs, found)
-    near = found.select("row", F.explode("near").alias("x")).select("row", "x.*")
+    value = lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])
+    values = found.select("row", F.explode(F.array_distinct(F.transform("spans", value))).alias("value"))
     kind = F.when(F.max("share") >= REMOVE, "remove").otherwise("generalise").alias("kind")
-    more = near.join(terms, ["value", "term"]).groupBy("row", "start", "end").agg(kind)
-    more = more.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
+    known = values.join(terms, "value").groupBy("row", "term").agg(kind)
+    known = known.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch[name].to_pylist() for name in ("text", "spans", "kinds")))
+            more = pa.array([places(text, spans, dict(kinds)) for text, spans, kinds in rows], pa.list_(pa.struct(SPAN_FIELDS)))
+            yield pa.RecordBatch.from_arrays([batch["row"], more], ["row", "more"])
+
+    more = found.join(known, "row").select("row", "text", "spans", "kinds").mapInArrow(run, f"row long, more {SPAN}")
     joined = found.select("row", "doc_id", "spans").join(more, "row", "left")
     return joined.select("doc_id", F.concat("spans", F.coalesce("more", F.array().cast(SPAN))).alias("found"))
 

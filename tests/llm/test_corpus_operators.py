@@ -226,6 +226,14 @@ def test_revealing_words_are_found_and_masked(spark):
     assert all("zorblax" not in t and "z@example" not in t for t in clean.values()) and clean[20] == texts[20]
 
 
+def test_revealing_words_are_masked_in_the_whole_text(spark):
+    rng = random.Random(13)
+    # An invented person who is named again far from the address.
+    texts = [f"{prose(rng, 5)} zorblax writes as z@example.com {prose(rng, 100)} Zorblax {prose(rng, 3)}" for _ in range(8)]
+    clean = pii.sanitised_documents(frame(spark, texts + [prose(rng, 20) for _ in range(60)])).collect()
+    assert len(clean) == 68 and all("zorblax" not in r.text.lower() for r in clean)
+
+
 def edits(a, b):
     row = [*range(len(b) + 1)]
     for i, x in enumerate(a, 1):
