@@ -1,27 +1,33 @@
-"""Film documents arriving in micro-batches: landing, counting, loading.
+"""Film documents arriving in micro-batches: counting and loading.
 
 The arrival stream ``(arrival_id, batch_id, arrived_at, payload)`` is read
-with Structured Streaming.  Each micro-batch parses the payloads and appends
-the good ones to a landing table through Spark's file sink, whose commit log
-in the checkpoint makes every batch land exactly once: a restarted query
-resumes after the last committed batch, and a replayed batch is not written
-twice.
-
-Whole batches may be delivered again verbatim (same ``arrival_id``) and one
-film may arrive several times; the readers of the landing table therefore
-count each ``arrival_id`` once and each film by its first arrival.
+with Structured Streaming.  What was seen of each film is kept as keyed state
+in the query's checkpoint, so every run reads only what arrived since the last
+one, and neither the collection nor earlier arrivals are read again.  Results
+go through Spark's file sink, whose log in the checkpoint makes every batch
+count exactly once: a restarted query resumes after the last committed batch.
+
+Whole batches may be delivered again verbatim (same ``arrival_id``), one film
+may arrive several times, and an earlier arrival may come late.
+
+The state is partitioned by the number of shuffle partitions of a checkpoint's
+first run, so set that for the films to come.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from filmlytics.operators.dedup import dedup_first_wins, effective_films
-from filmlytics.schema import FILM_ARRIVALS, FILM_DOCUMENT
-from filmlytics.session import is_file, new_run_dir
+from filmlytics.schema import FILM_ARRIVALS, FILM_DOCUMENT, FILMS
+from filmlytics.session import is_file, new_run_dir, ship_library
 from filmlytics.sources.dump import is_object
-from filmlytics.sources.store import load_films, read_store
+from filmlytics.sources.store import new_store_ids
 from filmlytics.sources.tables import read_table, table_path
 
 
@@ -50,65 +56,105 @@ def parse_arrivals(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def land_arrivals(arrivals_stream: DataFrame, landing_path: str, checkpoint_path: str):
-    """Start the landing query: parsed good arrivals appended to ``landing_path``.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    The query runs until the source has nothing new (``availableNow``) and
-    returns the finished ``StreamingQuery``.  Running it again with the same
-    checkpoint picks up only what arrived since.
-    """
-    query = (
-        parse_arrivals(arrivals_stream)
-        .writeStream.format("parquet")
-        .option("path", landing_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+
+class CountryChanges(StatefulProcessor):
+    """Keeps the countries of each film's first arrival; says what to add to their counts, or to take back."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", "arrival_id long, countries array<string>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        earliest = min(rows, key=lambda r: r.arrival_id)
+        known = self.first.get() if self.first.exists() else None
+        if known is None or earliest.arrival_id < known[0]:
+            self.first.update((earliest.arrival_id, earliest.countries))
+            for countries, change in ((known[1] if known else None, -1), (earliest.countries, 1)):
+                yield from (Row(country=c, change=change) for c in countries or () if c is not None)
+
+    def close(self) -> None:
+        pass
+
+
+class UnseenFilms(StatefulProcessor):
+    """Passes on the first arrival of each film that is neither stored nor passed on yet."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        if not self.seen.exists():
+            self.seen.update((True,))
+            yield Row(payload=min(rows, key=lambda r: r.arrival_id).payload)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
+        self.seen.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
+def good_arrivals(arrivals: DataFrame) -> DataFrame:
+    """``film_id, arrival_id, payload, countries`` of the arrivals that :func:`parse_arrivals` accepts."""
+    data = F.from_json("payload", "data struct<filmId: bigint, countries: array<struct<country: string>>>")["data"]
+    return arrivals.filter(is_object(F.col("payload"))).select(
+        data["filmId"].alias("film_id"), "arrival_id", "payload", data["countries"]["country"].alias("countries")
+    ).filter("film_id is not null")
+
+
+def run_to_end(results: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
+    """Append what a stream gives to ``path`` until its source has nothing new."""
+    spark = results.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        writer = results.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint_path)
+        query = writer.outputMode("append").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return query
 
 
-def first_arrivals(landed: DataFrame) -> DataFrame:
-    """Each film once, by its smallest ``arrival_id``; verbatim repeats collapse."""
-    return dedup_first_wins(landed, F.col("data.filmId"), [F.col("arrival_id").asc()])
+def land_country_changes(arrivals_stream: DataFrame, path: str, checkpoint_path: str) -> StreamingQuery:
+    """Append ``country, change`` to ``path`` for what arrived since the last run.
 
+    Summed up, the changes count the countries of each film's first arrival,
+    by ``arrival_id``: one that comes late takes back what a later one added.
+    """
+    ship_library(arrivals_stream.sparkSession)
+    films = good_arrivals(arrivals_stream).select("film_id", "arrival_id", "countries").groupBy("film_id")
+    return run_to_end(films.transformWithState(CountryChanges(), "country string, change long", "Append", "None"), path, checkpoint_path)
 
-def film_counts_by_country(landed: DataFrame) -> DataFrame:
-    """Per country (text as stored, '' kept): elements over first arrivals."""
-    firsts = first_arrivals(landed.select("arrival_id", "data"))
-    countries = firsts.select(F.explode(F.col("data.countries.country")).alias("country")).filter(
-        F.col("country").isNotNull()
-    )
-    return countries.groupBy("country").agg(F.count(F.lit(1)).alias("n_films"))
-
-
-def incremental_ingest(
-    spark: SparkSession,
-    arrivals_stream: DataFrame,
-    store_path: str,
-    landing_path: str,
-    checkpoint_path: str,
-    also_stored: DataFrame | None = None,
-) -> None:
-    """Land what arrived since the last run, then append unseen films to the store.
-
-    The store is the state: films already stored (or in ``also_stored``)
-    are skipped, and each film enters by its first good arrival, so a
-    replayed or restarted run adds no duplicates.
+
+def film_counts_by_country(changes: DataFrame) -> DataFrame:
+    """Per country (text as stored, '' kept): the elements that name it in films' first arrivals."""
+    return changes.groupBy("country").agg(F.sum("change").alias("n_films")).filter("n_films > 0")
+
+
+def incremental_ingest(arrivals_stream: DataFrame, path: str, checkpoint_path: str, stored: DataFrame | None = None) -> StreamingQuery:
+    """Append the films that arrived since the last run, and were never seen before, to the collection at ``path``.
+
+    ``stored`` is another collection whose films count as seen; it is read
+    once, when the checkpoint is new.  Of several arrivals in one batch the
+    first by ``arrival_id`` is taken, and a film that was loaded stays as it
+    is.  Only this function may write to ``path``, as its readers go by the
+    stream's log.
     """
-    land_arrivals(arrivals_stream, landing_path, checkpoint_path)
-    landed = spark.read.parquet(landing_path)
-    docs = landed.select("arrival_id", *[f.name for f in FILM_DOCUMENT.fields])
-    load_films(spark, docs, store_path, [F.col("arrival_id").asc()], also_stored)
+    ship_library(arrivals_stream.sparkSession)
+    films = good_arrivals(arrivals_stream).select("film_id", "arrival_id", "payload").groupBy("film_id")
+    seen = stored and stored.select(F.col("data.filmId").alias("film_id")).filter("film_id is not null").groupBy("film_id")
+    unseen = films.transformWithState(UnseenFilms(), "payload string", "Append", "None", seen)
+    documents = unseen.select(F.from_json("payload", FILM_DOCUMENT).alias("doc")).select("doc.*")
+    return run_to_end(new_store_ids(documents).select(*FILMS.names), path, checkpoint_path)
 
 
 def stream_film_counts_by_country(spark: SparkSession, arrivals_path: str, work_dir: str) -> DataFrame:
-    """Run the landing stream over ``arrivals_path`` and count films per country."""
-    landing = f"{work_dir}/landing"
-    land_arrivals(read_arrivals_stream(spark, arrivals_path), landing, f"{work_dir}/checkpoint")
-    return film_counts_by_country(spark.read.parquet(landing))
+    """Bring the counts in ``work_dir`` up to date with ``arrivals_path`` and return them."""
+    land_country_changes(read_arrivals_stream(spark, arrivals_path), f"{work_dir}/changes", f"{work_dir}/checkpoint")
+    return film_counts_by_country(spark.read.schema("country string, change long").parquet(f"{work_dir}/changes"))
 
 
 def stream_film_counts_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,17 +163,13 @@ def stream_film_counts_by_country_job(spark: SparkSession, tables_dir: str) -> D
     )
 
 
-
 def ingest_arrivals(spark: SparkSession, arrivals_path: str, films: DataFrame, work_dir: str) -> DataFrame:
-    """Append arriving films not yet in ``films`` to a new store; return what was added."""
-    store = f"{work_dir}/store"
-    incremental_ingest(
-        spark, read_arrivals_stream(spark, arrivals_path), store, f"{work_dir}/landing", f"{work_dir}/checkpoint", films
+    """Collect arriving films that are not in ``films`` under ``work_dir``; return all that were added so far."""
+    added = f"{work_dir}/added"
+    incremental_ingest(read_arrivals_stream(spark, arrivals_path), added, f"{work_dir}/checkpoint", films)
+    return spark.read.schema(FILMS).parquet(added).select(
+        F.col("data.filmId").alias("film_id"), F.col("data.nameRu").alias("name"), F.col("data.year").alias("year")
     )
-    stored = read_store(spark, store)
-    if stored is None:
-        return spark.createDataFrame([], "film_id bigint, name string, year string")
-    return stored.select(F.col("data.filmId").alias("film_id"), F.col("data.nameRu").alias("name"), F.col("data.year").alias("year"))
 
 
 def refresh_stored_films(films: DataFrame, arrivals: DataFrame, out_dir: str) -> DataFrame:

@@ -7,16 +7,19 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from filmlytics.operators.dedup import dedup_first_wins
 from filmlytics.plans.reference_sql import reference_sql
 from filmlytics.sources.store import load_films, read_store
 from filmlytics.sources.tables import read_table
 from filmlytics.streaming.arrivals import (
     film_counts_by_country,
+    good_arrivals,
     incremental_ingest,
-    land_arrivals,
+    land_country_changes,
     read_arrivals_stream,
+    stream_film_counts_by_country,
 )
-from tests.compare import duck, rows_of_spark
+from tests.compare import duck, rows_of_spark, rows_of_sql
 
 
 def _split_arrivals(spark, tables: str, folder: str) -> tuple[str, str]:
@@ -28,59 +31,60 @@ def _split_arrivals(spark, tables: str, folder: str) -> tuple[str, str]:
     return first, second
 
 
-def test_counts_survive_restarts_and_replays(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    staged = os.path.join(work, "staged")
-    first, second = _split_arrivals(spark, tables, staged)
-    incoming = os.path.join(work, "incoming")
-    os.makedirs(incoming)
-    landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
-
-    # first run sees only the arrivals with even ids
-    for f in os.listdir(first):
+def _deliver(folder: str, incoming: str, tag: str) -> None:
+    os.makedirs(incoming, exist_ok=True)
+    for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            os.link(os.path.join(first, f), os.path.join(incoming, "a-" + f))
-    land_arrivals(read_arrivals_stream(spark, incoming), landing, checkpoint)
-    after_first = spark.read.parquet(landing).count()
-    assert after_first > 0
-
-    # a restart with nothing new adds nothing
-    land_arrivals(read_arrivals_stream(spark, incoming), landing, checkpoint)
-    assert spark.read.parquet(landing).count() == after_first
-
-    # the odd ids arrive later; the restarted query picks up only them
-    for f in os.listdir(second):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(second, f), os.path.join(incoming, "b-" + f))
-    land_arrivals(read_arrivals_stream(spark, incoming), landing, checkpoint)
-
-    got = rows_of_spark(film_counts_by_country(spark.read.parquet(landing)))
-    expected = sorted(
-        (tuple(float(x) if isinstance(x, int) else x for x in r) for r in duck(tables).sql(reference_sql("stream_film_counts_by_country")).fetchall()),
-        key=repr,
-    )
-    assert got == expected
+            os.link(os.path.join(folder, f), os.path.join(incoming, f"{tag}-{f}"))
+
+
+def _recount(spark, arrivals):
+    """The counts from scratch: each film by its smallest arrival id."""
+    first = dedup_first_wins(good_arrivals(arrivals), "film_id", ["arrival_id"])
+    return rows_of_spark(first.select(F.explode("countries").alias("country")).filter("country is not null").groupBy("country").count())
+
+
+def test_counts_equal_a_recount_after_every_run(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        tables, work = os.path.join(data_root, name), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        first, second = _split_arrivals(spark, tables, os.path.join(work, "staged"))
+        incoming, known = os.path.join(work, "incoming"), None
+        # Odd ids come after all even ones, so earlier arrivals come late; then everything is delivered again.
+        for tag, folder in (("a", first), ("b", second), ("c", first), ("d", second)):
+            _deliver(folder, incoming, tag)
+            got = rows_of_spark(stream_film_counts_by_country(spark, incoming, work))
+            assert got == _recount(spark, spark.read.parquet(incoming))
+            if tag in "cd":
+                assert got == known
+            known = got
+        _, expected = rows_of_sql(duck(tables), reference_sql("stream_film_counts_by_country"))
+        assert known == expected
+        changes = os.path.join(work, "one-by-one")
+        query = land_country_changes(read_arrivals_stream(spark, incoming, max_files_per_trigger=1), changes, changes + "-log")
+        assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
+        assert rows_of_spark(film_counts_by_country(spark.read.parquet(changes))) == expected
+
+
+def test_a_second_run_reads_only_what_is_new(spark, data_root):
+    tables, work = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = _split_arrivals(spark, tables, os.path.join(work, "staged"))
+    incoming, added = os.path.join(work, "incoming"), os.path.join(work, "added")
+    films = read_table(spark, tables, "films")
+    ids = lambda df: [r[0] for r in df.select("data.filmId").collect()]
 
+    def run(stored):
+        query = incremental_ingest(read_arrivals_stream(spark, incoming), added, os.path.join(work, "checkpoint"), stored)
+        return sum(p["numInputRows"] for p in query.recentProgress), ids(spark.read.parquet(added))
 
-def test_incremental_ingest_is_idempotent(spark, data_root):
-    tables = os.path.join(data_root, "odd")
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store = os.path.join(work, "store")
-    arrivals_path = os.path.join(tables, "film_arrivals.parquet")
-    for _ in range(2):
-        incremental_ingest(
-            spark,
-            read_arrivals_stream(spark, arrivals_path),
-            store,
-            os.path.join(work, "landing"),
-            os.path.join(work, "checkpoint"),
-        )
-    stored = read_store(spark, store)
-    ids = [r[0] for r in stored.select("data.filmId").collect()]
-    assert len(ids) == len(set(ids))
-    good = spark.read.parquet(os.path.join(work, "landing")).select("data.filmId").distinct().count()
-    assert len(ids) == good
+    _deliver(first, incoming, "a")
+    read, loaded = run(films)
+    assert read == spark.read.parquet(first).count() and loaded
+    assert run(films) == (0, loaded)
+    _deliver(second, incoming, "b")
+    read, loaded_then = run(films)
+    assert read == spark.read.parquet(second).count()
+    good = {r[0] for r in good_arrivals(spark.read.parquet(incoming)).select("film_id").collect()}
+    assert len(loaded_then) == len(set(loaded_then)) and set(loaded_then) == good - set(ids(films)) and set(loaded) < set(loaded_then)
 
 
 def test_load_films_skips_stored_ids_and_keeps_first(spark):
@@ -126,37 +130,3 @@ def test_restore_dump_is_idempotent_and_first_wins(spark):
     restore_dump(spark, lines, store)
     stored = {r["filmId"]: r["nameRu"] for r in read_store(spark, store).select("data.*").collect()}
     assert stored == {1: "первая", 3: "y"}
-
-
-def test_ingest_arrivals_skips_stored_films(spark, data_root):
-    from filmlytics.streaming.arrivals import ingest_arrivals
-
-    tables = os.path.join(data_root, "sf0.01")
-    films = read_table(spark, tables, "films")
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    added = {r["film_id"] for r in ingest_arrivals(spark, os.path.join(tables, "film_arrivals.parquet"), films, work).collect()}
-    stored = {r[0] for r in films.select("data.filmId").collect()}
-    assert added and not (added & stored)
-    good_ids = {r[0] for r in spark.read.parquet(os.path.join(work, "landing")).select("data.filmId").collect()}
-    assert added == good_ids - stored
-
-
-def test_counts_over_many_micro_batches(spark, data_root):
-    tables = os.path.join(data_root, "odd")
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first, second = _split_arrivals(spark, tables, os.path.join(work, "staged"))
-    incoming = os.path.join(work, "incoming")
-    os.makedirs(incoming)
-    for tag, folder in (("a-", first), ("b-", second)):
-        for f in os.listdir(folder):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(folder, f), os.path.join(incoming, tag + f))
-    landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
-    query = land_arrivals(read_arrivals_stream(spark, incoming, max_files_per_trigger=1), landing, checkpoint)
-    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 2
-    got = rows_of_spark(film_counts_by_country(spark.read.parquet(landing)))
-    expected = sorted(
-        (tuple(float(x) if isinstance(x, int) else x for x in r) for r in duck(tables).sql(reference_sql("stream_film_counts_by_country")).fetchall()),
-        key=repr,
-    )
-    assert got == expected
