@@ -37,8 +37,8 @@ FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)
 LEVELS = (1, 2, 4)
 #: Rows of bits for each different term of the longest document in a block, and the most rows of a signature.
 ROWS_PER_TERM, MOST_ROWS = 8, 1 << 20
-#: Documents in a block, and bits in its signature; blocks of long documents hold fewer of them.
-BLOCK_DOCS, BLOCK_BITS = 512, 1 << 22
+#: Documents in a block, bits in its signature and different terms summed over its documents; the first to be reached ends it.
+BLOCK_DOCS, BLOCK_BITS, BLOCK_TERMS = 512, 1 << 22, 1 << 16
 #: Characters of queries that are searched for together.
 QUERY_CHARS = 1 << 18
 
@@ -113,12 +113,13 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
                     found = Counter(words)
                     n_rows = min(MOST_ROWS, 1 << (ROWS_PER_TERM * len(found) - 1).bit_length())
                     waiting[n_rows].append((doc_id, len(words), found))
-                    if len(waiting[n_rows]) >= min(BLOCK_DOCS, max(8, BLOCK_BITS // n_rows)):
+                    if len(waiting[n_rows]) >= min(BLOCK_DOCS, max(8, BLOCK_BITS // n_rows), 2 * ROWS_PER_TERM * BLOCK_TERMS // n_rows):
                         yield written(n_rows)
         yield from map(written, [*waiting])
 
     # Small row groups, as readers hold a whole one at a time.
-    texts(docs).mapInArrow(run, INDEX).write.option("parquet.block.size", 1 << 24).parquet(path)
+    small = {"parquet.block.size": 1 << 22, "parquet.page.size.row.check.min": 1}
+    texts(docs).mapInArrow(run, INDEX).write.options(**small).parquet(path)
     return docs.sparkSession.read.schema(INDEX).parquet(path)
 
 
@@ -126,16 +127,15 @@ class Queries:
     """Weighted queries, and the search of one block after the other for their best documents."""
 
     def __init__(self, rows: list[tuple[int, dict[str, int]]], df: dict[str, int], n_docs: int, n_terms: int, most: int) -> None:
-        self.words = list(df)
-        place = {word: i for i, word in enumerate(self.words)}
-        self.weights = [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for n in df.values()]
+        self.place = {word: i for i, word in enumerate(df)}
+        self.weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for n in df.values()], np.int64)
         self.n_docs, self.n_terms, self.most = n_docs, n_terms, most
-        self.hashes = hashes_of(self.words)
+        self.hashes = hashes_of([*df])
         self.queries = []
         for key, counts in rows:
-            at = np.array([place[t] for t in counts if t in place], np.int64)
-            factor = np.array([n * self.weights[place[t]] for t, n in counts.items() if t in place], np.float64)
-            self.queries.append((key, at, factor, [(self.words[i], counts[self.words[i]]) for i in at]))
+            held = [(self.place[t], n) for t, n in counts.items() if t in self.place]
+            at = np.array([i for i, _ in held], np.int64)
+            self.queries.append((key, at, np.array([n for _, n in held], np.int64) * self.weights[at], held))
 
     def bounds(self, slices: np.ndarray, norm: np.ndarray) -> Iterator[np.ndarray]:
         """For each query, what no document of a block can score more than; ``norm`` is its mark-down for length."""
@@ -144,16 +144,20 @@ class Queries:
         steps = np.diff(np.stack(highest), axis=0, prepend=0.0)
         for _, at, factor, _ in self.queries:
             bits = np.unpackbits(possible[:, at], axis=2, count=len(norm))
-            yield (steps * (factor @ bits)).sum(axis=0) * (1 + 1e-9)
+            yield (steps * (factor.astype(float) @ bits)).sum(axis=0) * (1 + 1e-9)
 
     def search(self, block: dict[str, object], best: dict[int, list[tuple[int, bool, int]]]) -> None:
         """Bring ``best``, the highest scores of every query, up to date with a block's documents."""
         ids, lengths = block["doc_ids"], np.array(block["lengths"], np.int64)
         norm = 75 + 25 * lengths * self.n_docs // self.n_terms
         slices = np.frombuffer(block["slices"], np.uint8).reshape(-1, -(-len(ids) // 8))
-        starts = dict(zip(block["terms"], zip(np.cumsum(block["df"]) - block["df"], block["df"])))
-        part: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        weight = dict(zip(self.words, self.weights))
+        # What each term adds to the score of each of its holders, for the queries' terms only.
+        code = np.fromiter((self.place.get(t, -1) for t in block["terms"]), np.int64, len(block["terms"]))
+        wanted, sizes = np.repeat(code >= 0, block["df"]), block["df"][code >= 0]
+        who, tf = block["holders"][wanted], block["counts"][wanted].astype(np.int64)
+        value = np.repeat(self.weights[code[code >= 0]], sizes) * (1_000_000_000 * tf // (1000 * tf + 12 * norm[who]))
+        ends = np.cumsum(sizes)
+        part = {c: slice(end - size, end) for c, end, size in zip(code[code >= 0].tolist(), ends.tolist(), sizes.tolist())}
         for (key, _, _, counts), bound in zip(self.queries, self.bounds(slices, norm)):
             kept = best[key]
             least = kept[-1][0] if len(kept) == self.most else 1
@@ -162,15 +166,10 @@ class Queries:
                 continue
             score = np.zeros(len(ids), np.int64)
             for word, n in counts:
-                if word in starts and word not in part:
-                    start, size = starts[word]
-                    who, tf = (block[c][start : start + size] for c in ("holders", "counts"))
-                    tf = tf.astype(np.int64)
-                    part[word] = who, weight[word] * (1_000_000_000 * tf // (1000 * tf + 12 * norm[who]))
                 if word in part:
-                    who, value = part[word]
-                    score[who] += n * value
-            new = [(int(score[d]), ids[d] is not None, -(ids[d] or 0)) for d in open_docs if score[d] >= least]
+                    score[who[part[word]]] += n * value[part[word]]
+            open_docs = open_docs[score[open_docs] >= least]
+            new = [(s, ids[d] is not None, -(ids[d] or 0)) for d, s in zip(open_docs.tolist(), score[open_docs].tolist())]
             if new:
                 best[key] = heapq.nlargest(self.most, chain(kept, new))
 

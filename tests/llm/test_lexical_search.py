@@ -63,7 +63,7 @@ def test_bounds_hold_and_rule_most_documents_out():
     block = lexical_search.block_row(512, held)
     asked = [Counter({f"only{i}": 1, rng.choice(WORDS): 2}) for i in range(64)]
     queries = lexical_search.Queries([*enumerate(asked)], df, 64, 64 * 40, 1)
-    weight, norm = dict(zip(queries.words, queries.weights)), np.full(64, 100)
+    weight, norm = dict(zip(queries.place, queries.weights.tolist())), np.full(64, 100)
     bounds = list(queries.bounds(np.frombuffer(block["slices"], np.uint8).reshape(512, 8), norm))
     for i, wanted in enumerate(asked):
         exact = [sum(n * weight[t] * (10**9 * c[t] // (1000 * c[t] + 1200)) for t, n in wanted.items()) for _, _, c in held]
