@@ -41,6 +41,8 @@ REVIEW_CLASSES = {
 }
 REVIEW_SHARE_CLASS = "perc"
 FILMS_PER_PAGE = 50
+#: What the audit and the summaries need of a classified response.
+LOG_FIELDS = ("response_id", "fetched_at", "kind", "film_id", "outcome")
 
 
 # --- classification ------------------------------------------------------------------
@@ -316,6 +318,8 @@ def film_details(responses: DataFrame) -> DataFrame:
         F.col("film.payload").alias("payload"),
         *[F.when(F.col("_has_reviews"), F.col(f"reviews.{n}")).alias(n) for n in REVIEW_FIELDS],
         F.when(F.col("_has_staff"), F.col("persons")).alias("persons"),
+        F.col("_has_reviews").alias("has_reviews"),
+        F.col("_has_staff").alias("has_staff"),
     )
 
 
@@ -329,7 +333,9 @@ def ingest_films(
 
     Listed films (optionally inside a crawl window) that are not stored yet
     and whose id is within ``max_id`` are loaded when their latest final
-    payload is ok.  Ids are rejected before any detail is joined in.
+    payload is ok and their reviews page and staff list were both answered,
+    if only by "not found".  A film that is stored stays as it is, so one that
+    was half fetched waits for the rest.  Bodies are read for these films only.
     """
     entries = listing_film_ids(responses)
     if bounds:
@@ -338,26 +344,77 @@ def ingest_films(
     if existing is not None:
         stored = existing.select(F.col("data.filmId").alias("film_id"))
         listed = anti_join_loaded(listed, stored, "film_id")
-    return assemble_films(listed, film_details(responses))
+    ids = listed.select("film_id")
+    if max_id <= MAX_FILM_ID:  # so many different ids at most, 8 bytes each
+        ids = F.broadcast(ids)
+    details = film_details(responses.join(ids, "film_id", "left_semi").select(*responses.columns))
+    return assemble_films(listed, details.filter("has_reviews and has_staff"))
 
 
-def ingest_audit(responses: DataFrame, films: DataFrame, max_id: int = MAX_FILM_ID) -> DataFrame:
-    """What became of each listed film: already present, id too large, loaded, not found or failed."""
-    listed = listed_films(listing_film_ids(responses))
+def final_answers(log: DataFrame) -> DataFrame:
+    """Per film id: the outcome of its latest final film response, and whether reviews and staff had a final one.
+
+    ``log`` has ``response_id, fetched_at, kind, film_id, outcome``; repeated rows do no harm.
+    """
+    final = log.filter(F.col("outcome").isin("ok", "not_found") & F.col("film_id").isNotNull())
+    kind = F.col("kind")
+    return final.groupBy("film_id").agg(
+        F.max_by("outcome", F.when(kind == "film", _latest())).alias("film"),
+        F.max(kind == "reviews").alias("reviews"),
+        F.max(kind == "staff").alias("staff"),
+    )
+
+
+def audit_films(entries: DataFrame, log: DataFrame, films: DataFrame, max_id: int = MAX_FILM_ID) -> DataFrame:
+    """:func:`ingest_audit` from listing entries and a log that is already classified."""
     stored = distinct_values(films.select(F.col("data.filmId").alias("film_id")), "film_id").withColumn("_stored", F.lit(True))
-    finals = _final_rows(responses, "film").filter(F.col("film_id").isNotNull())
-    final = latest_per(finals, "film_id", ["outcome"]).withColumnRenamed("outcome", "_final")
-    audited = listed.join(stored, "film_id", "left").join(final, "film_id", "left")
+    audited = listed_films(entries).join(stored, "film_id", "left").join(final_answers(log), "film_id", "left")
     outcome = (
         F.when(F.col("_stored"), "already_present")
         .when(F.col("film_id") > max_id, "id_too_large")
-        .when(F.col("_final") == "ok", "loaded")
-        .when(F.col("_final") == "not_found", "not_found")
+        .when(F.col("film") == "not_found", "not_found")
+        .when((F.col("film") == "ok") & F.col("reviews") & F.col("staff"), "loaded")
         .otherwise("failed")
     )
     return audited.select("film_id", "page", "position", outcome.alias("outcome"))
 
 
+def ingest_audit(responses: DataFrame, films: DataFrame, max_id: int = MAX_FILM_ID) -> DataFrame:
+    """What became of each listed film: already present, id too large, loaded, not found or failed.
+
+    A film is loaded once its payload is ok and both its reviews and its staff
+    list were answered; "not found" is an answer, a block or an error is none.
+    """
+    log = classify_rows(responses.filter(F.col("kind") != "listing")).select(*LOG_FIELDS)
+    return audit_films(listing_film_ids(responses), log, films, max_id)
+
+
+def crawl_worklist(responses: DataFrame, films: DataFrame) -> DataFrame:
+    """What the next crawl must fetch: unread listing pages and the missing parts of half-fetched films.
+
+    Every listing page up to the greatest page count is wanted, and payload,
+    reviews and staff of every film that failed.  A request is settled by any
+    response that was ok or not found.  The log is classified once and stored
+    in the shared folder, as both the audit and the tries are read from it.
+    """
+    ensure_checkpoint_dir(responses.sparkSession)
+    target = F.when(F.col("kind") == "listing", F.col("page").cast("long")).otherwise(F.col("film_id"))
+    log = one_per_response(classify_rows(responses).select(*LOG_FIELDS, target.alias("target"))).checkpoint()
+    entries = listing_film_ids(responses).checkpoint()
+    failed = audit_films(entries, log, films).filter("outcome = 'failed'").select(F.col("film_id").alias("target"))
+    pages = entries.agg(F.max("pages_count").alias("n")).filter("n > 0").select(
+        F.lit("listing").alias("kind"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("n").cast("long"))).alias("target")
+    )
+    parts = failed.select(F.explode(F.array(*map(F.lit, ("film", "reviews", "staff")))).alias("kind"), "target")
+    tries = log.groupBy("kind", "target").agg(
+        F.count(F.lit(1)).alias("n_tries"),
+        F.max(F.col("outcome").isin("ok", "not_found")).alias("_settled"),
+        F.max_by("outcome", _latest()).alias("last_outcome"),
+    )
+    open_requests = pages.union(parts).join(tries, ["kind", "target"], "left").filter(~F.coalesce("_settled", F.lit(False)))
+    return open_requests.select("kind", "target", F.coalesce("n_tries", F.lit(0)).alias("n_tries"), "last_outcome")
+
+
 def ingest_resume_point(responses: DataFrame, films: DataFrame) -> DataFrame:
     """Where an interrupted crawl resumes: the end of the longest done prefix.
 
@@ -386,7 +443,7 @@ def ingest_resume_point(responses: DataFrame, films: DataFrame) -> DataFrame:
 # --- log summaries --------------------------------------------------------------------------
 
 def _classified_small(responses: DataFrame) -> DataFrame:
-    rows = classify_rows(responses).select("response_id", "fetched_at", "kind", "film_id", "outcome")
+    rows = classify_rows(responses).select(*LOG_FIELDS)
     return one_per_response(rows)
 
 
@@ -464,6 +521,10 @@ def ingest_resume_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_resume_point(_responses(spark, tables_dir), read_table(spark, tables_dir, "films"))
 
 
+def crawl_worklist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl_worklist(_responses(spark, tables_dir), read_table(spark, tables_dir, "films"))
+
+
 def ingest_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_films(_responses(spark, tables_dir), read_table(spark, tables_dir, "films"))
 

@@ -52,7 +52,7 @@ def restore_dump_films(spark: SparkSession, lines: DataFrame, store_dir: str) ->
 BLOCKS = ("budget", "data", "persons", "rating", "review")
 
 
-def _block_digests() -> Column:
+def block_digests() -> Column:
     """Per block of a film document, a digest of its whole content; -0.0 counts as 0.0."""
 
     def content(block: str) -> Column:
@@ -72,9 +72,9 @@ def compare_dump_with_store(lines: DataFrame, films: DataFrame) -> DataFrame:
     neither the first-wins step nor the join moves their content.
     """
     film_id = F.col("data.filmId").alias("film_id")
-    stored = dedup_first_wins(films.select("_id", film_id, _block_digests().alias("stored")), "film_id", ["_id"])
+    stored = dedup_first_wins(films.select("_id", film_id, block_digests().alias("stored")), "film_id", ["_id"])
     dumped = dedup_first_wins(
-        parse_dump_films(lines).select("file", "line_no", film_id, _block_digests().alias("dumped")), "film_id", ["file", "line_no"]
+        parse_dump_films(lines).select("file", "line_no", film_id, block_digests().alias("dumped")), "film_id", ["file", "line_no"]
     )
     differing = F.array_compact(F.array(*[F.when(F.col(f"stored.{b}") != F.col(f"dumped.{b}"), F.lit(b)) for b in BLOCKS]))
     both = stored.join(dumped, "film_id", "full").select(

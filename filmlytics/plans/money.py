@@ -23,7 +23,7 @@ from filmlytics.functions.values import (
     money_token,
     total_gross,
 )
-from filmlytics.operators.dedup import effective_films
+from filmlytics.operators.dedup import without_later_copies
 from filmlytics.operators.relational import explode_dimension, filter_has_financials, top_k, with_position
 from filmlytics.sources.tables import read_table
 
@@ -135,7 +135,7 @@ def budget_currency_counts(films: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return effective_films(read_table(spark, tables_dir, "films")), read_table(spark, tables_dir, "rates")
+    return without_later_copies(read_table(spark, tables_dir, "films")), read_table(spark, tables_dir, "rates")
 
 
 def budget_in_usd_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.functions.values import currency_code, money_amount, money_token, parse_percent, parse_year
-from filmlytics.operators.dedup import effective_films
+from filmlytics.operators.dedup import without_later_copies
 from filmlytics.schema import FILM_DOCUMENT
 from filmlytics.session import new_run_dir
 from filmlytics.sources.tables import read_table
@@ -92,7 +92,7 @@ def dedup_stored_films(spark: SparkSession, films: DataFrame, out_dir: str) -> D
     The table keeps the collection's schema; rows are clustered by film id
     inside each file, which keeps later id lookups and joins cheap.
     """
-    kept = effective_films(films)
+    kept = without_later_copies(films)
     kept.sortWithinPartitions("data.filmId").write.mode("errorifexists").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     copies = films.groupBy(F.col("data.filmId").alias("film_id")).agg(F.count(F.lit(1)).alias("n_copies"))
@@ -140,7 +140,7 @@ def _films(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_value_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return missing_value_report(effective_films(_films(spark, tables_dir)))
+    return missing_value_report(without_later_copies(_films(spark, tables_dir)))
 
 
 def duplicate_film_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,4 +152,4 @@ def dedup_stored_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_film_facts(spark, effective_films(_films(spark, tables_dir)), new_run_dir(spark, "film_facts"))
+    return write_film_facts(spark, without_later_copies(_films(spark, tables_dir)), new_run_dir(spark, "film_facts"))

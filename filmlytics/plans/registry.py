@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlytics.plans import approx, catalogue, correlation, crawl, dumps, forecasts, money, predictions, quality
+from filmlytics.plans import approx, catalogue, collection, correlation, crawl, dumps, forecasts, money, predictions, quality
 from filmlytics.streaming import arrivals
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -69,10 +69,14 @@ JOBS: dict[str, Job] = {
     "film_persons": crawl.film_persons_job,
     "ingest_films": crawl.ingest_films_job,
     "ingest_audit": crawl.ingest_audit_job,
+    "crawl_worklist": crawl.crawl_worklist_job,
     "ingest_resume_point": crawl.ingest_resume_point_job,
     "crawl_outcome_summary": crawl.crawl_outcome_summary_job,
     "crawl_daily_outcomes": crawl.crawl_daily_outcomes_job,
     "refetched_films": crawl.refetched_films_job,
+    # all sources together
+    "build_catalogue": collection.build_catalogue_job,
+    "film_versions": collection.film_versions_job,
     # dumps, exports, streams
     "validate_dump_files": dumps.validate_dump_files_job,
     "scan_films_with_overrides": dumps.scan_films_with_overrides_job,

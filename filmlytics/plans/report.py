@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlytics.operators.dedup import effective_films
+from filmlytics.operators.dedup import without_later_copies
 from filmlytics.plans import approx, catalogue, correlation, forecasts, money, quality
 from filmlytics.sources.tables import read_table
 
@@ -59,7 +59,7 @@ FILM_ANALYSES: dict[str, FilmAnalysis] = {
 
 def write_effective_films(spark: SparkSession, films: DataFrame, out_dir: str) -> DataFrame:
     """Write the first-loaded copy of every film to ``out_dir`` and read it back."""
-    effective_films(films).write.mode("errorifexists").parquet(out_dir)
+    without_later_copies(films).write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(films.schema).parquet(out_dir)
 
 

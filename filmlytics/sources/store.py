@@ -57,11 +57,11 @@ def load_films(
     that counts as loaded) are skipped, so replaying a load adds nothing.
     """
     key = F.col("data.filmId")
-    first = dedup_first_wins(incoming, key, order)
+    new = incoming
     known = [c.select(F.col("data.filmId").alias("_key")) for c in (read_store(spark, path), also_stored) if c is not None]
     for ids in known:
-        first = anti_join_loaded(first.withColumn("_key", key), ids, "_key").drop("_key")
-    docs = new_store_ids(first).select(*[f.name for f in FILMS.fields])
+        new = anti_join_loaded(new.withColumn("_key", key), ids, "_key").drop("_key")
+    docs = new_store_ids(dedup_first_wins(new, key, order)).select(*[f.name for f in FILMS.fields])
     docs.write.mode("append").parquet(path)
 
 

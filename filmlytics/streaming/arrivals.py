@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from filmlytics.operators.dedup import dedup_first_wins, effective_films
+from filmlytics.operators.dedup import dedup_first_wins, without_later_copies
 from filmlytics.schema import FILM_ARRIVALS, FILM_DOCUMENT, FILMS
 from filmlytics.session import is_file, new_run_dir, ship_library
 from filmlytics.sources.dump import is_object
@@ -183,7 +183,7 @@ def refresh_stored_films(films: DataFrame, arrivals: DataFrame, out_dir: str) ->
     newest = dedup_first_wins(parse_arrivals(arrivals), F.col("data.filmId"), [F.col("arrival_id").desc()]).select(
         F.col("data.filmId").alias("_film"), "arrival_id", F.struct(*names).alias("_new")
     )
-    stored = effective_films(films)
+    stored = without_later_copies(films)
     merged = stored.join(newest, F.col("data.filmId") == F.col("_film"), "left")
     document = [F.when(F.col("_film").isNotNull(), F.col(f"_new.{n}")).otherwise(F.col(n)).alias(n) for n in names]
     merged.select("_id", *document, "arrival_id").write.parquet(out_dir)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from filmlytics.plans.crawl import (
     classify_responses,
+    crawl_worklist,
     film_persons,
     ingest_audit,
     ingest_films,
@@ -148,3 +149,28 @@ def test_ingest_audit_resume_and_assembly(spark):
     assert doc["data"]["filmId"] == 10 and doc["data"]["nameRu"] == "Десять"
     assert "facts" not in doc["data"].asDict()
     assert doc["review"]["reviewPositiveCount"] == 3 and len(doc["persons"]) == 2
+
+
+def test_half_fetched_films_fail_and_are_fetched_again(spark):
+    payload = '{"data": {"filmId": %d}}'
+    df = _responses(
+        spark,
+        [
+            ("listing", 1, None, 200, LISTING_1, 0),
+            *[("film", None, i, 200, payload % i, 1) for i in (10, 20, 30)],
+            ("reviews", None, 10, 200, "<form>captcha</form>", 2),
+            ("reviews", None, 10, 503, "", 3),
+            ("reviews", None, 20, 404, "", 2),
+            ("reviews", None, 30, 200, REVIEWS, 2),
+            ("reviews", None, 30, 200, "captcha", 5),
+            ("staff", None, 10, 404, "", 2),
+            ("staff", None, 20, 404, "", 2),
+        ],
+    )
+    none = spark.createDataFrame([], FILMS)
+    audit = {r["film_id"]: r["outcome"] for r in ingest_audit(df, none).collect()}
+    assert audit == {10: "failed", 20: "loaded", 30: "failed"}
+    assert [d["data"]["filmId"] for d in ingest_films(df, none).collect()] == [20]
+    assert ingest_resume_point(df, none).first()["entries_done"] == 0
+    wanted = {tuple(r) for r in crawl_worklist(df, none).collect()}
+    assert wanted == {("listing", 2, 0, None), ("reviews", 10, 2, "error"), ("staff", 30, 0, None)}
