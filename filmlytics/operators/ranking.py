@@ -94,13 +94,20 @@ def ordinal_rank(
     return global_position(df, [F.col(value).asc(), F.col(tiebreak).asc()], name, num_partitions)
 
 
-def average_rank(ranked: DataFrame, value: str, ordinal: str, name: str) -> DataFrame:
-    """Rank where tied values share the mean of their ordinal ranks.
+def mean_ranks(counts: DataFrame, value: str, name: str, num_partitions: int | None = None) -> DataFrame:
+    """Per different ``value`` of ``counts`` (``value, n``) the mean rank that its ``n`` ties share.
 
-    Tied rows hold consecutive ordinal ranks, so their mean is (first + last) / 2,
-    one aggregate per distinct value joined back on the value.
+    A value's ranks follow the rows with smaller ones, so a running total of
+    the counts is all it takes: totals per range of values, then inside each
+    range.  The rows behind the counts are neither sorted nor joined.
     """
-    spans = ranked.groupBy(value).agg(
-        ((F.min(ordinal) + F.max(ordinal)) / F.lit(2.0)).alias(name)
+    ensure_checkpoint_dir(counts.sparkSession)
+    totals = counts.groupBy(value).agg(F.sum("n").alias("_n"))
+    ranges = totals.repartitionByRange(_num_partitions(counts, num_partitions), value)
+    ranges = ranges.withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_part").agg(F.sum("_n").alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    return ranked.join(spans, value)
+    up_to = F.sum("_n").over(Window.partitionBy("_part").orderBy(value))
+    return ranges.join(F.broadcast(offsets), "_part").select(value, (F.col("_offset") + up_to - (F.col("_n") - 1) / 2.0).alias(name))

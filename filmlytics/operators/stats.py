@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from filmlytics.session import ship_library
+from filmlytics.operators.ranking import mean_ranks
+from filmlytics.session import ensure_checkpoint_dir, ship_library
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -27,12 +28,20 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     return F.when(F.count(x) >= 2, F.try_divide(F.covar_samp(x, y), F.when(denom > 0, denom)))
 
 
-def spearman(ranked: DataFrame, x_avg_rank: str, y_avg_rank: str) -> DataFrame:
-    """Spearman's rho: Pearson over ranks in which ties share their mean rank."""
-    return ranked.agg(
-        F.count(F.lit(1)).alias("n"),
-        pearson(x_avg_rank, y_avg_rank).alias("rho"),
-    )
+def spearman(rows: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """``n`` and ``rho`` of all ``rows``: Pearson over ranks in which ties share their mean rank.
+
+    Rows are counted per pair of values first, and only the pairs are joined
+    with the ranks of their values, so a value that many rows share costs no
+    more than another.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    cells = rows.groupBy(x, y).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    ranked = cells.join(mean_ranks(cells, x, "_x"), x).join(mean_ranks(cells, y, "_y"), y)
+    middle = (cells.agg(F.sum("n")).scalar() + 1) / 2.0
+    n, dx, dy = F.col("n"), F.col("_x") - middle, F.col("_y") - middle
+    spread = F.sqrt(F.sum(n * dx * dx)) * F.sqrt(F.sum(n * dy * dy))
+    return ranked.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.try_divide(F.sum(n * dx * dy), spread).alias("rho"))
 
 
 def linear_fit_columns(x: str, y: str) -> list[Column]:

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from filmlytics.functions.values import parse_percent, round_coefficient
 from filmlytics.operators.dedup import effective_films
-from filmlytics.operators.ranking import average_rank, ordinal_rank
+from filmlytics.operators.ranking import ordinal_rank
 from filmlytics.operators.relational import filter_present
 from filmlytics.operators.stats import (
     confidence_ellipse,
     covariance_moments,
     fitted_values,
     linear_fit,
-    pearson,
+    spearman,
 )
 from filmlytics.sources.tables import read_table
 
@@ -60,27 +60,13 @@ def imdb_site_values(films: DataFrame) -> DataFrame:
 PAIR_VALUES = {CRITICS_AUDIENCE: critics_audience_values, IMDB_SITE: imdb_site_values}
 
 
-def ranked_pairs(values: DataFrame) -> DataFrame:
-    """Each film's values with ordinal ranks (x_rank, y_rank) and mean ranks (x_avg, y_avg).
-
-    x and y are ranked independently from the same deterministic rows, so
-    each ranking's two branches share one range shuffle, and the ranks meet
-    again by a join on ``_id``.
-    """
-    rx = average_rank(ordinal_rank(values.select("_id", "x"), "x", "_id", "x_rank"), "x", "x_rank", "x_avg")
-    ry = average_rank(ordinal_rank(values.select("_id", "y"), "y", "_id", "y_rank"), "y", "y_rank", "y_avg")
-    return values.join(rx.drop("x"), "_id").join(ry.drop("y"), "_id")
-
-
 def rank_correlation(values: DataFrame) -> DataFrame:
     """One row: n, rho, rho rounded to 2 places, slope and intercept of the rank line."""
-    r = ranked_pairs(values).agg(
-        F.count(F.lit(1)).alias("n"),
-        pearson("x_avg", "y_avg").alias("rho"),
-        F.regr_slope("y_rank", "x_rank").alias("slope"),
-        F.regr_intercept("y_rank", "x_rank").alias("intercept"),
+    fit = ordinal_points(values).agg(
+        F.struct(F.regr_slope("y_rank", "x_rank").alias("slope"), F.regr_intercept("y_rank", "x_rank").alias("intercept")).alias("fit")
     )
-    return r.select("n", "rho", round_coefficient("rho").alias("rho_2"), "slope", "intercept")
+    rho = spearman(values).withColumn("fit", fit.scalar())
+    return rho.select("n", "rho", round_coefficient("rho").alias("rho_2"), "fit.slope", "fit.intercept")
 
 
 def ordinal_points(values: DataFrame) -> DataFrame:

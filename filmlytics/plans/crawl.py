@@ -261,17 +261,16 @@ def listed_films(entries: DataFrame) -> DataFrame:
     return first.select("film_id", "_at.page", "_at.position")
 
 
-def assemble_films(ids: DataFrame, details: DataFrame) -> DataFrame:
+def assemble_films(details: DataFrame) -> DataFrame:
     """Film documents: the payload is required, reviews and cast fall back to defaults.
 
     ``details`` has one row per ``film_id``, as :func:`film_details` returns it.
     """
-    assembled = ids.select("film_id").join(details.filter(F.col("payload").isNotNull()), "film_id")
     review = F.struct(
         *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in REVIEW_CLASSES.values()],
         F.coalesce(F.col("reviewAllPositiveRatio"), F.lit("")).alias("reviewAllPositiveRatio"),
     )
-    return assembled.select(
+    return details.filter(F.col("payload").isNotNull()).select(
         F.col("payload.data").withField("filmId", F.col("film_id")).alias("data"),
         F.col("payload.rating").alias("rating"),
         F.col("payload.budget").alias("budget"),
@@ -347,8 +346,8 @@ def ingest_films(
     ids = listed.select("film_id")
     if max_id <= MAX_FILM_ID:  # so many different ids at most, 8 bytes each
         ids = F.broadcast(ids)
-    details = film_details(responses.join(ids, "film_id", "left_semi").select(*responses.columns))
-    return assemble_films(listed, details.filter("has_reviews and has_staff"))
+    wanted = responses.join(ids, "film_id", "left_semi").select(*responses.columns)
+    return assemble_films(film_details(wanted).filter("has_reviews and has_staff"))
 
 
 def final_answers(log: DataFrame) -> DataFrame:

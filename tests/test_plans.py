@@ -98,7 +98,7 @@ def test_unkeyed_windows_only_over_partition_sizes(spark, data_root, name):
         assert "_size" in groups[0], groups
 
 
-@pytest.mark.parametrize("name", ["critics_vs_audience", "imdb_vs_site_rating_points", "films_by_country"])
+@pytest.mark.parametrize("name", ["critics_vs_audience_points", "imdb_vs_site_rating_points", "films_by_country"])
 def test_rankings_share_their_range_shuffle_without_checkpoints(spark, data_root, name):
     df = JOBS[name](spark, os.path.join(data_root, "sf0.01"))
     df.collect()
@@ -107,6 +107,14 @@ def test_rankings_share_their_range_shuffle_without_checkpoints(spark, data_root
     assert "ReusedExchange" in plan
 
 
+@pytest.mark.parametrize("name", ["critics_vs_audience", "imdb_vs_site_rating"])
+def test_mean_ranks_come_from_value_counts(spark, data_root, name):
+    """Films are joined by id only; what is joined by value, or stored on the way, are counts of values."""
+    plan = _plan(JOBS[name](spark, os.path.join(data_root, "sf0.01")))
+    stored = [line for line in plan.splitlines() if "ExistingRDD" in line]
+    assert stored and not any("_id" in line for line in stored)
+
+
 def test_genre_correlation_sorts_no_films_globally(spark, data_root):
     plan = _plan(JOBS["genre_rating_correlation"](spark, os.path.join(data_root, "sf0.01")))
     assert "rangepartitioning" not in plan and "Join" not in plan

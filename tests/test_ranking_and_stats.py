@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from filmlytics.operators.ranking import average_rank, global_position, ordinal_rank
-from filmlytics.operators.stats import covariance_moments, linear_fit, student_t_two_sided
+from filmlytics.operators.ranking import global_position, mean_ranks, ordinal_rank
+from filmlytics.operators.stats import covariance_moments, linear_fit, spearman, student_t_two_sided
 from filmlytics.plans.correlation import grouped_spearman
 
 
@@ -46,10 +46,11 @@ def test_positions_hold_without_exchange_reuse(spark):
     assert got == list(range(1, len(got) + 1))
 
 
-def test_ordinal_and_average_ranks_match_pandas(spark):
+def test_ordinal_and_mean_ranks_match_pandas(spark):
     rows = _rows(500, seed=3)
     df = spark.createDataFrame(rows, "_id string, x double, y double")
-    ranked = average_rank(ordinal_rank(df, "x", "_id", "x_rank"), "x", "x_rank", "x_avg").toPandas()
+    means = mean_ranks(df.groupBy("x").agg(F.count("*").alias("n")), "x", "x_avg", 5)
+    ranked = ordinal_rank(df, "x", "_id", "x_rank").toPandas().merge(means.toPandas(), on="x")
     pdf = pd.DataFrame(rows, columns=["_id", "x", "y"]).sort_values(["x", "_id"])
     pdf["ordinal"] = range(1, len(pdf) + 1)
     pdf["average"] = pdf["x"].rank(method="average")
@@ -117,19 +118,29 @@ def test_covariance_moments_constant_side(spark):
     assert row["var_y"] == 0.0 and row["r"] is None
 
 
+def test_spearman_matches_pandas(spark):
+    rows = _rows(700, seed=5)
+    df = spark.createDataFrame(rows, "_id string, x double, y double")
+    got, pdf = spearman(df).first(), pd.DataFrame(rows, columns=["_id", "x", "y"])
+    assert got.n == 700 and got.rho == pytest.approx(pdf["x"].rank().corr(pdf["y"].rank()), abs=1e-12)
+    assert tuple(spearman(df.limit(0)).first()) == (0, None)
+    assert tuple(spearman(df.withColumn("x", F.lit(1.0))).first()) == (700, None)
+
+
 def test_paired_ranks_on_enough_rows_that_bounds_are_sampled(spark):
-    from filmlytics.plans.correlation import ranked_pairs
+    from filmlytics.plans.correlation import ordinal_points
 
     rng = random.Random(17)
     rows = [(f"f{i:06d}", i, float(rng.randint(0, 60)) / 2, float(rng.randint(0, 100))) for i in range(20000)]
     values = spark.createDataFrame(rows, "_id string, film_id long, x double, y double").repartition(7)
-    got = ranked_pairs(values).toPandas().set_index("_id")
+    got = ordinal_points(values).toPandas().set_index("_id")
     pdf = pd.DataFrame(rows, columns=["_id", "film_id", "x", "y"]).set_index("_id")
     for col in ("x", "y"):
         ordered = pdf.reset_index().sort_values([col, "_id"])
         ordinal = pd.Series(range(1, len(ordered) + 1), index=ordered["_id"])
         assert (got[f"{col}_rank"] == ordinal.loc[got.index]).all()
-        assert (got[f"{col}_avg"] - pdf[col].rank(method="average").loc[got.index]).abs().max() < 1e-9
+        means = mean_ranks(values.groupBy(col).agg(F.count("*").alias("n")), col, "mean").toPandas().set_index(col)["mean"]
+        assert (means.loc[pdf[col]].to_numpy() == pdf[col].rank(method="average").to_numpy()).all()
 
 
 def test_positions_with_columns_besides_the_key(spark):
