@@ -69,9 +69,14 @@ def line_key(line: Column, size: Column, low: Column, high: Column) -> Column:
     return F.xxhash64(size, low, high, F.substring(line, F.lit(1), low), F.right(line, size - high))
 
 
+def body(text: Column) -> Column:
+    """Tells texts apart that share a ``doc_id``."""
+    return F.xxhash64(F.coalesce(text, F.lit(""))).alias("body")
+
+
 def occurrences(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, line, name``: every line that is not blank, with its number and a hash that names it."""
-    lines = texts(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    """``doc_id, body, at, line, name``: every line that is not blank, with its number and hashes that name it and its text."""
+    lines = texts(docs).select("doc_id", body(F.col("text")), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return lines.where(F.trim("line", F.lit(" \t\r\v\f")) != "").withColumn("name", F.xxhash64("line"))
 
 
@@ -173,14 +178,17 @@ def close_long_lines(docs: DataFrame, lines: DataFrame, known: DataFrame) -> Dat
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, removed, n_close`` of every document with a line that is no first occurrence, or has a close one.
+    """``doc_id, body, removed, n_close`` of every text with a line that is no first occurrence, or has a close one.
 
     ``removed`` holds the numbers of its lines (from 0) that repeat an earlier
     one, exactly or over a chain of close lines; earlier means in a smaller
     ``doc_id`` or further up.  ``n_close`` counts its lines that some other
-    line is close to: one edit away or, if long, with few different words.  Lines under ``LEAST_CHARS`` characters repeat
-    only exactly, and blank lines, which set paragraphs apart, always stay.  Rows without an id are left alone, and rows that share one count as
-    one document.
+    line is close to: one edit away or, if long, with few different words.
+    Lines under ``LEAST_CHARS`` characters repeat only exactly, and blank
+    lines, which set paragraphs apart, always stay.  ``body`` is a hash of the
+    text.  Equal rows count once.  Texts that share an id are compared with
+    those of other ids, but not with each other.  Rows without an id are left
+    alone.
     """
     found = occurrences(docs.where("doc_id is not null"))
     size = F.length("line")
@@ -203,33 +211,39 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     kept = grouped.groupBy("root").agg(F.min(F.struct("first", "name")).alias("kept"))
     verdicts = grouped.join(kept, "root").select("name", "close", "first", (F.col("kept.name") == F.col("name")).alias("stays"))
-    seen = found.select("doc_id", "at", "name").join(verdicts, "name")
-    seen = seen.select("doc_id", "close", F.struct("name", "at", (F.col("stays") & (F.col("first") == F.col("doc_id"))).alias("stays")).alias("line"))
-    by_doc = seen.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("lines"), F.count_if("close").alias("n_close"))
+    seen = found.select("doc_id", "body", "at", "name").join(verdicts, "name")
+    stays = F.col("stays") & (F.col("first") == F.col("doc_id"))
+    seen = seen.select("doc_id", "body", F.struct("name", "at", stays.alias("stays"), "close").alias("line"))
+    by_doc = seen.groupBy("doc_id", "body").agg(F.sort_array(F.collect_set("line")).alias("lines"))
     again = lambda x, i: ~x["stays"] | F.coalesce(F.get("lines", i - 1)["name"] == x["name"], F.lit(False))
-    return by_doc.select("doc_id", F.sort_array(F.transform(F.filter("lines", again), lambda x: x["at"])).alias("removed"), "n_close")
+    removed = F.sort_array(F.transform(F.filter("lines", again), lambda x: x["at"]))
+    return by_doc.select("doc_id", "body", removed.alias("removed"), F.size(F.filter("lines", lambda x: x["close"])).alias("n_close"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and ``n_chars``, if there, counted anew; every row stays."""
-    found = find_repeated_lines(docs).where(F.size("removed") > 0).select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn("_lines", F.when(F.col("_id").isNotNull(), lines))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
-    cut = joined.withColumn("text", text)
+    """``docs`` with repeated lines cut from ``text``, and ``n_chars``, if there, counted anew; every row stays.
+
+    Equal rows keep the same lines, and missing texts stay missing; see
+    :func:`find_repeated_lines` for what counts as repeated.
+    """
+    found = find_repeated_lines(docs).where(F.size("removed") > 0)
+    same = (docs["doc_id"] == found["doc_id"]) & (body(docs["text"]) == found["body"])
+    lines = F.split(docs["text"], "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["removed"])
+    text = F.when(found["removed"].isNull(), docs["text"]).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        size = F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        cut = cut.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+        size = F.when(found["removed"].isNull(), docs["n_chars"]).otherwise(F.length(text))
+        changed["n_chars"] = size.cast(docs.schema["n_chars"].dataType)
+    return docs.join(found, same, "left").select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def document_line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many repeat earlier ones and which, and how many have a close twin."""
     docs = table(spark, tables_dir, "documents")
-    counts = texts(docs).select("doc_id", F.size(F.split("text", "\n")).alias("n_lines"))
+    counts = texts(docs).select("doc_id", body(F.col("text")), F.size(F.split("text", "\n")).alias("n_lines"))
     none = F.array().cast("array<int>")
-    return counts.join(find_repeated_lines(docs), "doc_id", "left").select(
+    return counts.join(find_repeated_lines(docs), ["doc_id", "body"], "left").select(
         "doc_id",
         "n_lines",
         F.size(F.coalesce("removed", none)).alias("n_removed"),
