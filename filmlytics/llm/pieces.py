@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from filmlytics.llm.common import table, texts
 from filmlytics.session import ship_library
 
-#: Words that a worker remembers, and the longest of them.
-HELD_WORDS, HELD_CHARS = 300_000, 64
+#: Words that a worker remembers from one batch to the next, and the longest of them.
+HELD_WORDS, HELD_CHARS = 800_000, 64
 #: What a character without a piece costs beyond the rarest piece; it is written as bytes.
 UNKNOWN_PENALTY = 10.0
 
@@ -150,17 +150,20 @@ class Vocabulary:
 
 
 class Words(dict):
-    """The best segmentation of each word, its score, and how much worse the second best is."""
+    """The best segmentation of each word as 32-bit ids, its score, and how much worse the second best is.
+
+    ``changed`` holds the words that decoding doesn't give back.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
+        self.vocabulary, self.changed = vocabulary, set()
 
-    def __missing__(self, word: str) -> tuple[tuple[int, ...], float, float]:
+    def __missing__(self, word: str) -> tuple[bytes, float, float]:
         (ids, score), *second = self.vocabulary.segmentations(word, 2)
-        found = (ids, score, score - second[0][1] if second else math.inf)
+        found = (np.array(ids, np.int32).tobytes(), score, score - second[0][1] if second else math.inf)
+        if b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)) != word.encode():
+            self.changed.add(word)
         if len(word) <= HELD_CHARS:
-            if len(self) >= HELD_WORDS:
-                self.clear()
             self[word] = found
         return found
 
@@ -185,19 +188,21 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         vocabulary = shared.value
         if model_file not in _words:
             _words[model_file] = Words(vocabulary)
-        words, bytes_of = _words[model_file], vocabulary.bytes_of.__getitem__
+        words = _words[model_file]
         for batch in batches:
+            if len(words) >= HELD_WORDS:
+                words.clear()
+                words.changed.clear()
             ids, sizes, scores, seconds, exact = [], [0], [], [], []
             for text in batch["text"].to_pylist():
-                whole = vocabulary.prefix + text if text else ""
-                found = [*map(words.__getitem__, vocabulary.word.findall(whole))]
-                flat = [*chain.from_iterable(map(itemgetter(0), found))]
-                ids.append(np.array(flat, np.int32))
-                sizes.append(sizes[-1] + len(flat))
+                parts = vocabulary.word.findall(vocabulary.prefix + text) if text else []
+                found = [*map(words.__getitem__, parts)]
+                ids.append(np.frombuffer(b"".join(map(itemgetter(0), found)), np.int32))
+                sizes.append(sizes[-1] + len(ids[-1]))
                 scores.append(sum(map(itemgetter(1), found)))
                 gap = min(map(itemgetter(2), found), default=math.inf)
                 seconds.append(scores[-1] - gap if gap < math.inf else None)
-                exact.append(b"".join(map(bytes_of, flat)) == whole.encode())
+                exact.append(words.changed.isdisjoint(parts))
             lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
             columns = [lists, pa.array(scores, pa.float64()), pa.array(seconds, pa.float64()), pa.array(exact, pa.bool_())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "ids", "score", "second_score", "exact"])
