@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlytics.llm.common import connected_components, stored, table, texts
+from filmlytics.llm.common import connected_components, shuffles_released, stored, table, texts
 
 #: Shorter lines are copies only if they are equal: one edit can turn them into something else.
 LEAST_CHARS = 20
@@ -190,6 +190,11 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     those of other ids, but not with each other.  Rows without an id are left
     alone.
     """
+    with shuffles_released(docs.sparkSession):
+        return _repeated_lines(docs)
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
     found = occurrences(docs.where("doc_id is not null"))
     size = F.length("line")
     keys = {
