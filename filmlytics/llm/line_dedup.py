@@ -13,8 +13,9 @@ Long lines are also close if few of their words differ, one in every
 ``WORDS_PER_EDIT``.  An edit of a word changes at most ``RUN`` runs of ``RUN``
 words, so of the runs of a line in a fixed order, the first
 ``RUN * edits + 1`` always hold one that a close line has among its own.
-Lines that share one are compared: first with a single line of their length,
-then in pairs, unless they are linked by then.
+Lines that share one are compared with a single line of their length first.
+Those not linked by then are looked up once more, by the rarest of their runs,
+and compared in pairs.
 """
 
 from __future__ import annotations
@@ -145,6 +146,21 @@ def word_code(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
 
 
+def rarest_runs(lines: DataFrame) -> DataFrame:
+    """``name, n_words, root, run``: for each line as many runs as it is looked up by, the rarest ones, if another line has them.
+
+    Close lines share one of these runs as they do in any fixed order.  Lines
+    around one common passage no longer meet in it, as the rest of them is rarer.
+    """
+    run = lambda i: F.xxhash64(F.substring("code", i, F.lit(RUN)))
+    runs = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("code") - RUN + 1), run))
+    held = stored(lines.select("name", "n_words", "root", F.explode(runs).alias("run")))
+    counted = held.join(held.groupBy("run").agg(F.count("*").alias("n")), "run")
+    in_order = counted.groupBy("name", "n_words", "root").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    first = F.slice("runs", F.lit(1), RUN * word_edits(F.col("n_words")) + 1)
+    return stored(in_order.select("name", "n_words", "root", F.explode(F.filter(first, lambda r: r["n"] > 1)["run"]).alias("run")))
+
+
 def close_long_lines(docs: DataFrame, lines: DataFrame, known: DataFrame) -> DataFrame:
     """Links ``a, b`` that, with those ``known``, connect all long lines with few different words; ``lines`` has ``name, n_words, runs``."""
     index = lines.select("name", "n_words", F.explode("runs").alias("run"))
@@ -169,7 +185,7 @@ def close_long_lines(docs: DataFrame, lines: DataFrame, known: DataFrame) -> Dat
     roots = connected_components(known.union(near)).withColumnRenamed("node", "name")
     rooted = index.join(roots, "name", "left").select("run", "name", "n_words", F.coalesce("root", "name").alias("root"))
     several = rooted.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("run")
-    left = stored(rooted.join(several, "run", "left_semi"))
+    left = rarest_runs(rooted.join(several, "run", "left_semi").select("name", "n_words", "root").distinct().join(codes, "name"))
     x, y = (left.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "n_words", "root")]) for side in "xy")
     apart = (F.col("root_x") != F.col("root_y")) & (F.col("n_words_y") - F.col("n_words_x") <= word_edits(F.col("n_words_x")))
     ordered = F.struct("n_words_x", "name_x") < F.struct("n_words_y", "name_y")
