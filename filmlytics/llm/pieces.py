@@ -176,7 +176,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     ``ids`` is the best segmentation, ``second_score`` the score of the next
     best of the whole text (null if there is none), and ``exact`` says that
-    decoding gives the text back.  Missing and empty texts have no pieces;
+    decoding gives the text back.  With a merge-rank (BPE) model, the ids differ
+    from the model's own encoding, which goes by merge order.  Missing and empty texts have no pieces;
     repeated rows stay repeated; other columns are ignored.  The model file is
     read where this is called and reaches the tasks with their code.
     """
