@@ -11,7 +11,7 @@ Method, from the published literature:
 * for every p, q in 0..5, with a constant exactly when d < 2, fitted by
   conditional least squares started from the Hannan-Rissanen (1982)
   regression, keeping stationary and invertible fits only;
-* the model with the smallest AIC wins (AICc is reported as well);
+* the model with the smallest BIC wins (AIC and AICc are reported);
 * forecasts by the ARMA recursion on the differenced series, integrated back,
   with intervals from the psi weights of the integrated model.
 
