@@ -14,8 +14,8 @@ Long lines are also close if few of their words differ, one in every
 words, so of the runs of a line in a fixed order, the first
 ``RUN * edits + 1`` always hold one that a close line has among its own.
 Lines that share one are compared with a single line of their length first.
-Those not linked by then are looked up once more, by the rarest of their runs,
-and compared in pairs.
+Those not linked by then are compared in pairs; if many lines share the run,
+they are looked up by the rarest of their runs for that.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ PARTS = 8
 WORDS_PER_EDIT = 16
 #: Neighbouring words that are looked up together.
 RUN = 3
+#: Lines around a run up to which all of them are compared; those around a more common one are looked up by rarer runs.
+CROWD = 64
 
 
 def within_edits(x: Column, y: Column, most: int = 1) -> Column:
@@ -184,8 +186,12 @@ def close_long_lines(docs: DataFrame, lines: DataFrame, known: DataFrame) -> Dat
     near = verified(two.union(index.join(one, ["run", "n_words"]).where("a <> name").select("a", F.col("name").alias("b"))))
     roots = connected_components(known.union(near)).withColumnRenamed("node", "name")
     rooted = index.join(roots, "name", "left").select("run", "name", "n_words", F.coalesce("root", "name").alias("root"))
-    several = rooted.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("run")
-    left = rarest_runs(rooted.join(several, "run", "left_semi").select("name", "n_words", "root").distinct().join(codes, "name"))
+    several = rooted.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low <> high")
+    open_lines = stored(rooted.join(several.select("run", "n"), "run"))
+    in_crowds = open_lines.where(F.col("n") > CROWD).select("name", "n_words", "root").distinct()
+    left = open_lines.where(F.col("n") <= CROWD).select("name", "n_words", "root", "run")
+    if not in_crowds.isEmpty():
+        left = left.union(rarest_runs(in_crowds.join(codes, "name")))
     x, y = (left.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "n_words", "root")]) for side in "xy")
     apart = (F.col("root_x") != F.col("root_y")) & (F.col("n_words_y") - F.col("n_words_x") <= word_edits(F.col("n_words_x")))
     ordered = F.struct("n_words_x", "name_x") < F.struct("n_words_y", "name_y")

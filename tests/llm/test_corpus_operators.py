@@ -341,7 +341,9 @@ def test_reputation_shrinks_to_the_level_above(spark):
     assert 0 < found["new.bad.net"].share and found["new.bad.net"].bound < found["h1.bad.net"].bound
 
 
-def test_long_lines_with_few_changed_words_match_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [64, 2])
+def test_long_lines_with_few_changed_words_match_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     rng = random.Random(12)
     vocabulary = [f"w{i}" for i in range(60)]
     base = [[rng.choice(vocabulary) for _ in range(n)] for n in (16, 20, 33, 50, 70, 120)]
