@@ -9,7 +9,6 @@ pages.  Bayes' rule adds up the four.
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections.abc import Iterator
 
@@ -23,17 +22,22 @@ from filmlytics.llm.url_filter import with_address
 from filmlytics.session import ship_library
 
 BUCKETS = 1 << 16
-#: Labelled texts that training reads, about and at most twice, drawn by a hash of their id.
-TRAINING_ROWS = 20_000
-#: Languages with a smaller share of the sample are left out.
-LEAST_SHARE = 0.002
+#: Labelled texts of each language that training reads, about, drawn by a hash of their id.
+TRAINING_ROWS = 5_000
+#: Labelled texts from which a language is learnt; a label on fewer may be a slip.
+LEAST_TEXTS = 3
+#: Languages that the model has room for, most common first: more than there are two-letter codes.
+LANGUAGES = 500
+#: Trigrams of all languages that are mixed into those of each one, so that a handful of texts is enough.
+SHARED_TRIGRAMS = 2_000.0
 #: Trigrams overlap and repeat; a text counts for this many independent ones at most.
 INDEPENDENT = 60
 #: Pseudo-pages with which a level draws the one below it.
 HOST_PRIOR = 5.0
 
-_HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-_DECLARED = re.compile(r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]{2,3})""")
+# What is never closed hides the rest of the page, and no tag holds another: each character is looked at once.
+_HIDDEN = re.compile(r"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>")
+_DECLARED = re.compile(r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]{2,3})""")
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -47,8 +51,13 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.nda
     """Languages, and the log-probability of every trigram bucket in each, from the ``text`` and ``lang`` of ``docs``."""
     ship_library(docs.sparkSession)
     usable = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = max(1, math.ceil(docs.count() / rows))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS)
+    sizes = {r.lang: r.n for r in sizes.orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()}
+    langs = sorted(sizes)
+    if not langs:
+        return [], np.zeros((0, BUCKETS), np.float32)
+    every = F.broadcast(docs.sparkSession.createDataFrame([(x, max(1, n // rows)) for x, n in sizes.items()], "lang string, every long"))
+    sample = usable.join(every, "lang").where(F.pmod(F.xxhash64("doc_id"), "every") == 0).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -59,16 +68,14 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.nda
             at = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(found[at], pa.int64())], ["lang", "bucket", "n"])
 
-    few = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
-    langs = sorted(r["lang"] for r in few if r["count"] >= LEAST_SHARE * sum(x["count"] for x in few))
-    if not langs:
-        return [], np.zeros((0, BUCKETS), np.float32)
-    got = sample.where(F.col("lang").isin(langs)).select("text", "lang").mapInArrow(count, "lang string, bucket int, n long")
+    got = sample.mapInArrow(count, "lang string, bucket int, n long")
     got = got.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    sums = np.full((len(langs), BUCKETS), 0.5)
+    sums = np.zeros((len(langs), BUCKETS), np.float32)
     at = {lang: i for i, lang in enumerate(langs)}
-    sums[[at[x] for x in got["lang"].to_pylist()], got["bucket"].to_numpy()] += got["n"].to_numpy()
-    return langs, np.log(sums / sums.sum(1, keepdims=True)).astype(np.float32)
+    sums[[at[x] for x in got["lang"].to_pylist()], got["bucket"].to_numpy()] = got["n"].to_numpy()
+    shared = sums.sum(0) + 0.5
+    sums += SHARED_TRIGRAMS * shared / shared.sum()
+    return langs, np.log(sums / sums.sum(1, keepdims=True))
 
 
 def read_pages(pages: DataFrame, langs: list[str], logs: np.ndarray) -> DataFrame:
@@ -106,41 +113,39 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
         empty = F.lit(None).cast("string")
         return pages.select(F.col("page_id").cast("long").alias("page_id"), empty.alias("lang"), F.lit(None).cast("double").alias("probability"), empty.alias("text_lang"), empty.alias("declared_lang"))
     rows = stored(with_address(read_pages(pages, langs, logs)).drop("url", "path"))
-    each = range(len(langs))
-    tally = F.array(*[F.count_if(F.col("best") == i) for i in each])
-
-    def by(keys: list[str], name: str) -> DataFrame:
-        return rows.where("best is not null").groupBy(*keys).agg(tally.alias(name))
-
-    def own(i: int) -> Column:
-        """A page's own text is no evidence about its host."""
-        return F.when(F.col("best") == i, 1).otherwise(0)
-
-    def drawn(counts: str, above: list[Column]) -> list[Column]:
-        n = [F.coalesce(F.col(counts)[i] - own(i), F.lit(0)) for i in each]
-        return [(n[i] + HOST_PRIOR * above[i]) / (sum(n) + HOST_PRIOR) for i in each]
-
-    total = rows.agg(tally.alias("n")).scalar()
-    everywhere = [(total[i] + 1) / (sum(total[j] for j in each) + len(langs)) for i in each]
-    known = (
-        rows.withColumn("_all", F.array(*everywhere))
-        .join(by(["host"], "_host"), "host", "left")
-        .join(by(["domain"], "_domain"), "domain", "left")
-        .join(by(["suffix"], "_suffix"), "suffix", "left")
-        .join(by(["declared"], "_declared"), "declared", "left")
-    )
-    share = [F.col("_all")[i] for i in each]
-    known = known.withColumn("_prior", F.array(*drawn("_domain", share)))
-    known = known.withColumn("_prior", F.array(*drawn("_host", [F.col("_prior")[i] for i in each])))
-    evidence = lambda counts: [F.ln(p / a) for p, a in zip(drawn(counts, share), share)]
-    log = [F.col("likelihood")[i] + F.ln(F.col("_prior")[i]) + s + d for i, s, d in zip(each, evidence("_suffix"), evidence("_declared"))]
-    scored = known.withColumn("_log", F.array(*log)).withColumn("_top", F.array_max("_log"))
-    name = lambda at: F.get(F.array(*map(F.lit, langs)), at)
+    each, judged = F.sequence(F.lit(0), F.lit(len(langs) - 1)), rows.where("best is not null")
+    by_language = F.map_from_entries(F.collect_list(F.struct("best", "n")))
+
+    def by(key: str) -> DataFrame:
+        """Pages in each language, by the value of ``key``."""
+        return judged.groupBy(key, "best").agg(F.count("*").alias("n")).groupBy(key).agg(by_language.alias(f"_{key}"))
+
+    def drawn(counts: str, above: Column) -> Column:
+        """Shares of the languages, drawn to those ``above``; a page's own text is no evidence about its host."""
+        own = lambda i: F.when(F.col("best") == i, 1).otherwise(0)
+        n = F.transform(each, lambda i: F.coalesce(F.try_element_at(counts, i) - own(i), F.lit(0)))
+        total = F.aggregate(n, F.lit(0).cast("long"), lambda x, y: x + y)
+        return F.zip_with(n, above, lambda x, a: (x + HOST_PRIOR * a) / (total + HOST_PRIOR))
+
+    total = judged.groupBy("best").agg(F.count("*").alias("n")).agg(by_language.alias("n"), F.sum("n").alias("all"))
+    total = total.select(F.transform(each, lambda i: (F.coalesce(F.try_element_at("n", i), F.lit(0)) + 1) / (F.coalesce("all", F.lit(0)) + len(langs))))
+    known = rows.withColumn("_share", total.scalar())
+    for key in ("host", "domain", "suffix", "declared"):
+        known = known.join(by(key), key, "left")
+    # Markup is taken at its word, by half, until other pages tell what it is worth.
+    names = F.array(*map(F.lit, langs))
+    word = F.zip_with(names, "_share", lambda name, a: F.when(name == F.col("declared"), 0.5).otherwise(0) + a / 2)
+    word = F.when(F.array_contains(names, F.col("declared")), word).otherwise(F.col("_share"))
+    known = known.withColumns({"_prior": drawn("_domain", F.col("_share")), "_word": word})
+    known = known.withColumns({"_prior": drawn("_host", F.col("_prior")), "_word": drawn("_declared", F.col("_word")), "_suffix": drawn("_suffix", F.col("_share"))})
+    evidence = F.arrays_zip("likelihood", "_prior", "_suffix", "_word", "_share")
+    log = F.transform(evidence, lambda e: e["likelihood"] + F.ln(e["_prior"]) + F.ln(e["_suffix"] / e["_share"]) + F.ln(e["_word"] / e["_share"]))
+    scored = known.withColumn("_log", log).withColumn("_top", F.array_max("_log"))
     return scored.select(
         "page_id",
-        name((F.array_position("_log", F.col("_top")) - 1).cast("int")).alias("lang"),
-        (1 / sum(F.exp(F.col("_log")[i] - F.col("_top")) for i in each)).alias("probability"),
-        name(F.col("best")).alias("text_lang"),
+        F.get(names, (F.array_position("_log", F.col("_top")) - 1).cast("int")).alias("lang"),
+        (1 / F.aggregate("_log", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - F.col("_top")))).alias("probability"),
+        F.get(names, F.col("best")).alias("text_lang"),
         F.col("declared").alias("declared_lang"),
     )
 

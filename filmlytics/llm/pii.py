@@ -6,11 +6,18 @@ estimated from the corpus: the pointwise mutual information of a word and a
 protected value, as a share of all the information in the value.  Words above
 one threshold are generalised to a placeholder, above a higher one removed,
 wherever they stand in a text that holds the value.
+
+Most values occur once, which is too little to judge the words beside them.  So
+each value also counts for its family, such as all addresses at one domain or
+all numbers with one prefix, and a word that accompanies the family is masked
+in texts where it stands beside a member.  Names that an address spells out
+need no further company: chance does not put them there.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,6 +34,8 @@ KINDS = ("email", "ip", "card", "phone")
 REACH = 8
 #: Different surroundings in which a word must accompany a value before it counts; copies of one passage count once.
 SUPPORT = 5
+#: Documents' worth of chance company that every word is credited with.
+SMOOTHING = 0.5
 #: Shares of a value's information at which a word is generalised and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 #: Distinct words that a task counts before it hands them on.
@@ -76,22 +85,45 @@ def protected(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def family(kind: str, value: str) -> str:
+    """What a value has in common with its like: the domain, the network, or the first digits."""
+    if kind == "email":
+        return value[value.index("@") :].lower()
+    if kind == "ip":
+        return f"{kind} {value.rpartition('.')[0]}"
+    digits = re.sub(r"[^0-9]", "", value)
+    return f"{kind} {digits[:6] if kind == 'card' else digits[:-4]}"
+
+
+def outside(words: list[re.Match], addresses: list[tuple[int, int]]) -> list[re.Match]:
+    """The words that are no part of an address, the only protected values with letters; ``addresses`` are in order."""
+    before = lambda m: bisect_left(addresses, (m.end(), 0)) - 1
+    return [m for m in words if before(m) < 0 or addresses[before(m)][1] <= m.start()]
+
+
 def surroundings(text: str, spans: list[tuple[str, int, int]], reach: int = REACH) -> list[dict]:
-    """The words near each protected value: the value, the word, and a digest of the words beside the value."""
-    out, taken = [], [(s, e) for _, s, e in spans]
-    for _, start, end in spans:
+    """The words near each protected value: the value, its family, the word, and a digest of the words beside the value.
+
+    Words that an address spells out before its ``@`` come with ``named`` set.
+    """
+    out, addresses = [], [(s, e) for kind, s, e in spans if kind == "email"]
+    for kind, start, end in spans:
         before = [*_TERM.finditer(text, max(0, start - 40 * reach), start)][-reach:]
         after = [m for m, _ in zip(_TERM.finditer(text, end), range(reach)) if m.start() < end + 40 * reach]
-        near = [m for m in before + after if not any(s < m.end() and m.start() < e for s, e in taken)]
-        beside = " ".join(m[0] for m in near)
-        out += [{"value": text[start:end], "term": m[0].lower(), "beside": hash_of(beside)} for m in near]
+        near = outside(before + after, addresses)
+        value = {"value": text[start:end], "family": family(kind, text[start:end])}
+        beside = hash_of(" ".join(m[0] for m in near))
+        out += [{**value, "term": m[0].lower(), "beside": beside, "named": False} for m in near]
+        if kind == "email":
+            names = {m[0].lower() for m in _TERM.finditer(text, start, text.index("@", start))}
+            out += [{**value, "term": name, "beside": 0, "named": True} for name in sorted(names)]
     return out
 
 
 def places(text: str, spans: list[dict], kinds: dict[str, str]) -> list[dict]:
     """Every place of the words in ``kinds``, outside the protected values in ``spans``."""
     words = [m for m in _TERM.finditer(text) if m[0].lower() in kinds]
-    free = [m for m in words if not any(s["start"] < m.end() and m.start() < s["end"] for s in spans)]
+    free = outside(words, [(s["start"], s["end"]) for s in spans if s["kind"] == "email"])
     return [{"kind": kinds[m[0].lower()], "start": m.start(), "end": m.end()} for m in free]
 
 
@@ -101,14 +133,14 @@ def hash_of(text: str) -> int:
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-NEAR = "array<struct<value:string,term:string,beside:long>>"
+NEAR = "array<struct<value:string,family:string,term:string,beside:long,named:boolean>>"
 
 
 def find_protected(docs: DataFrame) -> DataFrame:
     """``doc_id, row, spans, near, text`` of every row, the text only if it has spans; ``row`` tells repeated ids apart."""
     ship_library(docs.sparkSession)
     span = pa.list_(pa.struct(SPAN_FIELDS))
-    near = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string()), ("beside", pa.int64())]))
+    near = pa.list_(pa.struct([("value", pa.string()), ("family", pa.string()), ("term", pa.string()), ("beside", pa.int64()), ("named", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,31 +178,34 @@ def term_documents(docs: DataFrame) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, support: int = SUPPORT, generalise: float = GENERALISE) -> DataFrame:
-    """``value, term, share``: words that reveal at least ``generalise`` of the information in a protected value."""
-    near = found.select("row", F.explode("near").alias("x")).select("row", "x.value", "x.term", "x.beside")
+    """``entity, term, share``: words that reveal at least ``generalise`` of the information in a protected value or a family."""
+    near = found.select("row", F.explode("near").alias("x")).select("row", "x.*")
+    near = near.select("row", F.explode(F.array("value", F.when(~F.col("named"), F.col("family")))).alias("entity"), "term", "beside", "named").where("entity is not null")
     # Two steps, so that a value that a third of the rows share is counted where it lies before it moves.
-    once = near.groupBy("value", "term", "beside").agg(F.count_distinct("row").alias("n"))
-    together = once.groupBy("value", "term").agg(F.sum("n").alias("both"), F.count("*").alias("places")).where(F.col("places") >= support)
-    values = near.groupBy("value", "row").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias("n_value"))
+    once = near.groupBy("entity", "term", "beside").agg(F.count_distinct("row").alias("n"), F.max("named").alias("named"))
+    together = once.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("places"), F.max("named").alias("named"))
+    entities = near.groupBy("entity", "row").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = docs.agg(F.greatest(F.count("*"), F.lit(2)).alias("n")).scalar()
-    known = together.join(values, "value").join(term_documents(docs), "term")
-    share = F.ln(F.col("both") * total / (F.col("n_value") * F.col("n"))) / F.ln(total / F.col("n_value"))
-    return known.where(F.col("n_value") < total).select("value", "term", share.alias("share")).where(F.col("share") >= generalise)
+    known = together.where((F.col("places") >= support) | F.col("named")).join(entities, "entity").join(term_documents(docs), "term")
+    known = known.withColumn("_rate", F.col("n_entity") / total).where("_rate < 1")
+    # An address spells its names out each time; a text with two surroundings of a value still is one text.
+    both = F.when(F.col("named"), F.col("n_entity")).otherwise(F.least("both", "n_entity"))
+    chance = (F.least(both, "n") + SMOOTHING * F.col("_rate")) / (F.col("n") + SMOOTHING)
+    share = 1 - F.ln(chance) / F.ln("_rate")
+    return known.select("entity", "term", share.alias("share")).where(F.col("share") >= generalise)
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, found`` for every row: ``kind, start, end`` (characters, end exclusive) of all that should go.
-
-    Kinds are those found by pattern, and ``generalise`` and ``remove`` for
-    words that reveal a protected value in the same text.  Missing texts count as
-    empty, repeated rows stay repeated, and other columns are ignored.
-    """
+def findings(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, found`` for every row, the text only if there are findings; see :func:`find_personal_data`."""
     found = stored(find_protected(docs))
-    terms = revealing_terms(docs, found)
+    terms = stored(revealing_terms(docs, found))
     value = lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])
-    values = found.select("row", F.explode(F.array_distinct(F.transform("spans", value))).alias("value"))
+    values = found.select("row", F.explode(F.array_distinct(F.transform("spans", value))).alias("entity"))
+    # A family may be known by many words and lie in many texts, so only words that stand beside a member count.
+    beside = found.select("row", F.explode("near").alias("x")).select("row", F.col("x.family").alias("entity"), "x.term").distinct()
+    known = values.join(terms, "entity").select("row", "term", "share").union(beside.join(terms, ["entity", "term"]).select("row", "term", "share"))
     kind = F.when(F.max("share") >= REMOVE, "remove").otherwise("generalise").alias("kind")
-    known = values.join(terms, "value").groupBy("row", "term").agg(kind)
+    known = known.groupBy("row", "term").agg(kind)
     known = known.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +215,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["row"], more], ["row", "more"])
 
     more = found.join(known, "row").select("row", "text", "spans", "kinds").mapInArrow(run, f"row long, more {SPAN}")
-    joined = found.select("row", "doc_id", "spans").join(more, "row", "left")
-    return joined.select("doc_id", F.concat("spans", F.coalesce("more", F.array().cast(SPAN))).alias("found"))
+    joined = found.select("row", "doc_id", "text", "spans").join(more, "row", "left")
+    return joined.select("doc_id", "text", F.concat("spans", F.coalesce("more", F.array().cast(SPAN))).alias("found"))
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """``doc_id, found`` for every row: ``kind, start, end`` (characters, end exclusive) of all that should go.
+
+    Kinds are those found by pattern, and ``generalise`` and ``remove`` for
+    words that reveal a protected value in the same text.  Missing texts count as
+    empty, repeated rows stay repeated, and other columns are ignored.
+    """
+    return findings(docs).select("doc_id", "found")
 
 
 def sanitise(text: str, found: list[dict]) -> str:
@@ -195,15 +240,21 @@ def sanitise(text: str, found: list[dict]) -> str:
 
 
 def sanitised_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with all personal data masked; rows are matched to their findings by ``doc_id``, which must be unique."""
-    found = find_personal_data(docs).where(F.size("found") > 0)
+    """``doc_id, text`` of every row with all personal data masked; missing texts come back empty.
+
+    What is found depends on the text alone, so rows are matched to findings by
+    a digest of it, and repeated or missing ids do no harm.
+    """
+    digest = F.sha2("text", 256).alias("digest")
+    found = findings(docs).where(F.size("found") > 0).groupBy(digest).agg(F.first("found").alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             masked = [sanitise(text, spans or []) for text, spans in zip(batch["text"].to_pylist(), batch["found"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(masked, pa.string())], ["doc_id", "text"])
 
-    return texts(docs).join(found, "doc_id", "left").mapInArrow(run, "doc_id long, text string")
+    rows = texts(docs).withColumn("digest", F.sha2("text", 256))
+    return rows.join(found, "digest", "left").select("doc_id", "text", "found").mapInArrow(run, "doc_id long, text string")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

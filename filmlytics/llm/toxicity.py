@@ -10,7 +10,7 @@ passages of a text combine into one probability.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -162,20 +162,22 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
 
 
 def calibrate(model: Model, sample: DataFrame) -> Model | None:
-    shared = sample.sparkSession.sparkContext.broadcast(model)
+    """Fits the chance of clean runs to the best run of each text, then the probability to the surprise of all its runs."""
 
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text, toxic in zip(batch["text"].cast(pa.binary()), batch["toxic"].to_pylist()):
-                scores = token_scores(shared.value, text.as_py())
-                runs = sorted((s for s, _, _ in maximal_segments(scores)), reverse=True)[:50]
-                found.append({"toxic": toxic, "n": len(scores), "runs": runs})
-            yield pa.RecordBatch.from_pylist(found, pa.schema([("toxic", pa.int32()), ("n", pa.int64()), ("runs", pa.list_(pa.float64()))]))
-
-    rows = [r for r in sample.select("text", "toxic").mapInArrow(segments, "toxic int, n long, runs array<double>").collect() if r.n]
-    best = np.array([max(r.runs, default=0.0) for r in rows])
-    toxic, length = np.array([r.toxic for r in rows]), np.array([r.n for r in rows])
+    def measured(value: Callable[[Model, np.ndarray], float]) -> tuple[np.ndarray, ...]:
+        """For every text with words: ``value`` of its scores, its label and its number of words."""
+        shared = sample.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scores = [token_scores(shared.value, text.as_py()) for text in batch["text"].cast(pa.binary())]
+                columns = [pa.array([value(shared.value, s) for s in scores], pa.float64()), batch["toxic"], pa.array(map(len, scores), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["x", "toxic", "n"])
+
+        got = sample.select("text", "toxic").mapInArrow(run, "x double, toxic int, n long").where("n > 0").toArrow()
+        return tuple(got[name].to_numpy() for name in ("x", "toxic", "n"))
+
+    best, toxic, length = measured(lambda _, scores: best_segment(scores) if len(scores) else 0.0)
     if len({*toxic.tolist()}) < 2:
         return None
     quiet = best[toxic == 0]
@@ -183,7 +185,7 @@ def calibrate(model: Model, sample: DataFrame) -> Model | None:
     quiet, n = quiet[quiet <= middle], length[toxic == 0][quiet <= middle]
     model.rate = float(np.pi / math.sqrt(6) / max(quiet.std(), 0.2))
     model.log_k = float((model.rate * quiet - np.log(n)).mean() - np.euler_gamma)
-    x = np.array([surprise(model, r.runs, r.n) for r in rows])
+    x, toxic, _ = measured(lambda m, scores: toxic_runs(m, scores)[0])
     model.slope, model.offset = logistic(np.log1p(x), toxic)
     return model
 

@@ -60,9 +60,9 @@ def page_outcomes(pages: DataFrame, symbols: float = 0.02) -> DataFrame:
     """``url, bad`` for every page: bad if over ``symbols`` of its visible characters are junk symbols.
 
     The stand-in for hand-made labels where there are none.  Pages without
-    visible text have no outcome.
+    visible text have no outcome.  A script that is never closed hides the rest.
     """
-    shown = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;(?=[\s<])", "")
+    shown = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&[a-z]+;(?=[\s<])", "")
     sized = pages.select("url", shown.alias("shown")).where("shown <> ''")
     return sized.select("url", (F.regexp_count("shown", F.lit(r"[#*$%&|<>]")) > symbols * F.length("shown")).cast("int").alias("bad"))
 
