@@ -30,9 +30,12 @@ from filmlytics.sources.tables import override_types
 
 # Films per written dump file, on average: some 100 to 200 MB of JSON.
 FILMS_PER_FILE = 50_000
+# Lines of a dump file that are matched with its verdict in one place.
+BLOCK_LINES = 50_000
 
 OPEN = "["
 CLOSE = "]"
+FILM = 2  # the place of films in a file, after the opening bracket and the header
 GROSS_FIELDS = ("budget.grossWorld", "budget.grossRu", "budget.grossUsa")
 
 
@@ -139,10 +142,15 @@ def parse_dump_films(lines: DataFrame, schema: StructType = FILM_DOCUMENT) -> Da
 
     Only the lines between a file's header and its closing line are read, so
     lines after an empty dump's header are ignored, as validation ignores them.
+    A file meets its verdict in blocks of ``BLOCK_LINES`` lines, so one huge
+    file spreads over many tasks.
     """
-    ok = validate_dump_files(lines).filter(F.col("status") == "ok").select("file", "n_films")
+    block = lambda line_no: F.floor(line_no / BLOCK_LINES)
+    ok = validate_dump_files(lines).filter((F.col("status") == "ok") & (F.col("n_films") > 0))
+    ok = ok.select("file", "n_films", F.explode(F.sequence(F.lit(0).cast("long"), block(F.col("n_films") + 2))).alias("_block"))
     body = strip_comma(F.col("line"))
-    films = lines.join(ok, "file").filter((F.col("line_no") > 2) & (F.col("line_no") <= F.col("n_films") + 2))
+    films = lines.filter(F.col("line_no") > 2).withColumn("_block", block(F.col("line_no")))
+    films = films.join(ok, ["file", "_block"]).filter(F.col("line_no") <= F.col("n_films") + 2)
     return films.select("file", "line_no", F.from_json(body, schema).alias("doc")).select("file", "line_no", "doc.*")
 
 
@@ -215,38 +223,26 @@ def dump_lines_of(films: DataFrame, num_files: int) -> DataFrame:
 
     Films are spread over shards by a hash of ``_id``; every shard, even an
     empty one, is a complete dump, so an empty collection still gives a valid
-    empty dump.  A shard's films are numbered by a window over that shard
-    alone, whose size the shard count bounds.
+    empty dump.  Documents move once: they meet the frame lines in their shard,
+    where a window over that shard alone, whose size the shard count bounds,
+    numbers the lines and tells which film is the last.
     """
     spark = films.sparkSession
+    shard = F.pmod(F.xxhash64("_id"), F.lit(num_files)).cast("int").alias("shard")
     doc = F.struct(*[F.col(f.name) for f in FILM_DOCUMENT.fields])
-    sharded = films.select(
-        F.pmod(F.xxhash64("_id"), F.lit(num_files)).cast("int").alias("shard"),
-        "_id",
-        F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"),
-    )
-    w = Window.partitionBy("shard").orderBy("_id")
-    numbered = sharded.withColumn("k", F.row_number().over(w)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("shard")))
-    film_lines = numbered.select(
-        "shard",
-        (F.col("k") + 2).cast("long").alias("line_no"),
-        F.when(F.col("k") < F.col("n"), F.concat("json", F.lit(","))).otherwise(F.col("json")).alias("line"),
-    )
-    counts = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+    documents = films.select(shard, F.lit(FILM).alias("part"), "_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("text"))
+    counts = films.select(shard).groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
     shards = spark.range(num_files).select(F.col("id").cast("int").alias("shard")).join(counts, "shard", "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    header = F.when(n > 0, F.format_string('{"count": %d},', n)).otherwise(F.lit('{"count": 0}'))
-    frames = shards.select(
+    header = F.when(F.col("n") > 0, F.format_string('{"count": %d},', "n")).otherwise('{"count": 0}')
+    frame = F.array(*[F.struct(F.lit(part).alias("part"), text.alias("text")) for part, text in ((0, F.lit(OPEN)), (1, header), (FILM + 1, F.lit(CLOSE)))])
+    frames = shards.select("shard", F.explode(frame).alias("f")).select("shard", "f.part", F.lit(None).cast("string").alias("_id"), "f.text")
+    in_order = Window.partitionBy("shard").orderBy("part", "_id")
+    more = (F.col("part") == FILM) & (F.lead("part").over(in_order) == FILM)
+    return frames.union(documents).repartition(num_files, "shard").select(
         "shard",
-        F.explode(
-            F.array(
-                F.struct(F.lit(1).cast("long").alias("line_no"), F.lit(OPEN).alias("line")),
-                F.struct(F.lit(2).cast("long").alias("line_no"), header.alias("line")),
-                F.struct((n + 3).cast("long").alias("line_no"), F.lit(CLOSE).alias("line")),
-            )
-        ).alias("f"),
-    ).select("shard", "f.line_no", "f.line")
-    return frames.unionByName(film_lines)
+        F.row_number().over(in_order).cast("long").alias("line_no"),
+        F.when(more, F.concat("text", F.lit(","))).otherwise(F.col("text")).alias("line"),
+    )
 
 
 def write_film_dump(films: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -261,9 +257,8 @@ def write_film_dump(films: DataFrame, path: str, num_files: int | None = None) -
     """
     if num_files is None:
         num_files = max(1, -(-films.count() // FILMS_PER_FILE))
-    lines = dump_lines_of(films, num_files)
     (
-        lines.repartition(num_files, "shard")
+        dump_lines_of(films, num_files)
         .sortWithinPartitions("shard", "line_no")
         .select("shard", "line")
         .write.mode("errorifexists")

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlytics.schema import DUMP_LINES, FILM_DOCUMENT, FILMS
+from filmlytics.sources import dump
 from filmlytics.sources.csv_export import export_counts_csv, read_wide_counts
 from filmlytics.sources.dump import (
+    dump_lines_of,
     parse_dump_films,
     read_dump_lines,
     read_film_dump,
@@ -103,6 +105,19 @@ def test_dump_round_trip(spark, data_root):
     assert "\\u04" not in first
 
 
+def test_documents_move_once_when_dumped(spark, data_root):
+    films = read_table(spark, os.path.join(data_root, "sf0.001"), "films")
+    plan = dump_lines_of(films, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Union")[0].count("Exchange") == 1
+
+
+def test_a_file_longer_than_a_block_is_read_whole(spark, data_root, monkeypatch):
+    monkeypatch.setattr(dump, "BLOCK_LINES", 4)
+    films = read_table(spark, os.path.join(data_root, "odd"), "films")
+    lines = dump_lines_of(films, 2).withColumn("file", F.col("shard").cast("string"))
+    assert _doc_json(parse_dump_films(lines)) == _doc_json(films)
+
+
 def test_empty_collection_is_a_valid_empty_dump(spark):
     empty = spark.createDataFrame([], FILMS)
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "dump")
