@@ -1,9 +1,9 @@
 """Near-duplicate documents by 64-bit SimHash fingerprints that differ in few bits.
 
 Two fingerprints at most two bits apart are found by equality joins alone.
-Cut in two halves, at least one half differs in at most one bit, so every half
-is indexed with each of its bits blanked in turn: fingerprints that share such
-a variant are candidates, and the bit count of the difference decides.
+Cut in five blocks, they agree in at least three of them, so each fingerprint
+is indexed by every choice of three: those that share such a variant are
+candidates, and the bit count of the difference decides.
 
 A variant shared by more than two fingerprints would need all pairs within it.
 Its members are linked through their one-bit neighbours instead: two
@@ -15,18 +15,20 @@ That costs 65 rows for each member, whatever the size of the group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.llm.common import connected_components, stored, table, texts
 from filmlytics.session import ship_library
 
 BLOCK = 1 << 16
+#: Where the five blocks of a fingerprint begin, and its end.
+BORDERS = (0, 13, 26, 39, 52, 64)
 
 
 def fingerprint(text: bytes, width: int = 3) -> int:
@@ -55,14 +57,17 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id long, print long")
 
 
+def variants(print_: Column) -> Column:
+    """Ten hashes of a fingerprint, of which two that differ in at most two bits share one."""
+    blocks = [((1 << high) - (1 << low)) for low, high in pairwise(BORDERS)]
+    kept = [sum(three) for three in combinations(blocks, 3)]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in kept]
+    return F.array(*[F.xxhash64(F.lit(i), print_.bitwiseAND(F.lit(mask).cast("long"))) for i, mask in enumerate(signed)])
+
+
 def close_prints(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints (``print``) at most two bits apart, directly or through others."""
-    half = lambda p: F.when(p < 32, F.col("print").bitwiseAND(0xFFFFFFFF)).otherwise(F.shiftrightunsigned("print", 32))
-    bit = F.col("p")
-    blanked = half(bit).bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), bit % 32)))
-    index = prints.select("print", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("p")).select(
-        "print", blanked.bitwiseOR(F.shiftleft(bit.cast("long"), 32)).alias("variant")
-    )
+    index = prints.select("print", F.explode(variants(F.col("print"))).alias("variant"))
     shared = stored(
         index.groupBy("variant").agg(F.count("*").alias("n"), F.min("print").alias("a"), F.max("print").alias("b")).where("n > 1")
     )

@@ -119,6 +119,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_few_variants_find_all_close_fingerprints(spark):
+    rng = random.Random(14)
+    prints = [(p, p ^ (1 << i) ^ (1 << j)) for p in (rng.getrandbits(64) for _ in range(3)) for i in range(64) for j in range(i, 64)]
+    signed = [tuple(x - (1 << 64) if x >> 63 else x for x in pair) for pair in prints]
+    x, y = (simhash.variants(F.col(c)) for c in "xy")
+    pairs = spark.createDataFrame(signed, "x long, y long").select(F.size(x).alias("n"), F.arrays_overlap(x, y).alias("met"))
+    assert all(r.n <= 10 and r.met for r in pairs.collect())
+
+
 def test_close_prints_connect_crowded_neighbourhoods(spark):
     rng, prints = random.Random(3), set()
     for _ in range(6):
