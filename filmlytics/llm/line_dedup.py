@@ -14,18 +14,21 @@ Long lines are also close if few of their words differ, one in every
 words, so of the runs of a line in a fixed order, the first
 ``RUN * edits + 1`` always hold one that a close line has among its own.
 Lines that share one are compared with a single line of their length first.
+Before any text is read, a parity of the words rules out most pairs.
 Those not linked by then are compared in pairs; if many lines share the run,
 they are looked up by the rarest of their runs for that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlytics.llm.common import connected_components, shuffles_released, stored, table, texts
+from filmlytics.session import scratch_tables
 
 #: Shorter lines are copies only if they are equal: one edit can turn them into something else.
 LEAST_CHARS = 20
@@ -38,6 +41,11 @@ WORDS_PER_EDIT = 16
 RUN = 3
 #: Lines around a run up to which all of them are compared; those around a more common one are looked up by rarer runs.
 CROWD = 64
+#: Turns in which index entries are counted.
+SLICES = 4
+
+#: Writes rows to a table that lasts as long as the search for close lines.
+Kept = Callable[[DataFrame], DataFrame]
 
 
 def within_edits(x: Column, y: Column, most: int = 1) -> Column:
@@ -83,38 +91,53 @@ def occurrences(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line", F.lit(" \t\r\v\f")) != "").withColumn("name", F.xxhash64("line"))
 
 
-def close_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def lines_named(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """``name, line`` of the occurrences whose ``name`` is among ``names``; only lines that pass a filter of bounded size are moved."""
+    slot = F.pmod("name", F.lit(FILTER_VALUES)).alias("slot")
+    found = occurrences(docs).select("name", "line", slot).join(F.broadcast(names.select(slot).distinct()), "slot", "left_semi")
+    return found.join(names, "name", "left_semi").select("name", "line")
+
+
+def in_slices(index: DataFrame, key: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``find`` over the rows of ``index`` in ``SLICES`` turns, split by ``key``, so that no shuffle moves all of them at once."""
+    turn = F.pmod(F.shiftright(key, 32), F.lit(SLICES))
+    return reduce(DataFrame.union, [find(index.where(turn == i)) for i in range(SLICES)])
+
+
+def close_lines(docs: DataFrame, lines: DataFrame, kept: Kept) -> DataFrame:
     """Links ``a, b`` that connect all lines one edit apart; ``lines`` has ``name`` and its index ``keys``."""
-    index = lines.select("name", F.explode("keys").alias("key"))
-    shared = stored(index.groupBy("key").agg(F.count("*").alias("n"), F.min("name").alias("a"), F.max("name").alias("b")).where("n > 1"))
-    crowded = index.join(shared.where("n > 2").select("key"), "key", "left_semi").select("name")
-    two = shared.where("n = 2")
-    names = stored(two.select(F.col("a").alias("name")).union(two.select("b")).union(crowded).distinct())
 
-    # Only lines that pass a filter of bounded size are moved to look up the texts.
-    slot = F.pmod("name", F.lit(FILTER_VALUES)).alias("slot")
-    slots = F.broadcast(names.select(slot).distinct())
-    found = occurrences(docs).select("name", "line", slot).join(slots, "slot", "left_semi").select("name", "line").distinct()
-    held = stored(found.join(names, "name", "left_semi"))
+    def met(index: DataFrame) -> DataFrame:
+        """The names that share a key with another."""
+        shared = index.groupBy("key").agg(F.count("*").alias("n"), F.min("name").alias("a"), F.max("name").alias("b"))
+        shared = kept(shared.where("n > 1"))
+        two, crowded = shared.where("n = 2"), shared.where("n > 2").select("key")
+        slot = F.pmod("key", F.lit(FILTER_VALUES)).alias("slot")
+        some = index.withColumn("slot", slot).join(F.broadcast(crowded.select(slot).distinct()), "slot", "left_semi")
+        crowd = some.join(crowded, "key", "left_semi").select("name")
+        return kept(two.select(F.col("a").alias("name")).union(two.select("b")).union(crowd).distinct())
+
+    names = kept(in_slices(lines.select("name", F.explode("keys").alias("key")), "key", met).distinct())
+    held = kept(lines_named(docs, names).groupBy("name").agg(F.min("line").alias("line")))
 
     sizes = F.array(F.length("line"), F.length("line") - 1)
-    rest = held.select("name", "line", F.explode(sizes).alias("size")).withColumns({"low": F.lit(0), "high": F.col("size")})
+    rest = held.select("name", F.explode(sizes).alias("size")).withColumns({"low": F.lit(0), "high": F.col("size")})
     links, pairs = [], []
     while not rest.isEmpty():
         width = F.ceil((F.col("high") - F.col("low") + 1) / PARTS).cast("int")
         cut = F.transform(F.sequence("low", "high", width), lambda p: F.struct(p.alias("low"), F.least(p + width - 1, "high").alias("high")))
-        parts = rest.select("name", "line", "size", F.explode(cut).alias("part")).select("name", "line", "size", "part.*")
-        parts = parts.withColumn("key", line_key(*map(F.col, ("line", "size", "low", "high"))))
-        groups = stored(
+        parts = rest.join(held, "name").select("name", "line", "size", F.explode(cut).alias("part")).select("name", "line", "size", "part.*")
+        parts = kept(parts.select("name", "size", "low", "high", line_key(*map(F.col, ("line", "size", "low", "high"))).alias("key")))
+        groups = kept(
             parts.groupBy("key").agg(
                 F.count("*").alias("n"), F.min("name").alias("a"), F.max("name").alias("b"), F.min(F.col("low") == F.col("high")).alias("one_place")
             ).where("n > 1")
         )
         links.append(groups.where("one_place").select("a", "b"))
         pairs.append(groups.where("n = 2 and not one_place").select("a", "b"))
-        rest = stored(parts.join(groups.where("n > 2").select("key", "a", "one_place"), "key"))
+        rest = kept(parts.join(groups.where("n > 2").select("key", "a", "one_place"), "key"))
         links.append(rest.where("one_place").select("a", F.col("name").alias("b")))
-        rest = rest.where("not one_place").select("name", "line", "size", "low", "high")
+        rest = rest.where("not one_place").select("name", "size", "low", "high")
     if not pairs:
         return names.select(F.col("name").alias("a"), F.col("name").alias("b")).limit(0)
     chars = held.select("name", F.split("line", "").alias("chars"))
@@ -133,13 +156,23 @@ def word_edits(n_words: Column) -> Column:
 
 
 def with_runs(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``n_words`` and ``runs``, the runs of words by which a long line is found; null for other lines."""
-    split = lines.withColumn("_words", F.split("line", " ")).withColumn("n_words", F.size("_words"))
-    run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(RUN)])
+    """``lines`` with ``n_words`` and, null for short lines, ``runs`` of words by which a line is found, and ``mark``.
+
+    Bit ``b`` of ``mark`` tells if an odd number of words hash to ``b``, so an edit of a word changes two bits at most.
+    """
+    split = lines.withColumn("_words", F.transform(F.split("line", " "), lambda w: F.xxhash64(w))).withColumn("n_words", F.size("_words"))
+    run = lambda word, i: F.xxhash64(word, *[F.get("_words", i + k) for k in range(1, RUN)])
     long = (F.col("n_words") >= WORDS_PER_EDIT) & (F.length("line") >= LEAST_CHARS)
-    runs = F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("n_words") - RUN), run)))
+    runs = F.sort_array(F.array_distinct(F.slice(F.transform("_words", run), F.lit(1), F.col("n_words") - RUN + 1)))
     first = F.slice(runs, F.lit(1), RUN * word_edits(F.col("n_words")) + 1)
-    return split.withColumn("runs", F.when(long, first)).drop("_words")
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+    mark = F.aggregate("_words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+    return split.withColumns({"runs": F.when(long, first), "mark": F.when(long, mark)}).drop("_words")
+
+
+def may_be_close(changed: Column, n_words: Column) -> Column:
+    """False only for lines too different to be close: ``changed`` has the bits in which their marks differ."""
+    return F.bit_count(changed) <= 2 * word_edits(n_words)
 
 
 def word_code(line: Column) -> Column:
@@ -148,55 +181,73 @@ def word_code(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
 
 
-def rarest_runs(lines: DataFrame) -> DataFrame:
-    """``name, n_words, root, run``: for each line as many runs as it is looked up by, the rarest ones, if another line has them.
+def rarest_runs(lines: DataFrame, kept: Kept) -> DataFrame:
+    """``lines`` with each ``run`` by which a line is looked up: of its rarest runs, those that another line has too.
 
     Close lines share one of these runs as they do in any fixed order.  Lines
     around one common passage no longer meet in it, as the rest of them is rarer.
     """
     run = lambda i: F.xxhash64(F.substring("code", i, F.lit(RUN)))
     runs = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("code") - RUN + 1), run))
-    held = stored(lines.select("name", "n_words", "root", F.explode(runs).alias("run")))
-    counted = held.join(held.groupBy("run").agg(F.count("*").alias("n")), "run")
-    in_order = counted.groupBy("name", "n_words", "root").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
-    first = F.slice("runs", F.lit(1), RUN * word_edits(F.col("n_words")) + 1)
-    return stored(in_order.select("name", "n_words", "root", F.explode(F.filter(first, lambda r: r["n"] > 1)["run"]).alias("run")))
-
-
-def close_long_lines(docs: DataFrame, lines: DataFrame, known: DataFrame) -> DataFrame:
-    """Links ``a, b`` that, with those ``known``, connect all long lines with few different words; ``lines`` has ``name, n_words, runs``."""
-    index = lines.select("name", "n_words", F.explode("runs").alias("run"))
-    ends = [f("name").alias(a) for f, a in ((F.min, "a"), (F.max, "b"))] + [f("n_words").alias(a) for f, a in ((F.min, "low"), (F.max, "high"))]
-    shared = stored(index.groupBy("run").agg(F.count("*").alias("n"), *ends).where("n > 1"))
-    two = shared.where((F.col("n") == 2) & (F.col("high") - F.col("low") <= word_edits(F.col("low")))).select("a", "b")
-    crowded, slot = shared.where("n > 2").select("run"), F.pmod("run", F.lit(FILTER_VALUES)).alias("slot")
-    index = index.withColumn("slot", slot).join(F.broadcast(crowded.select(slot).distinct()), "slot", "left_semi").drop("slot")
-    index = stored(index.join(crowded, "run", "left_semi"))
-    names = index.select("name").union(two.select("a")).union(two.select("b")).distinct()
-    found = occurrences(docs).join(names, "name", "left_semi")
-    codes = stored(found.select("name", word_code(F.col("line")).alias("code")).distinct())
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(codes.select(F.col("name").alias("a"), F.col("code").alias("x")), "a")
+    held = kept(lines.withColumn("runs", runs).drop("code"))
+
+    def shared(index: DataFrame) -> DataFrame:
+        return kept(index.join(index.groupBy("run").agg(F.count("*").alias("n")).where("n > 1"), "run"))
+
+    met = in_slices(held.select("name", F.explode("runs").alias("run")), "run", shared)
+    in_order = held.join(met.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("met")), "name")
+    alone = F.size("runs") - F.size("met")  # the rarest of all
+    first = F.slice("met", F.lit(1), F.greatest(RUN * word_edits(F.col("n_words")) + 1 - alone, F.lit(0)))
+    return kept(in_order.withColumn("run", F.explode(first["run"])).drop("runs", "met"))
+
+
+def close_long_lines(docs: DataFrame, lines: DataFrame, known: DataFrame, kept: Kept) -> DataFrame:
+    """Links ``a, b`` that, with those ``known``, connect all long lines with few different words.
+
+    ``lines`` has ``name, n_words, mark, runs``.
+    """
+    pairs = []
+
+    def crowds(index: DataFrame) -> DataFrame:
+        """The rows whose run is in more than two lines; lines that are alone with one other go to ``pairs``."""
+        ends = [f(c).alias(a) for c, low, high in (("name", "a", "b"), ("n_words", "low", "high")) for f, a in ((F.min, low), (F.max, high))]
+        shared = kept(index.groupBy("run").agg(F.count("*").alias("n"), F.bit_xor("mark").alias("changed"), *ends).where("n > 1"))
+        two = (F.col("n") == 2) & (F.col("high") - F.col("low") <= word_edits(F.col("low")))
+        pairs.append(shared.where(two & may_be_close(F.col("changed"), F.col("low"))).select("a", "b"))
+        crowded, slot = shared.where("n > 2").select("run"), F.pmod("run", F.lit(FILTER_VALUES)).alias("slot")
+        some = index.withColumn("slot", slot).join(F.broadcast(crowded.select(slot).distinct()), "slot", "left_semi").drop("slot")
+        return kept(some.join(crowded, "run", "left_semi").select("name", "n_words", "mark", "run"))
+
+    def with_codes(names: DataFrame) -> DataFrame:
+        return kept(lines_named(docs, names).select("name", word_code(F.col("line")).alias("code")).distinct())
+
+    def verified(found: DataFrame) -> DataFrame:
+        found = kept(found.distinct())
+        codes = with_codes(found.select(F.col("a").alias("name")).union(found.select("b")).distinct())
+        both = found.join(codes.select(F.col("name").alias("a"), F.col("code").alias("x")), "a")
         both = both.join(codes.select(F.col("name").alias("b"), F.col("code").alias("y")), "b")
         most = word_edits(F.least(F.length("x"), F.length("y")))
-        return stored(both.where(F.call_function("levenshtein", "x", "y", most) >= 0).select("a", "b"))
+        return kept(both.where(F.call_function("levenshtein", "x", "y", most) >= 0).select("a", "b"))
 
-    one = index.groupBy("run", "n_words").agg(F.min("name").alias("a"))
-    near = verified(two.union(index.join(one, ["run", "n_words"]).where("a <> name").select("a", F.col("name").alias("b"))))
+    index = in_slices(lines.select("name", "n_words", "mark", F.explode("runs").alias("run")), "run", crowds)
+    one = index.groupBy("run", "n_words").agg(F.min("name").alias("a"), F.min_by("mark", "name").alias("_mark"))
+    same_length = index.join(one, ["run", "n_words"]).where("a <> name")
+    same_length = same_length.where(may_be_close(F.col("mark").bitwiseXOR(F.col("_mark")), F.col("n_words")))
+    near = verified(reduce(DataFrame.union, pairs).union(same_length.select("a", F.col("name").alias("b"))))
     roots = connected_components(known.union(near)).withColumnRenamed("node", "name")
-    rooted = index.join(roots, "name", "left").select("run", "name", "n_words", F.coalesce("root", "name").alias("root"))
+    rooted = index.join(roots, "name", "left").select("run", "name", "n_words", "mark", F.coalesce("root", "name").alias("root"))
     several = rooted.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low <> high")
-    open_lines = stored(rooted.join(several.select("run", "n"), "run"))
-    in_crowds = open_lines.where(F.col("n") > CROWD).select("name", "n_words", "root").distinct()
-    left = open_lines.where(F.col("n") <= CROWD).select("name", "n_words", "root", "run")
+    open_lines = kept(rooted.join(several.select("run", "n"), "run"))
+    columns = ["name", "n_words", "mark", "root"]
+    in_crowds = kept(open_lines.where(F.col("n") > CROWD).select(columns).distinct())
+    left = open_lines.where(F.col("n") <= CROWD).select(*columns, "run")
     if not in_crowds.isEmpty():
-        left = left.union(rarest_runs(in_crowds.join(codes, "name")))
-    x, y = (left.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("name", "n_words", "root")]) for side in "xy")
+        left = left.union(rarest_runs(in_crowds.join(with_codes(in_crowds.select("name")), "name"), kept))
+    x, y = (left.select("run", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "xy")
     apart = (F.col("root_x") != F.col("root_y")) & (F.col("n_words_y") - F.col("n_words_x") <= word_edits(F.col("n_words_x")))
+    apart &= may_be_close(F.col("mark_x").bitwiseXOR(F.col("mark_y")), F.col("n_words_x"))
     ordered = F.struct("n_words_x", "name_x") < F.struct("n_words_y", "name_y")
-    pairs = x.join(y, "run").where(apart & ordered).select(F.col("name_x").alias("a"), F.col("name_y").alias("b"))
-    return near.union(verified(pairs))
+    return near.union(verified(x.join(y, "run").where(apart & ordered).select(F.col("name_x").alias("a"), F.col("name_y").alias("b"))))
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -228,16 +279,18 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         )
     }
     keyed = with_runs(found).withColumns(keys)
-    lines = stored(keyed.groupBy("name", *keys, "n_words", "runs").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
-    links = stored(close_lines(docs, lines.where("k0 is not null").select("name", F.array(*keys).alias("keys"))))
-    roots = connected_components(links.union(close_long_lines(docs, lines, links)))
-    grouped = stored(
-        lines.join(roots, lines["name"] == roots["node"], "left")
-        .where("n > 1 or root is not null")
-        .select("name", "first", F.coalesce("root", "name").alias("root"), F.col("root").isNotNull().alias("close"))
-    )
-    kept = grouped.groupBy("root").agg(F.min(F.struct("first", "name")).alias("kept"))
-    verdicts = grouped.join(kept, "root").select("name", "close", "first", (F.col("kept.name") == F.col("name")).alias("stays"))
+    with scratch_tables(docs.sparkSession) as kept:
+        lines = kept(keyed.groupBy("name", *keys, "n_words", "mark", "runs").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+        with scratch_tables(docs.sparkSession) as kept_here:
+            links = kept(close_lines(docs, lines.where("k0 is not null").select("name", F.array(*keys).alias("keys")), kept_here))
+        roots = connected_components(links.union(close_long_lines(docs, lines, links, kept)))
+        grouped = stored(
+            lines.join(roots, lines["name"] == roots["node"], "left")
+            .where("n > 1 or root is not null")
+            .select("name", "first", F.coalesce("root", "name").alias("root"), F.col("root").isNotNull().alias("close"))
+        )
+    keepers = grouped.groupBy("root").agg(F.min(F.struct("first", "name")).alias("kept"))
+    verdicts = grouped.join(keepers, "root").select("name", "close", "first", (F.col("kept.name") == F.col("name")).alias("stays"))
     seen = found.select("doc_id", "body", "at", "name").join(verdicts, "name")
     stays = F.col("stays") & (F.col("first") == F.col("doc_id"))
     seen = seen.select("doc_id", "body", F.struct("name", "at", stays.alias("stays"), "close").alias("line"))
