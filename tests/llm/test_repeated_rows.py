@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from filmlytics.llm.line_dedup import drop_repeated_lines
+import os
+import random
+
+import pytest
+
+from filmlytics.llm.line_dedup import drop_repeated_lines, find_repeated_lines
+from filmlytics.session import delete_run_dir, shared_dir
 
 LONG = "a line that is long enough to be held against others"
 
@@ -28,3 +34,23 @@ def test_repeated_rows_and_shared_ids_keep_their_lines(spark):
         (3, "d", "twice in one text, which is once too often\nx"),
         (4, "f", None),
     ]
+
+
+def size_of(folder):
+    return sum(os.path.getsize(os.path.join(path, name)) for path, _, names in os.walk(folder) for name in names)
+
+
+def test_search_leaves_less_on_disk_than_it_reads(spark):
+    rng = random.Random(15)
+    lines = [" ".join(f"word{rng.randrange(3000)}" for _ in range(40)) for _ in range(2000)]
+    texts = ["\n".join(rng.choices(lines, k=5)) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = size_of(shared_dir(spark))
+    assert sum(len(r.removed) for r in find_repeated_lines(docs).collect()) == 5000 - len({x for t in texts for x in t.split("\n")})
+    assert size_of(shared_dir(spark)) - before < sum(map(len, texts)) / 2
+
+
+def test_only_run_folders_are_deleted(spark, tmp_path):
+    with pytest.raises(ValueError):
+        delete_run_dir(spark, str(tmp_path))
+    assert tmp_path.exists()
