@@ -13,7 +13,8 @@ Long lines are also close if few of their words differ, one in every
 ``WORDS_PER_EDIT``.  An edit of a word changes at most ``RUN`` runs of ``RUN``
 words, so of the runs of a line in a fixed order, the first
 ``RUN * edits + 1`` always hold one that a close line has among its own.
-Lines that share one are compared with a single line of their length first.
+Runs of long words come first, as few other lines have them.
+Lines that share a run are compared with a single line of their length first.
 Before any text is read, a parity of the words rules out most pairs.
 Those not linked by then are compared in pairs; if many lines share the run,
 they are looked up by the rarest of their runs for that.
@@ -39,6 +40,8 @@ PARTS = 8
 WORDS_PER_EDIT = 16
 #: Neighbouring words that are looked up together.
 RUN = 3
+#: Characters up to which a longer word moves its runs forward; ``RUN`` times as many must stay below 128.
+LONG_WORD = 40
 #: Lines around a run up to which all of them are compared; those around a more common one are looked up by rarer runs.
 CROWD = 64
 #: Turns in which index entries are counted.
@@ -158,10 +161,18 @@ def word_edits(n_words: Column) -> Column:
 def with_runs(lines: DataFrame) -> DataFrame:
     """``lines`` with ``n_words`` and, null for short lines, ``runs`` of words by which a line is found, and ``mark``.
 
+    Runs are in order of their numbers, whose highest byte falls with the characters in the run; the others are a hash.
     Bit ``b`` of ``mark`` tells if an odd number of words hash to ``b``, so an edit of a word changes two bits at most.
     """
-    split = lines.withColumn("_words", F.transform(F.split("line", " "), lambda w: F.xxhash64(w))).withColumn("n_words", F.size("_words"))
-    run = lambda word, i: F.xxhash64(word, *[F.get("_words", i + k) for k in range(1, RUN)])
+    # a number has the characters of a word, negated, in its highest byte and a hash of the word in the others
+    chars = lambda word: F.shiftleft(F.least(F.length(word), F.lit(LONG_WORD)).cast("long"), 56)
+    number = lambda word: F.shiftrightunsigned(F.xxhash64(word), 8) - chars(word)
+    split = lines.withColumn("_words", F.transform(F.split("line", " "), number)).withColumn("n_words", F.size("_words"))
+
+    def run(word: Column, i: Column) -> Column:
+        words = [word, *[F.get("_words", i + k) for k in range(1, RUN)]]
+        return F.shiftrightunsigned(F.xxhash64(*words), 8) + reduce(Column.__add__, words).bitwiseAND(F.lit(-1 << 56))
+
     long = (F.col("n_words") >= WORDS_PER_EDIT) & (F.length("line") >= LEAST_CHARS)
     runs = F.sort_array(F.array_distinct(F.slice(F.transform("_words", run), F.lit(1), F.col("n_words") - RUN + 1)))
     first = F.slice(runs, F.lit(1), RUN * word_edits(F.col("n_words")) + 1)

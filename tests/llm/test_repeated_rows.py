@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from filmlytics.llm.line_dedup import drop_repeated_lines, find_repeated_lines
+from filmlytics.llm.line_dedup import drop_repeated_lines, find_repeated_lines, with_runs
 from filmlytics.session import delete_run_dir, shared_dir
 
 LONG = "a line that is long enough to be held against others"
@@ -54,3 +54,11 @@ def test_only_run_folders_are_deleted(spark, tmp_path):
     with pytest.raises(ValueError):
         delete_run_dir(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_lines_around_common_short_words_are_found_by_their_long_ones(spark):
+    common = "it is one of the few that we had to see on a day in the sun by"
+    lines = [f"{common} " + " ".join(f"particular{i}x{k}" for k in range(12)) for i in range(100)]
+    found = with_runs(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "runs").collect()
+    assert {len(r.runs) for r in found} == {4}
+    assert len({run for r in found for run in r.runs}) == 4 * len(lines)
